@@ -299,3 +299,11 @@ def investigation_case_file(spark: SparkSession, folder: str) -> DataFrame:
                       "aliases", "component", F.coalesce("structuring", F.lit(False)).alias("structuring"),
                       F.coalesce("hopping", F.lit(False)).alias("hopping"),
                       ((F.col("in_degree") > 2) & (F.col("out_degree") == 0)).alias("sink"))
+
+
+def bank_connections_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """De-duplicated filer-to-bank connections tied to the bank graph; written to a new table folder."""
+    from ledgerlens.sources.connections import connections_load
+    g = BankGraph(spark, folder)
+    out = connections_load(read_table(spark, folder, "bank_connections"), g.vertices.select("id"))
+    return write_run_table(spark, out, "connections", out_dir)

@@ -455,3 +455,19 @@ SELECT g.type, g.bin::INT AS bin, g.lo + (g.bin - 1) * g.w AS lower, g.lo + g.bi
        coalesce(c.cnt, 0) AS count,
        CASE WHEN g.w > 0 THEN coalesce(c.cnt, 0)::DOUBLE / (g.n * g.w) END AS density
 FROM g LEFT JOIN c ON c.type = g.type AND c.bin = g.bin"""
+
+
+# --- curated tables --------------------------------------------------------------
+
+def ledger_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the raw ledger, write quarantined rows and the curated payments table.
+
+    Both tables go to a new folder of this run; returns the curated table.
+    """
+    from ledgerlens.session import fresh_dir
+    from ledgerlens.sources.ledger import ledger_ingest as split_ledger
+    from ledgerlens.sources.sinks import write_table
+    curated, quarantine = split_ledger(read_table(spark, folder, "ledger"))
+    root = out_dir or fresh_dir(spark, "ledger")
+    write_table(quarantine, f"{root}/quarantine")
+    return write_table(curated, f"{root}/payments")
