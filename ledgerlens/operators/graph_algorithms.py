@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ranking import ascending_rank
 from ledgerlens.session import materialize
 
 
@@ -98,10 +99,9 @@ def multiplicity_adjacency(edges: DataFrame) -> DataFrame:
     return both.groupBy("v", "w").agg(F.count(F.lit(1)).cast("double").alias("m"))
 
 
-def _brandes_batch(adj: DataFrame, sources: DataFrame) -> DataFrame:
-    """Dependency sums Σ_s δ_s(v) for one batch of sources, as (id, dep)."""
-    level = sources.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma"))
-    level = _cut(level)
+def _brandes_batch(adj: DataFrame, sources: DataFrame) -> DataFrame | None:
+    """Dependency sums Σ_s δ_s(v) for one batch of sources, as (v, dep) over dense ids."""
+    level = _cut(sources.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))
     levels = [level]
     prev = None
     while True:
@@ -118,6 +118,7 @@ def _brandes_batch(adj: DataFrame, sources: DataFrame) -> DataFrame:
         levels.append(level)
     deps = None
     delta = None
+    back_adj = adj.select(F.col("v").alias("x"), F.col("w"), "m")
     for k in range(len(levels) - 1, 0, -1):
         cur = levels[k]
         if delta is None:
@@ -126,38 +127,42 @@ def _brandes_batch(adj: DataFrame, sources: DataFrame) -> DataFrame:
             coef = cur.join(delta, ["s", "v"], "left").select(
                 "s", F.col("v").alias("w"),
                 ((F.lit(1.0) + F.coalesce(F.col("delta"), F.lit(0.0))) / F.col("sigma")).alias("coef"))
-        back = (coef.join(adj.withColumnRenamed("w", "x").withColumnRenamed("v", "w"), "w")
+        back = (coef.join(back_adj, "w")
                 .groupBy("s", F.col("x").alias("v")).agg(F.sum(F.col("coef") * F.col("m")).alias("acc")))
-        below = levels[k - 1]
-        new_delta = below.join(back, ["s", "v"]).select("s", "v", (F.col("sigma") * F.col("acc")).alias("delta"))
+        new_delta = levels[k - 1].join(back, ["s", "v"]).select(
+            "s", "v", (F.col("sigma") * F.col("acc")).alias("delta"))
         new_delta = _cut(new_delta)
         if k - 1 > 0:
-            part = new_delta.select(F.col("v").alias("id"), F.col("delta").alias("dep"))
-            deps = part if deps is None else deps.unionByName(part)
+            part = new_delta.groupBy("v").agg(F.sum("delta").alias("dep"))
+            deps = part if deps is None else _cut(
+                deps.unionByName(part).groupBy("v").agg(F.sum("dep").alias("dep")))
         delta = new_delta
-    out = None
-    if deps is not None:
-        out = _cut(deps.groupBy("id").agg(F.sum("dep").alias("dep")))
-    return out
+    return _cut(deps) if deps is not None else None
 
 
 def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None = None,
-                batch_rows: int = 20_000_000, directed: bool = False) -> DataFrame:
+                batch_rows: int = 50_000_000, directed: bool = False) -> DataFrame:
     """Shortest-path betweenness by Brandes' algorithm as batched multi-source BFS.
 
     Unweighted and unnormalised; endpoints excluded; parallel edges count as
     separate paths; the undirected score is halved.  ``sources`` (column
-    ``s``) restricts the sources; by default every vertex is one (exact).
-    Sources run in batches of about ``batch_rows`` / |V| so each BFS level
-    holds at most ``batch_rows`` (source, vertex) rows.
+    ``s``, vertex ids) restricts the sources; by default every vertex is one
+    (exact).  Vertex ids are first mapped to dense integers, so the BFS
+    state rows are three numbers.  Sources run in batches of about
+    ``batch_rows`` / |V| so a level holds at most ``batch_rows`` rows.
     """
     if directed:
         raise NotImplementedError("only undirected betweenness is supported")
-    adj = multiplicity_adjacency(edges)
-    adj = _cut(adj)
-    ids = vertices.select("id")
+    ids = _cut(ascending_rank(vertices.select("id"), "id").select("id", F.col("_rank").alias("n")))
+    num = ids.select(F.col("id").alias("src"), F.col("n").alias("a"))
+    e = (edges.select("src", "dst").join(num, "src")
+         .join(num.select(F.col("src").alias("dst"), F.col("a").alias("b")), "dst").select("a", "b"))
+    adj = _cut(multiplicity_adjacency(e.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
     n = ids.count()
-    src = (sources if sources is not None else ids.select(F.col("id").alias("s")))
+    if sources is None:
+        src = ids.select(F.col("n").alias("s"))
+    else:
+        src = sources.join(ids.select(F.col("id").alias("s"), "n"), "s").select(F.col("n").alias("s"))
     per_batch = max(1, batch_rows // max(n, 1))
     total = src.count()
     batches = max(1, -(-total // per_batch))
@@ -166,8 +171,9 @@ def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None
     for b in range(batches):
         part = _brandes_batch(adj, src.filter(F.col("_b") == b).select("s"))
         if part is not None:
-            acc = part if acc is None else _cut(acc.unionByName(part).groupBy("id").agg(F.sum("dep").alias("dep")))
-    scores = ids.join(acc, "id", "left") if acc is not None else ids.withColumn("dep", F.lit(None).cast("double"))
+            acc = part if acc is None else _cut(acc.unionByName(part).groupBy("v").agg(F.sum("dep").alias("dep")))
+    scores = ids.join(acc, ids["n"] == acc["v"], "left") if acc is not None else ids.withColumn(
+        "dep", F.lit(None).cast("double"))
     return scores.select("id", (F.coalesce(F.col("dep"), F.lit(0.0)) / 2.0).alias("betweenness"))
 
 
