@@ -1,0 +1,24 @@
+"""Ledger queries against the same results stated in SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from ledgerlens.plans import payments as P
+from oracle import assert_same_rows, duck
+
+NAMES = sorted(n[:-4].lower() for n in dir(P) if n.endswith("_SQL"))
+SCALES = ["sf0.001", "sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql(spark, folder, name):
+    con = duck(folder)
+    assert_same_rows(getattr(P, name)(spark, folder), con, getattr(P, f"{name.upper()}_SQL"))
