@@ -471,3 +471,16 @@ def ledger_ingest(spark: SparkSession, folder: str, out_dir: str | None = None)
     root = out_dir or fresh_dir(spark, "ledger")
     write_table(quarantine, f"{root}/quarantine")
     return write_table(curated, f"{root}/payments")
+
+
+def mule_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment that fires the mule rule, with the parties and signals an investigator needs."""
+    from ledgerlens.functions.signals import fresh, mismatch, mule_rule, wipe
+    pay = _pay(spark, folder, SIGNAL_COLS + ["step", "nameorig", "namedest"])
+    return pay.filter(mule_rule()).select("txn_id", "step", "type", "amount", "nameorig", "namedest",
+                                          wipe().alias("wipe"), fresh().alias("fresh"),
+                                          mismatch().alias("mismatch"), "isfraud")
+
+
+MULE_ALERTS_SQL = PAYMENTS_CTE + """
+SELECT txn_id, step, type, amount, nameorig, namedest, wipe, fresh, mism AS mismatch, isfraud FROM sc WHERE mule"""
