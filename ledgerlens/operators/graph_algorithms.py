@@ -192,3 +192,96 @@ def sampled_betweenness(vertices: DataFrame, edges: DataFrame, samples: int = 64
     scale = float(n) / float(k) if k else 0.0
     return exact.select("id", (F.col("betweenness") * F.lit(scale)).alias("betweenness"),
                         F.lit(k).cast("bigint").alias("sources"))
+
+
+# --- Louvain communities ---------------------------------------------------------
+
+def _modularity(adj: DataFrame, comm: DataFrame, two_m: float) -> float:
+    """Q = Σ_c [in(c) / 2m − (tot(c) / 2m)²] over symmetric weighted rows (u, v, w)."""
+    cu = comm.select(F.col("node").alias("u"), F.col("c").alias("cu"))
+    cv = comm.select(F.col("node").alias("v"), F.col("c").alias("cv"))
+    rows = adj.join(cu, "u").join(cv, "v")
+    per = rows.groupBy("cu").agg(F.sum(F.when(F.col("cu") == F.col("cv"), F.col("w")).otherwise(0.0)).alias("inn"),
+                                 F.sum("w").alias("tot"))
+    q = per.agg(F.sum(F.col("inn") / two_m - (F.col("tot") / two_m) ** 2).alias("q")).first()["q"]
+    return float(q or 0.0)
+
+
+def _local_moves(adj: DataFrame, comm: DataFrame, deg: DataFrame, two_m: float, level: int,
+                 max_rounds: int, seed: int) -> tuple[DataFrame, bool]:
+    """Move vertices to the neighbouring community with the best modularity gain.
+
+    Each round only a hash-chosen half of the vertices may move (simultaneous
+    moves of neighbours oscillate), ties go to the smallest community id, and
+    a round is kept only if it raises modularity.
+    """
+    m = two_m / 2.0
+    q = _modularity(adj, comm, two_m)
+    moved_any = False
+    for r in range(max_rounds):
+        tot = comm.join(deg, "node").groupBy("c").agg(F.sum("k").alias("tot"))
+        kin = (adj.filter(F.col("u") != F.col("v"))
+               .join(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")), "v")
+               .groupBy("u", "cv").agg(F.sum("w").alias("kin")))
+        me = comm.select(F.col("node").alias("u"), F.col("c").alias("ca")).join(
+            deg.select(F.col("node").alias("u"), "k"), "u")
+        cand = kin.join(me, "u")
+        own = cand.groupBy("u").agg(F.sum(F.when(F.col("cv") == F.col("ca"), F.col("kin")).otherwise(0.0))
+                                    .alias("kin_a"))
+        ta = tot.select(F.col("c").alias("ca"), F.col("tot").alias("tot_a"))
+        tb = tot.select(F.col("c").alias("cv"), F.col("tot").alias("tot_b"))
+        gain = ((F.col("kin") - F.col("kin_a")) / m
+                - F.col("k") * (F.col("tot_b") - F.col("tot_a") + F.col("k")) / (2.0 * m * m))
+        scored = (cand.filter(F.col("cv") != F.col("ca")).join(own, "u").join(ta, "ca").join(tb, "cv")
+                  .withColumn("gain", gain).filter(F.col("gain") > 1e-12)
+                  .filter(F.pmod(F.xxhash64("u", F.lit(seed), F.lit(level), F.lit(r)), F.lit(2)) == 0))
+        best = scored.groupBy("u").agg(F.max("gain").alias("g"))
+        moves = (scored.join(best, "u").filter(F.col("gain") == F.col("g"))
+                 .groupBy("u").agg(F.min("cv").alias("new_c")))
+        new_comm = _cut(comm.join(moves.withColumnRenamed("u", "node"), "node", "left")
+                        .select("node", F.coalesce("new_c", "c").alias("c")))
+        changed = new_comm.join(comm, ["node", "c"], "left_anti").limit(1).count()
+        if changed == 0:
+            if r > 0:
+                continue
+            break
+        new_q = _modularity(adj, new_comm, two_m)
+        if new_q <= q + 1e-12:
+            continue
+        comm, q, moved_any = new_comm, new_q, True
+    return comm, moved_any
+
+
+def louvain(vertices: DataFrame, edges: DataFrame, levels: int = 10, rounds: int = 10, seed: int = 42) -> DataFrame:
+    """Modularity communities (Blondel et al., 2008) on the undirected, unit-weight graph.
+
+    Local moving and contraction alternate until a level moves nobody.
+    Self-loops of the input are ignored; parallel edges add weight.  Each
+    community is named by its smallest vertex id.  Returns (id, community,
+    modularity).
+    """
+    e = edges.filter(F.col("src") != F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    adj = _cut(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+               .groupBy("u", "v").agg(F.count(F.lit(1)).cast("double").alias("w")))
+    two_m = float(adj.agg(F.sum("w")).first()[0] or 0.0)
+    member = vertices.select(F.col("id"), F.col("id").alias("node"))
+    if two_m == 0:
+        return member.select("id", F.col("id").alias("community"), F.lit(0.0).alias("modularity"))
+    nodes = vertices.select(F.col("id").alias("node"))
+    q = 0.0
+    for level in range(levels):
+        deg = adj.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("k"))
+        deg = nodes.join(deg, "node", "left").select("node", F.coalesce("k", F.lit(0.0)).alias("k"))
+        comm = _cut(nodes.select("node", F.col("node").alias("c")))
+        comm, moved = _local_moves(adj, comm, deg, two_m, level, rounds, seed)
+        if not moved:
+            break
+        member = _cut(member.join(comm, "node").select("id", F.col("c").alias("node")))
+        cu = comm.select(F.col("node").alias("u"), F.col("c").alias("cu"))
+        cv = comm.select(F.col("node").alias("v"), F.col("c").alias("cv"))
+        adj = _cut(adj.join(cu, "u").join(cv, "v").groupBy(F.col("cu").alias("u"), F.col("cv").alias("v"))
+                   .agg(F.sum("w").alias("w")))
+        nodes = comm.select(F.col("c").alias("node")).distinct()
+        q = _modularity(adj, nodes.select("node", F.col("node").alias("c")), two_m)
+    names = member.groupBy("node").agg(F.min("id").alias("community"))
+    return member.join(names, "node").select("id", "community", F.lit(q).alias("modularity"))

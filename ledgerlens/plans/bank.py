@@ -225,6 +225,12 @@ def vertex_search(spark: SparkSession, folder: str) -> DataFrame:
     return fp.vertex_search(g.vertices, g.degrees, g.risk, needle="Harbour")
 
 
+def louvain_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Modularity communities over transfers and aliases, named by their smallest bank id."""
+    g = BankGraph(spark, folder)
+    return ga.louvain(g.vertices, g.all_edges)
+
+
 def label_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Rule labels of communities holding a risky-country seed."""
     return BankGraph(spark, folder).community_labels

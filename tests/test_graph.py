@@ -267,3 +267,12 @@ def test_label_communities_rules(spark):
     assert got["Capital"] == ("capital_trust_cluster", 2, 1)
     assert got["Misc"] == ("other_risk_Misc", 1, 1)
     assert got["6"] == (None, 1, 0)
+
+
+def test_louvain_recovers_planted_cliques(spark):
+    groups = [[f"{g}{i}" for i in range(6)] for g in "abc"]
+    edges = [p for grp in groups for p in itertools.combinations(grp, 2)] + [("a5", "b0"), ("b5", "c0")]
+    v = verts(spark, [(x, x, None, 1) for grp in groups for x in grp] + [("lone", "lone", None, 1)])
+    got = {r.id: r.community for r in ga.louvain(v, plain(spark, edges)).collect()}
+    assert [{got[x] for x in grp} for grp in groups] == [{"a0"}, {"b0"}, {"c0"}]
+    assert got["lone"] == "lone"
