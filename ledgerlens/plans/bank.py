@@ -313,3 +313,69 @@ def bank_connections_load(spark: SparkSession, folder: str, out_dir: str | None
     g = BankGraph(spark, folder)
     out = connections_load(read_table(spark, folder, "bank_connections"), g.vertices.select("id"))
     return write_run_table(spark, out, "connections", out_dir)
+
+
+# --- the same results in SQL over the raw wire tables -------------------------------
+
+WIRES_CTE = """WITH r AS (SELECT upper(trim(code)) AS code, max(tier) AS tier FROM country_risk GROUP BY 1),
+w0 AS (SELECT *, upper(trim(originator_iso)) AS o_iso, upper(trim(beneficiary_iso)) AS b_iso,
+              coalesce(try_strptime(trim(begin_date), '%b %d, %Y'), try_strptime(trim(begin_date), '%Y-%m-%d'),
+                       try_strptime(trim(begin_date), '%m/%d/%Y'))::DATE AS bdate
+       FROM wire_reports),
+w AS (SELECT w0.*, coalesce(ro.tier, 1) AS originator_risk, coalesce(rb.tier, 1) AS beneficiary_risk,
+             greatest(coalesce(ro.tier, 1), coalesce(rb.tier, 1)) AS combined_risk
+      FROM w0 LEFT JOIN r ro ON ro.code = w0.o_iso LEFT JOIN r rb ON rb.code = w0.b_iso)
+"""
+
+WIRE_SUMMARY_SQL = WIRES_CTE + """
+SELECT min(bdate) AS earliest, max(bdate) AS latest, count(DISTINCT originator_bank_id) AS senders,
+       count(DISTINCT beneficiary_bank_id) AS receivers, sum(amount_transactions) AS total_amount,
+       avg(amount_transactions) AS mean_amount, count(*) AS lines,
+       count(*) FILTER (WHERE combined_risk > 1) AS risky_lines FROM w"""
+
+RISK_TIER_COUNTS_SQL = WIRES_CTE + "SELECT originator_risk::INT AS originator_risk, count(*) AS lines FROM w GROUP BY 1"
+
+MONTHLY_COUNTS_SQL = WIRES_CTE + """
+SELECT date_trunc('month', bdate)::DATE AS month, count(amount_transactions) AS lines,
+       sum(amount_transactions) AS total_amount FROM w WHERE bdate IS NOT NULL GROUP BY 1"""
+
+TOP_CORRIDORS_SQL = WIRES_CTE + """,
+g AS (SELECT o_iso AS originator_iso, b_iso AS beneficiary_iso, count(*) AS lines FROM w
+      WHERE o_iso IS NOT NULL AND b_iso IS NOT NULL GROUP BY 1, 2)
+SELECT (row_number() OVER (ORDER BY lines DESC, originator_iso, beneficiary_iso))::INT AS rank, originator_iso,
+       beneficiary_iso, lines FROM g ORDER BY rank LIMIT 10"""
+
+JURISDICTION_HOPPING_SQL = WIRES_CTE + """
+SELECT originator_bank_id, originator_bank, count(DISTINCT beneficiary_bank_country) AS countries,
+       max(beneficiary_risk)::INT AS max_risk, sum(amount_transactions) AS total_volume
+FROM w GROUP BY originator_bank_id, originator_bank
+HAVING count(DISTINCT beneficiary_bank_country) >= 3 AND max(beneficiary_risk) >= 2"""
+
+STRUCTURING_SQL = WIRES_CTE + """,
+k AS (SELECT *, sum(amount_transactions) OVER (PARTITION BY originator_bank_id ORDER BY bdate
+                RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW) AS total_30d
+      FROM w WHERE amount_transactions < 10000)
+SELECT originator_bank_id, originator_bank, max(total_30d) AS peak_30d, count(*) AS lines
+FROM k WHERE total_30d > 20000 GROUP BY originator_bank_id, originator_bank"""
+
+BANK_TRANSFER_EDGES_SQL = WIRES_CTE + """
+SELECT originator_bank_id AS src, beneficiary_bank_id AS dst, 'SENT_TO' AS rel,
+       arg_max_null(amount_transactions, row_id) AS amount, arg_max_null(bdate, row_id) AS date,
+       arg_max_null(combined_risk, row_id)::INT AS risk_weight, count(*) AS line_count,
+       length(originator_bank_id) || ':' || originator_bank_id || '>' || beneficiary_bank_id AS edge_id
+FROM w GROUP BY originator_bank_id, beneficiary_bank_id"""
+
+_VERTICES_CTE = """,
+occ AS (SELECT originator_bank_id AS id, originator_bank AS name, o_iso AS country, originator_risk AS tier,
+               0 AS side, row_id FROM w
+        UNION ALL
+        SELECT beneficiary_bank_id, beneficiary_bank, b_iso, beneficiary_risk, 1, row_id FROM w),
+bv AS (SELECT id, 'Bank' AS label, name, country, tier::INT AS fatf_risk FROM (
+         SELECT *, row_number() OVER (PARTITION BY id ORDER BY side, row_id) AS rn FROM occ) WHERE rn = 1)"""
+
+BANK_GRAPH_BUILD_SQL = WIRES_CTE + _VERTICES_CTE + "\nSELECT * FROM bv"
+
+EDGE_AUDIT_SQL = WIRES_CTE + """,
+e AS (SELECT originator_bank_id AS src, beneficiary_bank_id AS dst, arg_max_null(amount_transactions, row_id) AS amount,
+             arg_max_null(combined_risk, row_id) AS risk_weight FROM w GROUP BY 1, 2)
+SELECT count(*) AS edges, avg(amount) AS mean_amount, max(risk_weight)::INT AS max_risk_weight FROM e"""

@@ -128,3 +128,69 @@ def graph_stats(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerlens.plans.bank import BankGraph
     g = BankGraph(spark, folder)
     return stats({"bank": (g.vertices, g.all_edges), "case": _case_graph_stats(spark, folder)})
+
+
+# --- the same results in SQL over the raw case tables ------------------------------
+
+CASE_CTE = """WITH v AS (SELECT id, coalesce(label, 'Unlabeled') AS label, name, surname, address, crime_type
+           FROM case_vertices),
+e AS (SELECT e.* FROM case_edges e WHERE e.src IN (SELECT id FROM case_vertices)
+                                     AND e.dst IN (SELECT id FROM case_vertices))
+"""
+
+LABEL_COUNTS_SQL = CASE_CTE + """
+SELECT label, count(*) AS vertices FROM v GROUP BY label
+UNION ALL SELECT 'Total', count(*) FROM v"""
+
+RELATIONSHIP_COUNTS_SQL = CASE_CTE + "SELECT rel, count(*) AS edges FROM e GROUP BY rel"
+
+GRAPH_SCHEMA_SQL = CASE_CTE + """
+SELECT a.label AS src_label, e.rel, b.label AS dst_label, count(*) AS edges
+FROM e JOIN v a ON a.id = e.src JOIN v b ON b.id = e.dst GROUP BY 1, 2, 3"""
+
+HOTSPOTS_SQL = CASE_CTE + """,
+g AS (SELECT b.address, count(*) AS crimes FROM e JOIN v a ON a.id = e.src JOIN v b ON b.id = e.dst
+      WHERE e.rel = 'OCCURRED_AT' AND a.label = 'Crime' AND b.label = 'Location' GROUP BY b.address)
+SELECT (row_number() OVER (ORDER BY crimes DESC, address NULLS LAST))::INT AS rank, address, crimes
+FROM g ORDER BY rank LIMIT 5"""
+
+TOP_OFFENDERS_SQL = CASE_CTE + """,
+g AS (SELECT a.name, a.surname, count(*) AS crimes FROM e JOIN v a ON a.id = e.src JOIN v b ON b.id = e.dst
+      WHERE e.rel = 'PARTY_TO' AND a.label = 'Person' AND b.label = 'Crime' GROUP BY a.name, a.surname)
+SELECT (row_number() OVER (ORDER BY crimes DESC, name NULLS LAST, surname NULLS LAST))::INT AS rank, name, surname,
+       crimes FROM g ORDER BY rank LIMIT 10"""
+
+OFFENDER_ASSOCIATES_SQL = CASE_CTE + """
+SELECT p.edge_id AS party_edge_id, l.edge_id AS link_edge_id, c.crime_type, o.id AS offender_id,
+       o.name AS offender_name, l.rel, a.id AS associate_id, a.name AS associate_name
+FROM e p JOIN v o ON o.id = p.src JOIN v c ON c.id = p.dst
+JOIN e l ON l.src = p.src JOIN v a ON a.id = l.dst
+WHERE p.rel = 'PARTY_TO' AND o.label = 'Person' AND c.label = 'Crime'
+  AND l.rel IN ('KNOWS_PHONE', 'KNOWS_SN') AND a.label = 'Person'"""
+
+CONNECTION_PROFILE_SQL = CASE_CTE + """,
+i AS (SELECT edge_id, rel, dst AS n FROM e WHERE src IN ('x0000005', 'x0000006')
+      UNION ALL
+      SELECT edge_id, rel, src FROM e WHERE dst IN ('x0000005', 'x0000006')
+        AND NOT (src IN ('x0000005', 'x0000006') AND src = dst))
+SELECT v.label AS neighbour_label, i.rel, count(*) AS edges FROM i JOIN v ON v.id = i.n GROUP BY 1, 2"""
+
+COMMON_NEIGHBORS_SQL = CASE_CTE + """,
+s AS (SELECT edge_id, src AS hub, dst AS m FROM e WHERE rel IN ('KNOWS', 'KNOWS_PHONE', 'KNOWS_SN', 'FAMILY_REL')
+      UNION ALL
+      SELECT edge_id, dst, src FROM e WHERE rel IN ('KNOWS', 'KNOWS_PHONE', 'KNOWS_SN', 'FAMILY_REL'))
+SELECT DISTINCT v.name FROM s a JOIN s b ON a.m = b.m AND a.edge_id <> b.edge_id
+JOIN v ON v.id = a.m AND v.label = 'Person'
+WHERE a.hub = 'x0000005' AND b.hub = 'x0000006'"""
+
+NEIGHBORHOOD_DENSITY_SQL = CASE_CTE + """,
+ends AS (SELECT edge_id, rel, src AS v, dst AS n FROM e
+         UNION ALL SELECT edge_id, rel, dst, src FROM e WHERE src <> dst),
+deg AS (SELECT v AS n, count(*) AS deg FROM ends GROUP BY v),
+l AS (SELECT ends.v, count(*) AS links, sum(deg.deg - 1) AS onward FROM ends JOIN deg USING (n)
+      JOIN v p ON p.id = ends.v AND p.label = 'Person'
+      WHERE ends.rel IN ('KNOWS', 'KNOWS_PHONE', 'KNOWS_SN', 'PARTY_TO') GROUP BY ends.v)
+SELECT l.v AS id, p.name, l.links, round(l.onward::DECIMAL(20,0) / l.links, 2)::DECIMAL(10,2) AS density,
+       CASE WHEN round(l.onward::DECIMAL(20,0) / l.links, 2) > 15 THEN 'Strategic Hub'
+            WHEN l.links > 5 THEN 'High Activity' ELSE 'High Density' END AS status
+FROM l JOIN v p ON p.id = l.v WHERE l.onward > 0"""
