@@ -124,3 +124,32 @@ def undirected_incidence(edges: DataFrame, keep_loops: bool = True) -> DataFrame
                                                          "edge_id")
     return fwd.unionByName(back)
 
+
+
+def drop_edges(edges: DataFrame, rel: str = "SAME_AS") -> DataFrame:
+    """All edges except those of type ``rel``."""
+    return edges.filter(~F.col("rel").eqNullSafe(F.lit(rel)))
+
+
+def graph_project(vertices: DataFrame, edges: DataFrame, labels=None, orientations: dict | None = None,
+                  properties=()) -> tuple[DataFrame, DataFrame]:
+    """A subgraph by vertex label and edge type, each type kept 'NATURAL' or made 'UNDIRECTED'.
+
+    Edges must have both ends among the kept vertices.  An undirected type
+    is stored as arcs in both directions (a self-loop once), carrying the
+    chosen edge ``properties``.  Returns (vertices, arcs ``src, dst, rel, ...``).
+    """
+    v = vertices if labels is None else vertices.filter(F.col("label").isin(*labels))
+    ids = v.select("id")
+    e = edges
+    if orientations is not None:
+        e = e.filter(F.col("rel").isin(*orientations))
+    e = (e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+         .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+         .select("src", "dst", "rel", *properties))
+    if orientations is None:
+        return v, e
+    undirected = [r for r, o in orientations.items() if o.upper() == "UNDIRECTED"]
+    back = (e.filter(F.col("rel").isin(*undirected) & (F.col("src") != F.col("dst")))
+            .select(F.col("dst").alias("src"), F.col("src").alias("dst"), "rel", *properties))
+    return v, e.unionByName(back)

@@ -64,7 +64,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 # --- PageRank --------------------------------------------------------------
 
 def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, iterations: int = 20,
-             checkpoint_every: int = 1) -> DataFrame:
+             checkpoint_every: int = 5) -> DataFrame:
     """Unnormalised PageRank: r = (1 − d) + d × Σ r(u) / outdeg(u), from r = 1 − d.
 
     Runs exactly ``iterations`` updates; vertices without arcs keep 1 − d and

@@ -35,20 +35,25 @@ def _pairs_on(v: DataFrame, key: F.Column, tier: str, order: int) -> DataFrame:
                     F.lit(order).alias("o")))
 
 
-def alias_edges(vertices: DataFrame, min_suffix_key: int = 4) -> DataFrame:
+def alias_edges(vertices: DataFrame, min_suffix_key: int = 4, extra: DataFrame | None = None) -> DataFrame:
     """SAME_AS edges between same-country banks whose names match strictly or after suffix removal.
 
     One edge per pair ``src < dst``; ``resolution_tier`` is the last matching
-    tier in the order strict, smart.  Null names, null countries and empty
-    keys never match; a suffix key must have at least ``min_suffix_key``
-    characters.
+    tier in the order strict, smart, then the tiers of ``extra`` pairs
+    (``src, dst, tier``, e.g. investigator overrides from ``match_override``).
+    Null names, null countries and empty keys never match; a suffix key must
+    have at least ``min_suffix_key`` characters.
     """
     v = vertices.filter(F.col("name").isNotNull())
     sk = strict_key(F.col("name"))
     strict = _pairs_on(v, F.when(sk != "", sk), "strict", 0)
     xk = suffix_key(F.col("name"))
     smart = _pairs_on(v, F.when(F.length(xk) >= min_suffix_key, xk), "smart", 1)
-    both = strict.unionByName(smart).groupBy("src", "dst").agg(F.max_by("tier", "o").alias("resolution_tier"))
+    both = strict.unionByName(smart)
+    if extra is not None:
+        both = both.unionByName(extra.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"),
+                                             "tier", F.lit(2).alias("o")).filter(F.col("src") != F.col("dst")))
+    both = both.groupBy("src", "dst").agg(F.max_by("tier", "o").alias("resolution_tier"))
     return both.select("src", "dst", F.lit("SAME_AS").alias("rel"), "resolution_tier",
                        edge_key(F.col("src"), F.col("dst")).alias("edge_id"))
 

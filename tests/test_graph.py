@@ -276,3 +276,20 @@ def test_louvain_recovers_planted_cliques(spark):
     got = {r.id: r.community for r in ga.louvain(v, plain(spark, edges)).collect()}
     assert [{got[x] for x in grp} for grp in groups] == [{"a0"}, {"b0"}, {"c0"}]
     assert got["lone"] == "lone"
+
+
+def test_override_tier_is_last(spark):
+    v = verts(spark, [("p", "Acme Bank", "US", 1), ("q", "Acme Bank", "US", 1), ("r", "Other", "GB", 1)])
+    extra = spark.createDataFrame([("q", "p", "investigative"), ("p", "r", "investigative")],
+                                  "src string, dst string, tier string")
+    got = sorted((r.src, r.dst, r.resolution_tier) for r in resolve.alias_edges(v, extra=extra).collect())
+    assert got == [("p", "q", "investigative"), ("p", "r", "investigative")]
+
+
+def test_graph_project_orientations(spark):
+    v = verts(spark, [("a", "a", None, 1), ("b", "b", None, 1), ("c", "c", None, 1)])
+    e = spark.createDataFrame([("a", "b", "SENT_TO"), ("b", "c", "SAME_AS"), ("c", "c", "SAME_AS"), ("a", "z", "SENT_TO")],
+                              "src string, dst string, rel string")
+    _, arcs = bg.graph_project(v, e, orientations={"SENT_TO": "NATURAL", "SAME_AS": "UNDIRECTED"})
+    assert sorted((r.src, r.dst) for r in arcs.collect()) == [("a", "b"), ("b", "c"), ("c", "b"), ("c", "c")]
+    assert bg.drop_edges(e).count() == 2

@@ -97,3 +97,18 @@ def test_connection_profile_self_loop_once(spark):
     vv, kept, _ = case_graph_load(v, e)
     got = {(r.neighbour_label, r.rel): r.edges for r in cg.connection_profile(vv, kept, ("P",)).collect()}
     assert got == {("Person", "KNOWS"): 3}
+
+
+def test_csv_ingest_and_roundtrip(spark, scratch_dir):
+    import os
+
+    from ledgerlens.sources.files import csv_ingest, table_roundtrip
+    path = os.path.join(scratch_dir, "wires.csv")
+    with open(path, "w") as f:
+        # Made-up report lines for the test; one name holds a comma and quotes.
+        f.write('row_id,originator_bank,amount_transactions\n1,"Acme Bank, ""North"" Branch",10.5\n2,Plain,3\n')
+    df = csv_ingest(spark, path)
+    rows = df.orderBy("row_id").collect()
+    assert rows[0].originator_bank == 'Acme Bank, "North" Branch' and rows[1].amount_transactions == 3.0
+    back = table_roundtrip(df, os.path.join(scratch_dir, "t"), limit=1)
+    assert back.count() == 1
