@@ -218,7 +218,10 @@ def _local_moves(adj: DataFrame, comm: DataFrame, deg: DataFrame, two_m: float,
     m = two_m / 2.0
     q = _modularity(adj, comm, two_m)
     moved_any = False
+    idle = 0
     for r in range(max_rounds):
+        if idle >= 2:
+            break
         tot = comm.join(deg, "node").groupBy("c").agg(F.sum("k").alias("tot"))
         kin = (adj.filter(F.col("u") != F.col("v"))
                .join(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")), "v")
@@ -236,19 +239,18 @@ def _local_moves(adj: DataFrame, comm: DataFrame, deg: DataFrame, two_m: float,
                   .withColumn("gain", gain).filter(F.col("gain") > 1e-12)
                   .filter(F.pmod(F.xxhash64("u", F.lit(seed), F.lit(level), F.lit(r)), F.lit(2)) == 0))
         best = scored.groupBy("u").agg(F.max("gain").alias("g"))
-        moves = (scored.join(best, "u").filter(F.col("gain") == F.col("g"))
-                 .groupBy("u").agg(F.min("cv").alias("new_c")))
+        moves = _cut(scored.join(best, "u").filter(F.col("gain") == F.col("g"))
+                     .groupBy("u").agg(F.min("cv").alias("new_c")))
+        if moves.limit(1).count() == 0:
+            idle += 1
+            continue
         new_comm = _cut(comm.join(moves.withColumnRenamed("u", "node"), "node", "left")
                         .select("node", F.coalesce("new_c", "c").alias("c")))
-        changed = new_comm.join(comm, ["node", "c"], "left_anti").limit(1).count()
-        if changed == 0:
-            if r > 0:
-                continue
-            break
         new_q = _modularity(adj, new_comm, two_m)
         if new_q <= q + 1e-12:
+            idle += 1
             continue
-        comm, q, moved_any = new_comm, new_q, True
+        comm, q, moved_any, idle = new_comm, new_q, True, 0
     return comm, moved_any
 
 
