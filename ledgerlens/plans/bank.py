@@ -379,3 +379,20 @@ EDGE_AUDIT_SQL = WIRES_CTE + """,
 e AS (SELECT originator_bank_id AS src, beneficiary_bank_id AS dst, arg_max_null(amount_transactions, row_id) AS amount,
              arg_max_null(combined_risk, row_id) AS risk_weight FROM w GROUP BY 1, 2)
 SELECT count(*) AS edges, avg(amount) AS mean_amount, max(risk_weight)::INT AS max_risk_weight FROM e"""
+
+WIRE_INGEST_SQL = WIRES_CTE + """
+SELECT row_id, sar_id, bdate AS begin_date,
+       coalesce(try_strptime(trim(end_date), '%b %d, %Y'), try_strptime(trim(end_date), '%Y-%m-%d'),
+                try_strptime(trim(end_date), '%m/%d/%Y'))::DATE AS end_date,
+       originator_bank_id, originator_bank, o_iso AS originator_iso, beneficiary_bank_id, beneficiary_bank,
+       b_iso AS beneficiary_iso, beneficiary_bank_country, coalesce(number_transactions, 1)::INT AS number_transactions,
+       amount_transactions, originator_risk::INT AS originator_risk, beneficiary_risk::INT AS beneficiary_risk,
+       combined_risk::INT AS combined_risk
+FROM w"""
+
+BANK_CONNECTIONS_LOAD_SQL = WIRES_CTE + _VERTICES_CTE + """
+SELECT filer_org_name_id, entity_b_id, min(connection_id) AS connection_id, count(*) AS lines,
+       arg_min_null(filer_org_name, connection_id) AS filer_org_name, arg_min_null(entity_b, connection_id) AS entity_b,
+       upper(trim(arg_min_null(entity_b_iso, connection_id))) AS entity_b_iso,
+       entity_b_id IN (SELECT id FROM bv) AS in_graph
+FROM bank_connections GROUP BY filer_org_name_id, entity_b_id"""

@@ -194,3 +194,24 @@ SELECT l.v AS id, p.name, l.links, round(l.onward::DECIMAL(20,0) / l.links, 2)::
        CASE WHEN round(l.onward::DECIMAL(20,0) / l.links, 2) > 15 THEN 'Strategic Hub'
             WHEN l.links > 5 THEN 'High Activity' ELSE 'High Density' END AS status
 FROM l JOIN v p ON p.id = l.v WHERE l.onward > 0"""
+
+CASE_GRAPH_LOAD_SQL = CASE_CTE + "SELECT edge_id, src, dst, rel, detail FROM e"
+
+CASE_PROPERTY_COVERAGE_SQL = """
+WITH v AS (SELECT coalesce(label, 'Unlabeled') AS label, * EXCLUDE (id, label) FROM case_vertices),
+g AS (SELECT label, count(*) AS vertices, count(name) AS name, count(surname) AS surname, count(address) AS address,
+             count(postcode) AS postcode, count(crime_type) AS crime_type, count(last_outcome) AS last_outcome,
+             count(phone_no) AS phone_no, count(email) AS email, count(plate) AS plate, count(crime_time) AS crime_time
+      FROM v GROUP BY label)
+SELECT label, property, vertices, filled FROM (
+  UNPIVOT g ON name, surname, address, postcode, crime_type, last_outcome, phone_no, email, plate, crime_time
+  INTO NAME property VALUE filled) WHERE filled > 0"""
+
+SOCIAL_PROFILE_SQL = CASE_CTE + """,
+t AS (SELECT a.name, a.surname, count(*) AS crimes FROM e JOIN v a ON a.id = e.src JOIN v b ON b.id = e.dst
+      WHERE e.rel = 'PARTY_TO' AND a.label = 'Person' AND b.label = 'Crime' GROUP BY a.name, a.surname
+      ORDER BY crimes DESC, name NULLS LAST, surname NULLS LAST LIMIT 10)
+SELECT a.name, a.surname, e.rel, count(*) AS links
+FROM e JOIN v a ON a.id = e.src JOIN v b ON b.id = e.dst
+JOIN t ON t.name IS NOT DISTINCT FROM a.name AND t.surname IS NOT DISTINCT FROM a.surname
+WHERE a.label = 'Person' AND b.label = 'Person' GROUP BY a.name, a.surname, e.rel"""

@@ -484,3 +484,10 @@ def mule_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 MULE_ALERTS_SQL = PAYMENTS_CTE + """
 SELECT txn_id, step, type, amount, nameorig, namedest, wipe, fresh, mism AS mismatch, isfraud FROM sc WHERE mule"""
+
+LEDGER_INGEST_SQL = """
+SELECT DISTINCT txn_id, step, upper(trim(type)) AS type, amount, nameorig, oldbalanceorg, newbalanceorig, namedest,
+       oldbalancedest, newbalancedest, isfraud, isflaggedfraud
+FROM ledger
+WHERE upper(trim(type)) IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER') AND amount IS NOT NULL
+  AND amount >= 0 AND step BETWEEN 1 AND 744"""
