@@ -105,3 +105,60 @@ def test_cycles_and_uturns(spark, g):
     got = [((r.origin_name, r.via_name, r.return_name), r.walks) for r in
            bank.affiliate_uturns(spark, folder).orderBy("rank").collect()]
     assert got == key
+
+
+def _strict(name):
+    import re
+    return re.sub(r"[^a-z0-9]", "", name.lower())
+
+
+def _suffix(name):
+    import re
+    return _strict(re.sub(r"(?<![a-z0-9])(n\.?a\.?|ltd|llc|inc|corp|ag|plc|branch)(?![a-z0-9])", "", name.lower()))
+
+
+def test_aliases_degrees_and_merges(spark, g):
+    folder, gr, v, sent, alias = g
+    want = {}
+    ids = sorted(v)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            va, vb = v[a], v[b]
+            if va.name is None or vb.name is None or va.country is None or va.country != vb.country:
+                continue
+            tier = None
+            if _strict(va.name) and _strict(va.name) == _strict(vb.name):
+                tier = "strict"
+            if len(_suffix(va.name)) > 3 and _suffix(va.name) == _suffix(vb.name):
+                tier = "smart"
+            if tier:
+                want[(a, b)] = tier
+    assert {(r.src, r.dst): r.resolution_tier for r in gr.aliases.collect()} == want
+    deg = {k: [0, 0, 0] for k in v}
+    for a, b, _, _ in sent:
+        deg[a][1] += 1
+        deg[b][0] += 1
+    for a, b in want:
+        deg[a][2] += 1
+        deg[b][2] += 1
+    assert {r.id: [r.in_degree, r.out_degree, r.aliases] for r in gr.degrees.collect()} == deg
+    by_name = defaultdict(list)
+    for k, x in v.items():
+        if x.name is not None:
+            by_name[x.name].append(k)
+    groups = {min(ks): sorted(ks) for ks in by_name.values() if len(ks) > 1}
+    got = {r.id: list(r.merged_ids) for r in bank.merge_combine(spark, folder).collect()}
+    assert got == groups
+    by_nc = defaultdict(list)
+    for k, x in v.items():
+        if x.name is not None and x.country is not None:
+            by_nc[(x.name, x.country)].append(k)
+    surv = {k: min(ks) for ks in by_nc.values() for k in ks}
+    best = {}
+    for a, b, x, _ in sent:
+        key = (surv.get(a, a), surv.get(b, b))
+        rank = (not (key == (a, b)), a, b)
+        if key not in best or rank < best[key][0]:
+            best[key] = (rank, x)
+    got = {(r.src, r.dst): r.amount for r in bank.merge_redirect(spark, folder).collect()}
+    assert got == {k: x for k, (_, x) in best.items()}
