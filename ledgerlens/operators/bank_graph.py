@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-EDGE_COLUMNS = ["src", "dst", "rel", "amount", "date", "risk_weight", "line_count", "edge_id"]
-
-
 def edge_key(src, dst):
     """A stable edge id, unique per ordered pair: '<len(src)>:<src>><dst>'."""
     return F.format_string("%d:%s>%s", F.length(src), src, dst)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.signals import count_if, fresh, in_scope, mismatch, pct, ratio, wipe
+from ledgerlens.functions.signals import count_if, fresh, in_scope, mismatch, pct, wipe
 
 
 def payment_summary(pay: DataFrame) -> DataFrame:
