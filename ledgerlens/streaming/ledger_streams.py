@@ -58,7 +58,8 @@ def _append_batches(path: str):
 
 # --- mule alerts ---------------------------------------------------------------
 
-def mule_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None, over=400000) -> DataFrame:
+def mule_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None, over=400000,
+                      pattern: str = "ledger.parquet") -> DataFrame:
     """Emit every payment that fires the mule rule exactly once, however often it is delivered.
 
     The rule is a per-row filter, so only alerting rows reach the
@@ -67,7 +68,7 @@ def mule_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = No
     its checkpoint give exactly-once output across restarts.
     """
     root = out_dir or fresh_dir(spark, "mule-alerts")
-    alerts = (ledger_stream(spark, folder).filter(mule_rule(over)).select(*ALERT_COLUMNS)
+    alerts = (ledger_stream(spark, folder, pattern).filter(mule_rule(over)).select(*ALERT_COLUMNS)
               .dropDuplicates(["txn_id"]))
     _run(alerts.writeStream.format("parquet").outputMode("append").option("path", f"{root}/alerts"),
          f"{root}/checkpoint")
@@ -79,7 +80,8 @@ def mule_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = No
 HOURLY_VALUES = ["payments", "total_amount", "frauds"]
 
 
-def hourly_payment_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def hourly_payment_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          pattern: str = "ledger.parquet") -> DataFrame:
     """Per (event hour, type): payments, value and frauds, kept current as rows stream in.
 
     Rows are grouped by their event hour, so a late row updates its own
@@ -87,7 +89,7 @@ def hourly_payment_stream(spark: SparkSession, folder: str, out_dir: str | None
     aggregate; each micro-batch appends the hours it changed to a change log.
     """
     root = out_dir or fresh_dir(spark, "hourly-payments")
-    hourly = (ledger_stream(spark, folder).dropDuplicates(["txn_id"])
+    hourly = (ledger_stream(spark, folder, pattern).dropDuplicates(["txn_id"])
               .groupBy("step", "type")
               .agg(F.count(F.lit(1)).cast("bigint").alias("payments"),
                    F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
@@ -147,7 +149,7 @@ VELOCITY_VALUES = ["latest_step", "txns", "total", "mean_amount", "largest", "re
 
 
 def sender_velocity_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                           lookback: int = 24) -> DataFrame:
+                           lookback: int = 24, pattern: str = "ledger.parquet") -> DataFrame:
     """Each sender's latest-window velocity score, kept current while the ledger streams in.
 
     The state of a sender is its rows with step ≥ latest − ``lookback``
@@ -155,7 +157,7 @@ def sender_velocity_stream(spark: SparkSession, folder: str, out_dir: str | None
     delivery changes nothing.  A late row older than the window is ignored.
     """
     root = out_dir or fresh_dir(spark, "sender-velocity")
-    rows = ledger_stream(spark, folder).select("nameorig", "txn_id", "step", "namedest", "amount")
+    rows = ledger_stream(spark, folder, pattern).select("nameorig", "txn_id", "step", "namedest", "amount")
     scores = rows.groupBy("nameorig").applyInPandasWithState(
         _velocity_update(lookback), VELOCITY_OUT, VELOCITY_STATE, "update", GroupStateTimeout.NoTimeout)
     _run(scores.writeStream.outputMode("update").foreachBatch(_append_batches(f"{root}/changes")),

@@ -34,3 +34,38 @@ def test_hourly_and_velocity_equal_batch(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, hourly.collect()))
     velocity = S.sender_velocity_stream(spark, folder, out_dir=tempfile.mkdtemp(prefix="ledgerlens-stream-"))
     assert_same_rows(velocity, con, P.VELOCITY_SCORE_SQL)
+
+
+def test_restart_between_arrivals(spark):
+    """Files arrive in two waves; the jobs stop after the first and resume on the same checkpoint."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "ledger.parquet")
+    table = pq.read_table(src)
+    n = table.num_rows
+    inbox = tempfile.mkdtemp(prefix="ledgerlens-inbox-")
+    cuts = [0, n // 3, 2 * n // 3, n]
+    parts = [table.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(3)]
+    # Late copies: the first rows are delivered again in the last file.
+    parts[2] = pa.concat_tables([parts[2], table.slice(0, 25)])
+    out_m, out_h, out_v = (tempfile.mkdtemp(prefix="ledgerlens-stream-") for _ in range(3))
+
+    def run_all():
+        return (S.mule_alert_stream(spark, inbox, out_dir=out_m, pattern="ledger-*.parquet"),
+                S.hourly_payment_stream(spark, inbox, out_dir=out_h, pattern="ledger-*.parquet"),
+                S.sender_velocity_stream(spark, inbox, out_dir=out_v, pattern="ledger-*.parquet"))
+    pq.write_table(parts[0], os.path.join(inbox, "ledger-0.parquet"))
+    run_all()
+    for i in (1, 2):
+        pq.write_table(parts[i], os.path.join(inbox, f"ledger-{i}.parquet"))
+    mule, hourly, velocity = run_all()
+    con = duck(os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    assert mule.count() == mule.select("txn_id").distinct().count()
+    assert_same_rows(mule, con, P.PAYMENTS_CTE + (" SELECT txn_id, step, type, amount, nameorig, namedest, "
+                                                 "newbalanceorig, oldbalancedest, newbalancedest, isfraud FROM sc "
+                                                 "WHERE mule"))
+    assert_same_rows(hourly, con, "SELECT step, type, count(*) AS payments, sum(amount)::DECIMAL(28,2) AS "
+                                  "total_amount, count(*) FILTER (WHERE isfraud = 1) AS frauds FROM (SELECT DISTINCT "
+                                  "txn_id, step, upper(trim(type)) AS type, amount, isfraud FROM ledger) GROUP BY 1, 2")
+    assert_same_rows(velocity, con, P.VELOCITY_SCORE_SQL)
