@@ -48,8 +48,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         small = (e1.join(m2, "v").select(F.col("u").alias("x"), "m")
                  .unionByName(m2.select(F.col("v").alias("x"), "m")))
         e2 = _cut(_canonical(small, "x", "m"))
-        changed = e2.join(e, ["u", "v"], "left_anti").limit(1).count() + \
-            e.join(e2, ["u", "v"], "left_anti").limit(1).count()
+        diff = (e2.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full")
+                .filter(F.col("_new").isNull() | F.col("_old").isNull()))
+        changed = diff.limit(1).count()
         e = e2
         if changed == 0:
             break
