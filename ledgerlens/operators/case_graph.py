@@ -109,16 +109,26 @@ def social_profile(vertices: DataFrame, edges: DataFrame, suspects: DataFrame) -
         F.count(F.lit(1)).cast("bigint").alias("links"))
 
 
-def common_neighbors(vertices: DataFrame, edges: DataFrame, a: str, b: str, rels=SOCIAL_RELS) -> DataFrame:
-    """Distinct names of persons joined to ``a`` by one social edge and to ``b`` by a different one."""
+def common_neighbors(vertices: DataFrame, edges: DataFrame, a: str, b: str, rels=SOCIAL_RELS,
+                     distinct: bool = True, label: str | None = "Person") -> DataFrame:
+    """Vertices joined to ``a`` by one edge of ``rels`` and to ``b`` by a different one, either direction.
+
+    With ``distinct`` the result is the distinct names of such vertices;
+    otherwise one row per (edge to a, edge to b) pair with the vertex id.
+    ``label`` restricts the middle vertex (None for any label).
+    """
     e = edges.filter(F.col("rel").isin(*rels)).select("edge_id", "src", "dst")
     ends = e.select("edge_id", F.col("src").alias("hub"), F.col("dst").alias("m")).unionByName(
-        e.select("edge_id", F.col("dst").alias("hub"), F.col("src").alias("m")))
+        e.filter(F.col("src") != F.col("dst")).select("edge_id", F.col("dst").alias("hub"), F.col("src").alias("m")))
     to_a = ends.filter(F.col("hub") == a).select("m", F.col("edge_id").alias("ea"))
     to_b = ends.filter(F.col("hub") == b).select("m", F.col("edge_id").alias("eb"))
-    both = to_a.join(to_b, "m").filter(F.col("ea") != F.col("eb")).select("m").distinct()
-    persons = vertices.filter(F.col("label") == "Person").select(F.col("id").alias("m"), "name")
-    return both.join(persons, "m").select("name").distinct()
+    pairs = to_a.join(to_b, "m").filter(F.col("ea") != F.col("eb"))
+    mids = vertices if label is None else vertices.filter(F.col("label") == label)
+    mids = mids.select(F.col("id").alias("m"), "name")
+    if not distinct:
+        return pairs.join(mids, "m").select(F.col("m").alias("id"), "name", F.col("ea").alias("edge_to_a"),
+                                            F.col("eb").alias("edge_to_b"))
+    return pairs.select("m").distinct().join(mids, "m").select("name").distinct()
 
 
 def neighborhood_density(vertices: DataFrame, edges: DataFrame, rels=LINK_RELS) -> DataFrame:

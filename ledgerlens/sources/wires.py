@@ -24,6 +24,13 @@ def parse_date(col: str | Column, formats=DATE_FORMATS) -> Column:
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]).cast("date")
 
 
+def parse_dates(df: DataFrame, cols, formats=DATE_FORMATS) -> DataFrame:
+    """Replace each text column of ``cols`` by its parsed date (null when no layout fits)."""
+    for c in cols:
+        df = df.withColumn(c, parse_date(c, formats))
+    return df
+
+
 def norm_code(col: str | Column) -> Column:
     """Country code trimmed and upper-cased."""
     c = F.col(col) if isinstance(col, str) else col
@@ -59,8 +66,7 @@ def prepare_wires(raw: DataFrame, country_risk: DataFrame) -> DataFrame:
     """
     require_columns(raw, ["row_id", "begin_date", "end_date", "originator_iso", "beneficiary_iso",
                           "number_transactions", "amount_transactions"])
-    w = (raw.withColumn("begin_date", parse_date("begin_date"))
-         .withColumn("end_date", parse_date("end_date"))
+    w = (parse_dates(raw, ["begin_date", "end_date"])
          .withColumn("originator_iso", norm_code("originator_iso"))
          .withColumn("beneficiary_iso", norm_code("beneficiary_iso"))
          .withColumn("number_transactions", F.coalesce("number_transactions", F.lit(1)).cast("int")))

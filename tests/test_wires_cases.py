@@ -112,3 +112,17 @@ def test_csv_ingest_and_roundtrip(spark, scratch_dir):
     assert rows[0].originator_bank == 'Acme Bank, "North" Branch' and rows[1].amount_transactions == 3.0
     back = table_roundtrip(df, os.path.join(scratch_dir, "t"), limit=1)
     assert back.count() == 1
+
+
+def test_common_neighbors_pairs_and_names(spark):
+    vrows = [(x, "Person", n, None, None, None, None, None, None, None, None, None)
+             for x, n in [("a", "A"), ("b", "B"), ("m1", "Sam"), ("m2", "Sam"), ("m3", "Kim")]]
+    v = spark.createDataFrame(vrows, CASE_VERTEX_SCHEMA)
+    rows = [("e1", "a", "m1", "KNOWS"), ("e2", "m1", "b", "KNOWS_SN"), ("e3", "m2", "a", "FAMILY_REL"),
+            ("e4", "b", "m2", "KNOWS"), ("e5", "b", "m2", "KNOWS"), ("e6", "a", "m3", "KNOWS"),
+            ("e7", "m3", "b", "CALLED")]
+    e = spark.createDataFrame([(i, s, d, r, None) for i, s, d, r in rows], CASE_EDGE_SCHEMA)
+    assert [r.name for r in cg.common_neighbors(v, e, "a", "b").collect()] == ["Sam"]
+    pairs = sorted((r.id, r.edge_to_a, r.edge_to_b) for r in cg.common_neighbors(v, e, "a", "b", distinct=False)
+                   .collect())
+    assert pairs == [("m1", "e1", "e2"), ("m2", "e3", "e4"), ("m2", "e3", "e5")]
