@@ -81,16 +81,26 @@ HOURLY_VALUES = ["payments", "total_amount", "frauds"]
 
 
 def hourly_payment_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                          pattern: str = "ledger.parquet") -> DataFrame:
+                          pattern: str = "ledger.parquet", late_hours: int | None = None) -> DataFrame:
     """Per (event hour, type): payments, value and frauds, kept current as rows stream in.
 
     Rows are grouped by their event hour, so a late row updates its own
     hour.  Repeated deliveries are removed by keyed de-duplication before the
     aggregate; each micro-batch appends the hours it changed to a change log.
+
+    By default no row is ever dropped, so the de-duplication state keeps
+    every txn_id.  With ``late_hours`` the event time (hour ``step``) carries
+    a watermark of that many hours: state for older hours is released, and
+    rows arriving later than that are dropped.
     """
     root = out_dir or fresh_dir(spark, "hourly-payments")
-    hourly = (ledger_stream(spark, folder, pattern).dropDuplicates(["txn_id"])
-              .groupBy("step", "type")
+    rows = ledger_stream(spark, folder, pattern)
+    if late_hours is None:
+        rows = rows.dropDuplicates(["txn_id"])
+    else:
+        rows = (rows.withColumn("_event", F.timestamp_seconds(F.col("step").cast("long") * 3600))
+                .withWatermark("_event", f"{late_hours} hours").dropDuplicates(["txn_id", "_event"]))
+    hourly = (rows.groupBy("step", "type")
               .agg(F.count(F.lit(1)).cast("bigint").alias("payments"),
                    F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
                    F.sum(F.when(F.col("isfraud") == 1, 1).otherwise(0)).cast("bigint").alias("frauds")))

@@ -69,3 +69,13 @@ def test_restart_between_arrivals(spark):
                                   "total_amount, count(*) FILTER (WHERE isfraud = 1) AS frauds FROM (SELECT DISTINCT "
                                   "txn_id, step, upper(trim(type)) AS type, amount, isfraud FROM ledger) GROUP BY 1, 2")
     assert_same_rows(velocity, con, P.VELOCITY_SCORE_SQL)
+
+
+def test_hourly_with_watermark_keeps_rows_within_lateness(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = S.hourly_payment_stream(spark, folder, out_dir=tempfile.mkdtemp(prefix="ledgerlens-stream-"),
+                                  late_hours=1000)
+    assert_same_rows(got, duck(folder), "SELECT step, type, count(*) AS payments, sum(amount)::DECIMAL(28,2) AS "
+                                        "total_amount, count(*) FILTER (WHERE isfraud = 1) AS frauds FROM (SELECT "
+                                        "DISTINCT txn_id, step, upper(trim(type)) AS type, amount, isfraud FROM ledger) "
+                                        "GROUP BY 1, 2")
