@@ -101,8 +101,8 @@ def graph_stats(graphs: dict) -> DataFrame:
     """Vertex and edge counts and edges per vertex (E / V) for each named (vertices, edges) pair."""
     out = None
     for name, (v, e) in graphs.items():
-        row = v.agg(F.count(F.lit(1)).cast("bigint").alias("vertices")).crossJoin(
-            e.agg(F.count(F.lit(1)).cast("bigint").alias("edges")))
+        row = v.agg(F.count(F.lit(1)).cast("bigint").alias("vertices")).withColumn(
+            "edges", e.agg(F.count(F.lit(1)).cast("bigint")).scalar())
         row = row.select(F.lit(name).alias("graph"), "vertices", "edges",
                          F.try_divide(F.col("edges").cast("double"),
                                       F.when(F.col("vertices") > 0, F.col("vertices")).cast("double"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import ascending_rank
+from ledgerlens.operators.ranking import random_rank
 from ledgerlens.session import materialize
 
 
@@ -149,12 +149,13 @@ def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None
     separate paths; the undirected score is halved.  ``sources`` (column
     ``s``, vertex ids) restricts the sources; by default every vertex is one
     (exact).  Vertex ids are first mapped to dense integers, so the BFS
-    state rows are three numbers.  Sources run in batches of about
+    state rows are three numbers; the dense ids come from hash-bucketed
+    ranks, so they work for ids of any type.  Sources run in batches of about
     ``batch_rows`` / |V| so a level holds at most ``batch_rows`` rows.
     """
     if directed:
         raise NotImplementedError("only undirected betweenness is supported")
-    ids = _cut(ascending_rank(vertices.select("id"), "id").select("id", F.col("_rank").alias("n")))
+    ids = _cut(random_rank(vertices.select("id"), "id", seed=0).select("id", F.col("_rank").alias("n")))
     num = ids.select(F.col("id").alias("src"), F.col("n").alias("a"))
     e = (edges.select("src", "dst").join(num, "src")
          .join(num.select(F.col("src").alias("dst"), F.col("a").alias("b")), "dst").select("a", "b"))
