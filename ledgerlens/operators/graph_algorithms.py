@@ -155,7 +155,7 @@ def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None
     """
     if directed:
         raise NotImplementedError("only undirected betweenness is supported")
-    ids = _cut(random_rank(vertices.select("id"), "id", seed=0).select("id", F.col("_rank").alias("n")))
+    ids = _cut(random_rank(vertices.select("id").distinct(), "id", seed=0).select("id", F.col("_rank").alias("n")))
     num = ids.select(F.col("id").alias("src"), F.col("n").alias("a"))
     e = (edges.select("src", "dst").join(num, "src")
          .join(num.select(F.col("src").alias("dst"), F.col("a").alias("b")), "dst").select("a", "b"))

@@ -22,7 +22,8 @@ def case_graph_load(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, D
     require_columns(vertices, [f.name for f in CASE_VERTEX_SCHEMA.fields])
     require_columns(edges, [f.name for f in CASE_EDGE_SCHEMA.fields])
     v = vertices.withColumn("label", F.coalesce(F.col("label"), F.lit(UNLABELED)))
-    ids = vertices.select("id")
+    # Distinct ids keep one row per input edge even if a vertex id is listed twice.
+    ids = vertices.select("id").distinct()
     checked = (edges.join(ids.select(F.col("id").alias("src"), F.lit(True).alias("_src_ok")), "src", "left")
                .join(ids.select(F.col("id").alias("dst"), F.lit(True).alias("_dst_ok")), "dst", "left"))
     src_ok = F.coalesce(F.col("_src_ok"), F.lit(False))

@@ -126,3 +126,16 @@ def test_common_neighbors_pairs_and_names(spark):
     pairs = sorted((r.id, r.edge_to_a, r.edge_to_b) for r in cg.common_neighbors(v, e, "a", "b", distinct=False)
                    .collect())
     assert pairs == [("m1", "e1", "e2"), ("m2", "e3", "e4"), ("m2", "e3", "e5")]
+
+
+def test_case_load_keeps_one_row_per_edge_when_a_vertex_id_repeats(spark):
+    from ledgerlens.sources.cases import case_graph_load
+    from ledgerlens.sources.tables import CASE_EDGE_SCHEMA, CASE_VERTEX_SCHEMA
+    vnames = [f.name for f in CASE_VERTEX_SCHEMA.fields]
+    vrows = [tuple({"id": i, "label": "Person"}.get(n) for n in vnames) for i in ("a", "a", "b")]
+    v = spark.createDataFrame(vrows, CASE_VERTEX_SCHEMA)
+    erows = [("e1", "a", "b", "KNOWS", None), ("e2", "a", "z", "KNOWS", None)]
+    e = spark.createDataFrame(erows, CASE_EDGE_SCHEMA)
+    _, kept, rejected = case_graph_load(v, e)
+    assert [r.edge_id for r in kept.collect()] == ["e1"]
+    assert [(r.edge_id, r.missing) for r in rejected.collect()] == [("e2", "dst")]
