@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import random_rank
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, release
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -28,38 +28,56 @@ def _canonical(e: DataFrame, a: str, b: str) -> DataFrame:
             .filter(F.col("u") != F.col("v")).distinct())
 
 
+def _smallest(e: DataFrame, by: str, of: str) -> DataFrame:
+    """The smallest ``of`` beside each ``by``, stored so that a join with it splits hot keys.
+
+    A join whose side is an aggregate reuses that aggregate's shuffle, which
+    adaptive execution cannot split; a stored table gets a shuffle of its own.
+    """
+    return _cut(e.groupBy(by).agg(F.min(of).alias("m")))
+
+
+def _edge_state(e: DataFrame) -> tuple:
+    """Count and checksum of an edge set; equal for equal sets."""
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 1_000_003))
+                 .first())
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Weakly connected components, each named by its smallest vertex id.
 
     Alternates the large-star and small-star operations of Kiveris et al.
     (2014) on the undirected edge set until it stops changing; the result is
     a set of stars centred on each component's smallest id.  Converges in
-    O(log² n) rounds; raises if ``max_rounds`` is not enough.
+    O(log² n) rounds; raises if ``max_rounds`` is not enough.  Each round's
+    tables are deleted once the next round has been written.
     """
     e = _cut(_canonical(edges, "src", "dst"))
-    for _ in range(max_rounds):
+    state = _edge_state(e)
+    for _ in range(max_rounds if state[0] else 0):
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Large star: connect every larger neighbour of u to the smallest vertex around u.
-        m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.join(m, "u").filter(F.col("v") > F.col("u")).select("v", "m")
-        e1 = _canonical(large, "v", "m")
-        # Small star: connect u and its smaller neighbours to the smallest of them.
-        m2 = e1.groupBy("v").agg(F.min("u").alias("m"))
-        small = (e1.join(m2, "v").select(F.col("u").alias("x"), "m")
-                 .unionByName(m2.select(F.col("v").alias("x"), "m")))
+        near = _smallest(both, "u", "v")
+        large = (both.filter(F.col("v") > F.col("u")).join(near, "u")
+                 .select("v", F.least("m", "u").alias("m")))
+        e1 = _cut(_canonical(large, "v", "m"))
+        # Small star: connect v and its smaller neighbours to the smallest of them.
+        low = _smallest(e1, "v", "u")
+        small = (e1.join(low, "v").select(F.col("u").alias("x"), "m")
+                 .unionByName(low.select(F.col("v").alias("x"), "m")))
         e2 = _cut(_canonical(small, "x", "m"))
-        diff = (e2.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full")
-                .filter(F.col("_new").isNull() | F.col("_old").isNull()))
-        changed = diff.limit(1).count()
+        before, state = state, _edge_state(e2)
+        release(e, near, e1, low)
         e = e2
-        if changed == 0:
+        if state == before:
             break
     else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    centre = (e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-              .groupBy("u").agg(F.min("v").alias("c")))
-    return (vertices.select("id").join(centre, vertices["id"] == centre["u"], "left")
-            .select("id", F.least(F.col("id"), F.coalesce(F.col("c"), F.col("id"))).alias("component")))
+        if state[0]:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    # Each vertex but the centres is now the larger end of exactly one edge.
+    centre = e.select(F.col("v").alias("_v"), F.col("u").alias("_c"))
+    return (vertices.select("id").join(centre, F.col("id") == F.col("_v"), "left")
+            .select("id", F.coalesce("_c", "id").alias("component")))
 
 
 # --- PageRank --------------------------------------------------------------

@@ -67,9 +67,21 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
     This cuts the lineage of iterative jobs: later rounds plan against a
     plain Parquet scan, nothing is computed twice, and a lost executor costs
-    at most the current round.
+    at most the current round.  ``release`` deletes the folder again.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out.stored_path = path
+    return out
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the folders that ``materialize`` wrote for ``tables``, once nothing reads them any more."""
+    for table in tables:
+        path = table.__dict__.pop("stored_path", None)
+        if path:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
