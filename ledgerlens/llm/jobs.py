@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixture, packing, token_files, web_archives
+from ledgerlens.llm import (jaccard_join, metric_search, mixture, near_vectors, packing, personal_data, token_files,
+                            vectors, web_archives)
 from ledgerlens.session import materialize
 
 #: The tokenizer file of the jobs, in the folder that TOKENIZER_DIR names.
@@ -26,6 +27,36 @@ def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the pattern matches, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, kind=i: s["kind"] == kind)).cast("long").alias(f"n_{k}")
+              for i, k in enumerate(personal_data.KINDS)]
+    every = F.array_sort(F.concat("spans", "terms"))
+    return found.select("doc_id", *counts, F.sha2(personal_data.describe(F.col("spans")), 256).alias("base_sha256"),
+                        personal_data.describe(every).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles, named by the smallest id."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"), width=3, threshold=0.9, rows=6).select(
+        "doc_id", "n_shingles", "component_id")
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others, on components in steps of 1/256."""
+    steps = materialize(vectors.usable(_table(spark, folder, "embeddings")).withColumn(
+        "embedding", F.transform("embedding", lambda x: F.floor(x * 256).cast("double"))), "vectors")
+    return metric_search.largest_products(steps, steps.filter("vec_id % 50 = 0")).withColumn(
+        "score", F.round("score").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest found by cosine of every fiftieth vector among all others."""
+    stored = materialize(vectors.usable(_table(spark, folder, "embeddings")), "vectors")
+    return near_vectors.nearest_neighbours(stored, stored.filter("vec_id % 50 = 0"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pieces and their places in training sequences of 2,048 tokens."""
     return pack_texts(_table(spark, folder, "documents"))
