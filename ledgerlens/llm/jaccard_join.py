@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import mix, shingle_sets
@@ -231,11 +231,12 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, r
 def first_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, rows: int = 5) -> DataFrame:
     """``docs`` with one document of each group of similar ones; of identical repeated rows one stays."""
     found = similar_documents(docs, width, threshold, rows)
-    kept = materialize(found.filter("is_first").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct(),
-                       "first-documents")
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.col("_text_key") == F.col("_key"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    kept = materialize(found.filter("is_first").select("doc_id", "text_key").distinct(), "first-documents")
+    boxed = docs.select(F.struct("*").alias("row"))
+    same = (F.col("row.doc_id").cast("long").eqNullSafe(F.col("doc_id"))
+            & (F.xxhash64(F.col("row.text").cast("string")) == F.col("text_key")))
+    once = Window.partitionBy("doc_id", "text_key").orderBy(F.lit(1))
+    return boxed.join(kept, same).withColumn("n", F.row_number().over(once)).filter("n = 1").select("row.*")
 
 
 def _links_in_clusters(texts: DataFrame, sets: DataFrame, clusters: DataFrame, width: int, threshold: float) -> DataFrame:

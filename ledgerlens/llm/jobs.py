@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (jaccard_join, metric_search, mixture, near_vectors, packing, personal_data, token_files,
-                            vectors, web_archives)
+from ledgerlens.llm import (jaccard_join, licences, metric_search, mixture, near_vectors, packing, personal_data,
+                            token_files, toxicity, vectors, web_archives)
 from ledgerlens.session import materialize
 
 #: The tokenizer file of the jobs, in the folder that TOKENIZER_DIR names.
@@ -30,8 +30,7 @@ def _tokenizer() -> str:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the pattern matches, and all spans."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, kind=i: s["kind"] == kind)).cast("long").alias(f"n_{k}")
-              for i, k in enumerate(personal_data.KINDS)]
+    counts = [personal_data.count_of(F.col("spans"), i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)]
     every = F.array_sort(F.concat("spans", "terms"))
     return found.select("doc_id", *counts, F.sha2(personal_data.describe(F.col("spans")), 256).alias("base_sha256"),
                         personal_data.describe(every).alias("spans"))
@@ -51,6 +50,24 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
         "score", F.round("score").cast("long"))
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probabilities of being good text and of being toxic, and whether it is rejected."""
+    docs = _table(spark, folder, "documents")
+    rated = docs.select("doc_id", rate_toxicity(docs, _table(spark, folder, "labels")).alias("rated"))
+    return rated.select("doc_id", F.col("rated.quality").alias("quality_probability"),
+                        F.col("rated.toxic").alias("toxic_probability"), (F.col("rated.toxic") >= 0.5).alias("toxic"))
+
+
+def rate_toxicity(docs: DataFrame, labels: DataFrame) -> F.Column:
+    """Probabilities of ``quality`` and then ``toxic`` for the texts of ``docs``, by a chain fitted to ``labels``."""
+    return toxicity.category_probabilities(F.col("text"), toxicity.fit_chain(docs, labels, ("quality", "toxic")))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, with the places of their names."""
+    return licences.find_licences(_table(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest found by cosine of every fiftieth vector among all others."""
     stored = materialize(vectors.usable(_table(spark, folder, "embeddings")), "vectors")

@@ -114,3 +114,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     return (rank_within(joined, ["source", "size"], ["doc_id"], seed)
             .withColumn("copies", F.col("_times") + (F.col("rank") < F.col("_chosen")).cast("long"))
             .drop("_s", "_z", "_times", "_chosen", "rank"))
+
+
+def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+                     seed: int = 0) -> DataFrame:
+    """The mix itself: each row of the stored table ``docs`` as often as ``mix_sources`` takes it.
+
+    Rows with the same id, source and text are taken equally often.
+    """
+    boxed = docs.select(F.struct("*").alias("row"))
+    key = F.xxhash64(F.col("row.text").cast("string"))
+    sizes = materialize(boxed.select("row.doc_id", "row.source", word_count("row.text").alias("size"), key.alias("key")), "sizes")
+    taken = (mix_sources(sizes, weights, share, most, seed).filter("copies > 0").groupBy("doc_id", "source", "key")
+             .agg(F.max("copies").cast("int").alias("copies")))
+    same = (F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+            & (key == F.col("key")))
+    return (boxed.join(taken, same).select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+            .select("row.*"))

@@ -58,6 +58,16 @@ def _digits(hit: Column) -> Column:
     return F.length(F.regexp_replace(hit, "[^0-9]", ""))
 
 
+def _as_spans(found: Column, kind: int) -> Column:
+    return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"),
+                                                 m["end"].alias("end"), m["hit"].alias("label")))
+
+
+def count_of(spans: Column, kind: int) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def base_spans(text: Column) -> Column:
     """Personal data by pattern, ordered by start and then kind; ``label`` holds the matched text."""
     has_digit = text.rlike("[0-9]")
@@ -70,10 +80,7 @@ def base_spans(text: Column) -> Column:
         F.when(has_digit & F.contains(text, F.lit("+")),
                F.filter(matches(text, _PHONE), lambda m: _digits(m["hit"]).between(9, 15))).otherwise(none),
     ]
-    spans = [F.transform(f, lambda m, kind=i: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"),
-                                                       m["end"].alias("end"), m["hit"].alias("label")))
-             for i, f in enumerate(found)]
-    return F.array_sort(F.concat(*spans).cast(_SPAN))
+    return F.array_sort(F.concat(*[_as_spans(f, kind) for kind, f in enumerate(found)]).cast(_SPAN))
 
 
 def describe(spans: Column) -> Column:
@@ -88,14 +95,14 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text))
 
 
-def neighbours(docs: DataFrame, reach: int) -> DataFrame:
+def neighbours(texts: DataFrame, reach: int) -> DataFrame:
     """A row for each word within ``reach`` characters of an entity: text ``key``, ``entity``, ``term``, place, ``scene``.
 
     ``scene`` is a hash of the surroundings, equal for copied passages.
     """
-    near = (docs.select("_key", "_text", F.explode("_spans").alias("s"))
+    near = (texts.select("key", "text", F.explode("spans").alias("s"))
             .withColumn("from", F.greatest(F.col("s.start") - reach, F.lit(0)))
-            .withColumn("around", F.expr(f"substring(_text, from + 1, s.end + {reach} - from)"))
+            .withColumn("around", F.expr(f"substring(text, from + 1, s.end + {reach} - from)"))
             # The entity itself is blanked; words cut at either end are not whole and do not count.
             .withColumn("around", F.expr(
                 "concat(substring(around, 1, s.start - from), repeat(' ', s.end - s.start), "
@@ -105,9 +112,9 @@ def neighbours(docs: DataFrame, reach: int) -> DataFrame:
                 .otherwise(F.col("around"))))
     whole = F.length("around") < F.col("s.end") + reach - F.col("from")  # the text ends here
     words = F.filter(matches(F.col("around"), _WORD), lambda m: whole | (m["end"] < F.length("around")))
-    return (near.select("_key", F.lower("s.label").alias("entity"), "from", F.xxhash64("around").alias("scene"),
+    return (near.select("key", F.lower("s.label").alias("entity"), "from", F.xxhash64("around").alias("scene"),
                         F.explode(words).alias("m"))
-            .select("_key", "entity", "scene", F.lower("m.hit").alias("term"),
+            .select("key", "entity", "scene", F.lower("m.hit").alias("term"),
                     (F.col("from") + F.col("m.start")).alias("start"), (F.col("from") + F.col("m.end")).alias("end")))
 
 
@@ -126,31 +133,41 @@ def revealing_terms(near: DataFrame, words: DataFrame, doubt: float) -> DataFram
             .filter(F.col("bits") <= doubt))
 
 
+def _search(docs: DataFrame, reach: int, doubt: float) -> DataFrame:
+    """``row`` (the columns of ``docs``), ``spans`` and ``terms``."""
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    boxed = docs.select(F.struct("*").alias("row"))
+    keyed = boxed.select("row", _text_key(text).alias("key"), base_spans(text).alias("spans"))
+    near = materialize(neighbours(keyed.filter(F.size("spans") > 0).withColumn("text", text), reach), "entity-neighbours")
+    words = (boxed.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))).alias("term"))
+             .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+    telling = materialize(revealing_terms(near, words, doubt), "revealing-terms")
+    # What nearly names the entity goes; what narrows it down is generalised.
+    label = F.when(F.col("bits") <= doubt / 4, "").otherwise("[TERM]")
+    terms = materialize(near.join(telling, ["entity", "term"]).groupBy("key").agg(F.array_sort(F.collect_set(F.struct(
+        "start", F.lit(len(KINDS)).alias("kind"), "end", label.alias("label")))).cast(_SPAN).alias("terms")), "term-spans")
+    return keyed.join(terms, "key", "left").select("row", "spans", F.coalesce("terms", F.array().cast(_SPAN)).alias("terms"))
+
+
 def find_personal_data(docs: DataFrame, reach: int = 80, doubt: float = 1.0) -> DataFrame:
     """Add ``spans`` and ``terms`` to ``docs``, which has a ``text`` column (a null counts as empty).
 
     ``spans`` are the entities found by pattern: start, kind (index into
     ``KINDS``), end, and the text itself.  ``terms`` are the words within
     ``reach`` characters of an entity that leave at most ``doubt`` bits of
-    doubt about it, counted over the whole corpus; their kind is 4 and their
-    label the generalisation to put in their place (empty: remove).  Columns
-    of these names in ``docs`` are replaced.
+    doubt about it, counted over the whole corpus; their kind is one more and
+    their label the generalisation to put in their place (empty: remove).
+    Columns of these names in ``docs`` are replaced.
     """
-    docs = docs.drop("spans", "terms")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.withColumn("_text", text).withColumn("_key", _text_key(F.col("_text"))) \
-        .withColumn("_spans", base_spans(F.col("_text")))
-    near = materialize(neighbours(keyed.filter(F.size("_spans") > 0), reach), "entity-neighbours")
-    words = (docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    telling = materialize(revealing_terms(near, words, doubt), "revealing-terms")
-    # What nearly names the entity goes; what narrows it down is generalised.
-    label = F.when(F.col("bits") <= doubt / 4, "").otherwise("[TERM]")
-    terms = materialize(near.join(telling, ["entity", "term"]).groupBy("_key").agg(F.array_sort(F.collect_set(F.struct(
-        "start", F.lit(4).alias("kind"), "end", label.alias("label")))).cast(_SPAN).alias("terms")), "term-spans")
-    return (keyed.join(terms.withColumnRenamed("_key", "_k"), F.col("_key") == F.col("_k"), "left")
-            .withColumn("terms", F.coalesce("terms", F.array().cast(_SPAN)))
-            .withColumnRenamed("_spans", "spans").drop("_k", "_key", "_text"))
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("spans", "terms")]
+    return _search(docs, reach, doubt).select(*own, "spans", "terms")
+
+
+def sanitise(docs: DataFrame, reach: int = 80, doubt: float = 1.0) -> DataFrame:
+    """``docs`` with personal data, and the words that reveal it, replaced in ``text``; nulls stay null."""
+    clean = sanitised(F.col("row.text").cast("string"), F.col("spans"), F.col("terms"))
+    return _search(docs, reach, doubt).select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c)
+                                                for c in docs.columns])
 
 
 def sanitised(text: Column, spans: Column, terms: Column) -> Column:

@@ -14,6 +14,9 @@ import pyarrow as pa
 #: Bytes handled at once; a longer text is handled alone.
 SLICE_BYTES = 4_000_000
 
+#: The reach that takes words of any length whole.
+WHOLE = 1 << 62
+
 _rng = np.random.Generator(np.random.PCG64(20_240_607))
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -40,12 +43,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_slice(data: np.ndarray, rows: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of the texts that lie end to end in ``data``, and how many each text has."""
+def _hash_slice(data: np.ndarray, rows: np.ndarray, is_word: np.ndarray,
+                reaches: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of the texts that lie end to end in ``data``, a row for each reach, and how many words each text has."""
     data = LOWER[data]
     inside = np.flatnonzero(is_word[data])
     if not len(inside):
-        return np.empty(0, np.uint64), np.zeros(len(rows) - 1, np.int64)
+        return np.empty((len(reaches), 0), np.uint64), np.zeros(len(rows) - 1, np.int64)
     new = np.empty(len(inside), bool)
     new[0] = True
     np.not_equal(inside[1:], inside[:-1] + 1, out=new[1:])
@@ -55,14 +59,20 @@ def _hash_slice(data: np.ndarray, rows: np.ndarray, is_word: np.ndarray) -> tupl
     lengths = np.diff(starts, append=len(inside))
     powers = np.multiply.accumulate(np.full(lengths.max(), _STEP, np.uint64))
     place = np.arange(len(inside)) - np.repeat(starts, lengths)
-    hashes = np.add.reduceat(_BYTE_VALUES[data[inside]] * powers[place], starts)
-    return mix(hashes + lengths.astype(np.uint64)), np.diff(np.searchsorted(starts, cuts))
+    sums = np.zeros(len(inside) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data[inside]] * powers[place], out=sums[1:])
+    sizes = [np.minimum(lengths, reach) for reach in reaches]
+    hashes = np.array([mix(sums[starts + n] - sums[starts] + n.astype(np.uint64)) for n in sizes])
+    return hashes, np.diff(np.searchsorted(starts, cuts))
 
 
-def word_hashes(texts: pa.Array, is_word: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def prefix_hashes(texts: pa.Array, is_word: np.ndarray,
+                  reaches: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For slices of a text column: first row, hashes of its lower-cased words in order, and words per row.
 
-    A null has no words.  Equal words have equal hashes in every task.
+    The hashes have a row for each of ``reaches``, made from at most that many
+    leading bytes of each word.  A null has no words.  Equal words have equal
+    hashes in every task.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -75,10 +85,16 @@ def word_hashes(texts: pa.Array, is_word: np.ndarray) -> Iterator[tuple[int, np.
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
         end = min(end, len(texts))
         part = offsets[row:end + 1]
-        yield row, *_hash_slice(data[part[0]:part[-1]], part - part[0], is_word)
+        yield row, *_hash_slice(data[part[0]:part[-1]], part - part[0], is_word, reaches)
         row = end
 
 
+def word_hashes(texts: pa.Array, is_word: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``prefix_hashes`` of whole words, as one row."""
+    for row, hashes, counts in prefix_hashes(texts, is_word, (WHOLE,)):
+        yield row, hashes[0], counts
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text the sorted distinct hashes of its shingles of ``width`` words.
 
