@@ -252,7 +252,8 @@ def _links_in_clusters(texts: DataFrame, sets: DataFrame, clusters: DataFrame, w
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.concat_ws("-", F.hex("component"), F.least("block", other), F.greatest("block", other)).alias("meeting"),
         (F.col("block") > other).alias("second")))
-    rows = (texts.join(wanted, (F.xxhash64("text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
+    # Both sides are shuffled at any size: a list of members that is broadcast while small would not stay small.
+    rows = (texts.join(wanted.hint("merge"), (F.xxhash64("text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
             .select("set_id", "text", F.explode(pairs).alias("p"))
             .select("p.meeting", "set_id", "text", "p.second"))
     return (rows.repartition("meeting").sortWithinPartitions("meeting")
