@@ -231,12 +231,15 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, r
 def first_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, rows: int = 5) -> DataFrame:
     """``docs`` with one document of each group of similar ones; of identical repeated rows one stays."""
     found = similar_documents(docs, width, threshold, rows)
-    kept = materialize(found.filter("is_first").select("doc_id", "text_key").distinct(), "first-documents")
-    boxed = docs.select(F.struct("*").alias("row"))
-    same = (F.col("row.doc_id").cast("long").eqNullSafe(F.col("doc_id"))
-            & (F.xxhash64(F.col("row.text").cast("string")) == F.col("text_key")))
-    once = Window.partitionBy("doc_id", "text_key").orderBy(F.lit(1))
-    return boxed.join(kept, same).withColumn("n", F.row_number().over(once)).filter("n = 1").select("row.*")
+    # Columns without nulls, so that the join's shuffle also serves the window.
+    same = {"no_id": F.col("doc_id").isNull(), "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0))}
+    kept = materialize(found.filter("is_first").select(*[c.alias(n) for n, c in same.items()], "text_key").distinct(),
+                       "first-documents")
+    boxed = docs.select(F.struct("*").alias("row"), *[c.alias(n) for n, c in same.items()],
+                        F.xxhash64(F.col("text").cast("string")).alias("text_key"))
+    once = Window.partitionBy("no_id", "id", "text_key").orderBy("text_key")
+    return (boxed.join(kept.hint("merge"), ["no_id", "id", "text_key"]).withColumn("n", F.row_number().over(once))
+            .filter("n = 1").select("row.*"))
 
 
 def _links_in_clusters(texts: DataFrame, sets: DataFrame, clusters: DataFrame, width: int, threshold: float) -> DataFrame:
