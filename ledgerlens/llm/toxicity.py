@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,13 +51,15 @@ def features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found)
 
 
-def _indicators(rows: np.ndarray, found: np.ndarray, n: int, wanted: np.ndarray) -> np.ndarray:
-    """A row per text: 1 for each of the ``wanted`` features that it has."""
+def _indicators(rows: np.ndarray, found: np.ndarray, n: int, wanted: np.ndarray, *more: np.ndarray | float) -> np.ndarray:
+    """A row per text: 1 for each of the ``wanted`` features that it has, then the columns ``more``."""
     place = np.full(1 << BITS, -1, np.int32)
     place[wanted] = np.arange(len(wanted))
     at = place[found]
-    out = np.zeros((n, len(wanted)), np.float32)
+    out = np.zeros((n, len(wanted) + len(more)), np.float32)
     out[rows[at >= 0], at[at >= 0]] = 1
+    for i, column in enumerate(more, len(wanted)):
+        out[:, i] = column
     return out
 
 
@@ -94,14 +97,15 @@ def _fit(category: str, rows: np.ndarray, found: np.ndarray, earlier: np.ndarray
         odds = np.log((n_yes + 0.5) / (n - n_yes + 0.5)) if n else -np.inf
         return Link(category, np.empty(0, np.int64), np.empty(0), np.zeros(earlier.shape[1]), float(odds))
     wanted = _telling(rows, found, truth, use)
-    x = np.column_stack([_indicators(rows, found, len(truth), wanted), earlier, np.ones(len(truth))]).astype(np.float32)
-    w = _descend(x[use], truth[use]).astype(float)
-    k = len(wanted)
+    number = np.cumsum(use) - 1  # of each text among those to use
+    used, k = use[rows], len(wanted)
+    x = _indicators(number[rows[used]], found[used], n, wanted, *earlier[use].T, 1.0)
+    w = _descend(x, truth[use]).astype(float)
     return Link(category, wanted, w[:k], w[k:-1], float(w[-1]))
 
 
 def _log_odds(link: Link, rows: np.ndarray, found: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    return np.clip(_indicators(rows, found, len(earlier), link.features) @ link.weights
+    return np.clip(_indicators(rows, found, len(earlier), link.features) @ link.weights.astype(np.float32)
                    + earlier @ link.earlier + link.bias, -8, 8)
 
 
@@ -126,10 +130,11 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], s
         return pa.array([once[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
 
     rows = texts.select("_id", *known.columns[1:], features("text").alias("features")).toArrow().sort_by("_id")
-    sets = [np.frombuffer(b, np.uint32) for b in rows["features"].to_pylist()]
-    n = len(sets)
-    at = np.repeat(np.arange(n), [len(s) for s in sets])
-    found = np.concatenate([*sets, np.empty(0, np.uint32)])
+    n = len(rows)
+    sizes = pc.binary_length(rows["features"]).to_numpy() // 4
+    at = np.repeat(np.arange(n, dtype=np.int32), sizes)
+    found = np.frombuffer(b"".join(rows["features"].to_pylist()), np.uint32)
+    rows = rows.drop_columns("features")  # held once, not twice, while the models are fitted
     fold = mix(rows["_id"].to_numpy().astype(np.uint64)) % np.uint64(FOLDS)
     chain, earlier = [], np.zeros((n, 0))
     for i, category in enumerate(categories):
