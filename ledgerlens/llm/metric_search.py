@@ -96,8 +96,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
     def lifted(x: np.ndarray) -> np.ndarray:
         return np.column_stack([x, np.sqrt(np.maximum(longest - (x * x).sum(1), 0))])
 
-    pages = into_pages(vectors.withColumn("embedding", F.concat("embedding", F.array(
-        F.sqrt(F.greatest(F.lit(longest) - norm, F.lit(0.0)))))), lifted(sample))
+    pages = into_pages(vectors, lifted, lifted(sample))
     reach = np.full(len(sample), -np.inf)
     for r in pages.groupBy("page").agg(F.max("reach").alias("reach")).collect():
         reach[r["page"]] = r["reach"]

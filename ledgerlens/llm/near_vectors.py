@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.vectors import into_pages, sample_rows, search_pages, squared_distances
 
-#: Rows that the lists' centres are fitted to, lists, and the part of them that a query probes.
+#: Rows that the lists' centres are fitted to, lists, and the share of all vectors in the lists that a query probes.
 SAMPLE, LISTS, PROBED = 4096, 64, 0.5
 
 #: Columns per block, and the test's strictness: a candidate within reach is dropped with a chance of about exp(-c * this²).
@@ -32,6 +32,12 @@ def centres_of(sample: np.ndarray, lists: int, rounds: int = 12, seed: int = 3)
     return centres
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    """Vectors scaled to length one; the first step keeps extreme lengths in range."""
+    x = x / np.abs(x).max(-1, keepdims=True)
+    return x / np.sqrt((x * x).sum(-1, keepdims=True))
+
+
 def rotation(n: int, seed: int = 5) -> np.ndarray:
     """A random orthogonal matrix."""
     q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(n, n)))
@@ -71,26 +77,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, probe
     if not len(sample):
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id",
                               F.lit(0.0).alias("score"))
-    unit = lambda x: x / np.sqrt((x * x).sum(-1, keepdims=True))
     sample = unit(sample)
     centres = centres_of(sample, LISTS)
     turn = rotation(sample.shape[1])
-    largest = F.array_max(F.transform("embedding", F.abs))  # keeps the norm in range
-    scaled = F.transform("embedding", lambda x: x / largest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    pages = into_pages(vectors.withColumn("embedding", F.transform(scaled, lambda x: x / norm)), centres)
-    filled = np.zeros(len(centres), bool)
-    filled[[r["page"] for r in pages.select("page").distinct().collect()]] = True
-    probes = max(1, round(probed * filled.sum()))
-    few = len(sample) <= SAMPLE // 8  # so few vectors that lists would miss some of the k
+    pages = into_pages(vectors, unit, centres)
+    sizes = np.zeros(len(centres), np.int64)
+    for r in pages.groupBy("page").agg(F.sum(F.size("rows")).alias("n")).collect():
+        sizes[r["page"]] = r["n"]
+    enough = max(k + 1, probed * sizes.sum())
 
     def choose(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         asked = unit(asked)
-        away = np.where(filled, squared_distances(asked, centres), np.inf)
-        visit = (away <= np.sort(away, 1)[:, probes - 1:probes]) & filled
+        order = squared_distances(asked, centres).argsort(1)
+        before = np.cumsum(sizes[order], 1) - sizes[order]
+        visit = np.zeros(order.shape, bool)
+        np.put_along_axis(visit, order, (before < enough) & (sizes[order] > 0), 1)
         apart = squared_distances(asked, sample)
         limit = np.sort(apart, 1)[:, k] if len(sample) > k else np.full(len(asked), np.inf)
-        return (np.broadcast_to(filled, visit.shape) if few else visit), limit
+        return visit, limit
 
     def search(rows: np.ndarray, ids: np.ndarray) -> Callable:
         turned = rows @ turn
@@ -100,7 +104,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, probe
             query = unit(query)
             at = scan(blocks, query @ turn, k + 1, limit)
             at = at[ids[at] != query_id]
-            return ids[at], rows[at] @ query
+            return ids[at], (rows[at] * query).sum(1)  # row by row, so equal vectors score alike
 
         return ask
 

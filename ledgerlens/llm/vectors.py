@@ -16,10 +16,10 @@ PAGE_ROWS, QUERY_ROWS = 4096, 512
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` as doubles, without null vectors and those with null or non-finite components."""
+    """``vec_id`` and ``embedding`` as doubles, without rows that lack an id, a vector or a finite component of it."""
     finite = F.forall("embedding", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))  # NaN is above infinity
     return (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>"))
-            .filter(F.coalesce(F.size("embedding") > 0, F.lit(False)) & finite))
+            .filter(F.col("vec_id").isNotNull() & F.coalesce(F.size("embedding") > 0, F.lit(False)) & finite))
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -38,30 +38,33 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
 
 
-def into_pages(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Store ``vectors`` in pages around their nearest pivots.
+def into_pages(vectors: DataFrame, prepare: Callable[[np.ndarray], np.ndarray], pivots: np.ndarray) -> DataFrame:
+    """Store ``vectors``, as ``prepare`` changes a matrix of them, in pages around their nearest pivots.
 
     A row holds ``page`` (the pivot's number), ``reach`` (the largest distance
     from the pivot) and ``rows`` (``vec_id`` and ``embedding`` of about
-    ``PAGE_ROWS`` vectors).  A pivot with more vectors has more rows.
+    ``PAGE_ROWS`` vectors).  A pivot with more vectors has more rows.  Equal
+    rows are kept once.
     """
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                away = squared_distances(matrix(batch["embedding"]), pivots)
+                ready = prepare(matrix(batch["embedding"]))
+                away = squared_distances(ready, pivots)
                 page = away.argmin(1)
+                lists = pa.ListArray.from_arrays(np.arange(0, ready.size + 1, ready.shape[1], dtype=np.int32), ready.ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["vec_id"], batch["embedding"], pa.array(page.astype(np.int32)),
+                    [batch["vec_id"], lists, pa.array(page.astype(np.int32)),
                      pa.array(np.sqrt(away[np.arange(len(page)), page]))], ["vec_id", "embedding", "page", "away"])
 
     placed = materialize(vectors.select("vec_id", "embedding").mapInArrow(
         nearest, "vec_id long, embedding array<double>, page int, away double"), "placed-vectors")
     sizes = {r["page"]: r["n"] for r in placed.groupBy("page").agg(F.count(F.lit(1)).alias("n")).collect()}
     parts = F.array(*[F.lit(-(-sizes.get(i, 1) // PAGE_ROWS)) for i in range(max(1, len(pivots)))])
-    part = F.pmod(F.xxhash64("vec_id", "away"), F.get(parts, F.col("page")))
+    part = F.pmod(F.xxhash64("vec_id"), F.get(parts, F.col("page")))
     return materialize(placed.groupBy("page", part.alias("part")).agg(
-        F.max("away").alias("reach"), F.collect_list(F.struct("vec_id", "embedding")).alias("rows")), "vector-pages")
+        F.max("away").alias("reach"), F.collect_set(F.struct("vec_id", "embedding")).alias("rows")), "vector-pages")
 
 
 def search_pages(queries: DataFrame, pages: DataFrame, choose: Callable, search: Callable, k: int) -> DataFrame:
@@ -101,7 +104,7 @@ def search_pages(queries: DataFrame, pages: DataFrame, choose: Callable, search:
     visits = (queries.select("vec_id", "embedding")
               .mapInArrow(visit, "query_id long, embedding array<double>, least double, page int")
               .groupBy("page", F.pmod(F.xxhash64("query_id"), F.lit(batches)).alias("batch"))
-              .agg(F.collect_list(F.struct("query_id", "embedding", "least")).alias("queries")))
+              .agg(F.collect_set(F.struct("query_id", "embedding", "least")).alias("queries")))
     hits = (pages.join(visits, "page").select("rows", "queries")
             .mapInArrow(run, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
