@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.signals import count_if, in_scope, pct
+from ledgerlens.session import materialize
 
 
 def top_k(df: DataFrame, k: int, order) -> DataFrame:
@@ -122,11 +123,11 @@ def velocity_score_column(txns, total, recipients):
 def velocity_score(pay: DataFrame, lookback: int = 24) -> DataFrame:
     """Every sender's latest-window velocity: rows with step ≥ latest − lookback.
 
-    The latest step per sender is a partial aggregate joined back on the
-    sender (AQE splits a skewed sender's partition); the window aggregate is
-    then partial again.
+    The latest step per sender is a partial aggregate, stored before it is
+    joined back: so the join has shuffles of its own, and adaptive execution
+    splits a busy sender's rows.  The window aggregate is then partial again.
     """
-    latest = pay.groupBy("nameorig").agg(F.max("step").alias("latest_step"))
+    latest = materialize(pay.groupBy("nameorig").agg(F.max("step").alias("latest_step")), "latest-steps")
     win = (pay.join(latest, "nameorig")
            .filter(F.col("step") >= F.col("latest_step") - lookback))
     g = win.groupBy("nameorig", "latest_step").agg(

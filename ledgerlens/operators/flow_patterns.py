@@ -1,9 +1,9 @@
 """Money-flow patterns on the bank graph: flows from seeds, traces, loops, U-turns, sinks.
 
 Pattern rules: within one pattern an edge is never used twice but a vertex
-may repeat; results are bags.  Expansions start from the seeds or the
-target and filter edges before expanding, and loops are closed with a
-two-column equi-join rather than by growing open paths further.
+may repeat; results are bags.  Walks that are only counted are counted by
+multiplying edge counts; expansions start from the edges that can matter, and
+loops are closed with a two-column equi-join.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.accounts import top_k
 from ledgerlens.operators.bank_graph import undirected_incidence
+from ledgerlens.session import materialize
+
+#: Times that edges on no loop are dropped before loops are searched; more would only save work.
+TRIMS = 2
 
 
 def seeds_of(vertices: DataFrame, seed_tier: int = 2) -> DataFrame:
@@ -32,21 +36,32 @@ def outbound_flows(vertices: DataFrame, sent: DataFrame, components: DataFrame,
 
 def forward_trace(vertices: DataFrame, sent: DataFrame, degrees: DataFrame, k: int = 10,
                   seed_tier: int = 2) -> DataFrame:
-    """Seed → m → next over two different edges; the k largest second amounts."""
+    """Seed → m → next over two different edges; the k largest second amounts.
+
+    Each onward edge with a first edge before it ends at least one path, so the
+    k-th largest of them bounds what can be reported; only edges up to it are
+    expanded into paths.
+    """
     s = seeds_of(vertices, seed_tier).select(F.col("id").alias("seed_id"))
     first = sent.select(F.col("src").alias("seed_id"), F.col("dst").alias("via_id"),
                         F.col("edge_id").alias("e1")).join(s, "seed_id", "left_semi")
     second = sent.select(F.col("src").alias("via_id"), F.col("dst").alias("next_id"), "amount", "date",
                          F.col("edge_id").alias("e2"))
-    paths = first.join(second, "via_id").filter(F.col("e1") != F.col("e2"))
+    # Two different first edges always leave one that is not the onward edge itself.
+    before = first.groupBy("via_id").agg(F.min("e1").alias("lo"), F.max("e1").alias("hi"))
+    onward = (second.join(before, "via_id").filter((F.col("lo") != F.col("e2")) | (F.col("hi") != F.col("e2")))
+              .drop("lo", "hi"))
+    bound = onward.orderBy(F.desc("amount")).limit(k).agg(F.min("amount")).scalar()
+    paths = onward.filter(F.col("amount") >= bound).join(first, "via_id").filter(F.col("e1") != F.col("e2"))
+    top = top_k(paths.select("seed_id", "via_id", "next_id", "amount", "date"), k,
+                [F.desc("amount"), F.asc("seed_id"), F.asc("via_id"), F.asc("next_id")])
     names = vertices.select("id", "name")
-    paths = (paths.join(names.select(F.col("id").alias("via_id"), F.col("name").alias("via_name")), "via_id", "left")
-             .join(names.select(F.col("id").alias("next_id"), F.col("name").alias("next_name")), "next_id", "left")
-             .join(degrees.select(F.col("id").alias("via_id"), F.col("in_degree").alias("via_in_degree"),
-                                  F.col("out_degree").alias("via_out_degree")), "via_id", "left"))
-    paths = paths.select("seed_id", "via_id", "via_name", "next_id", "next_name", "amount", "date",
-                         "via_in_degree", "via_out_degree")
-    return top_k(paths, k, [F.desc("amount"), F.asc("seed_id"), F.asc("via_id"), F.asc("next_id")])
+    return (top.join(names.select(F.col("id").alias("via_id"), F.col("name").alias("via_name")), "via_id", "left")
+            .join(names.select(F.col("id").alias("next_id"), F.col("name").alias("next_name")), "next_id", "left")
+            .join(degrees.select(F.col("id").alias("via_id"), F.col("in_degree").alias("via_in_degree"),
+                                 F.col("out_degree").alias("via_out_degree")), "via_id", "left")
+            .select("rank", "seed_id", "via_id", "via_name", "next_id", "next_name", "amount", "date",
+                    "via_in_degree", "via_out_degree"))
 
 
 def most_paid(degrees: DataFrame) -> DataFrame:
@@ -71,60 +86,59 @@ def counterparties(sent: DataFrame, target: DataFrame, k: int = 10) -> DataFrame
             .select("target_id", "in_src", "in_amount", "out_dst", "out_amount"))
 
 
-def seed_paths(vertices: DataFrame, edges: DataFrame, target: DataFrame, max_hops: int = 3,
-               seed_tier: int = 2) -> DataFrame:
-    """Walks of 1 to ``max_hops`` edges from each seed to the target, direction ignored.
+def seed_paths(vertices: DataFrame, edges: DataFrame, target: DataFrame, seed_tier: int = 2) -> DataFrame:
+    """Walks of one to three edges from each seed to the target, direction ignored.
 
-    No edge is used twice; vertices may repeat.  Walks grow from the seeds,
-    and the last step only uses edges that touch the target, so open walks
-    are never extended further than they can still reach it.  A seed with no
-    walk gets one NOT CONNECTED row.
+    No edge is used twice; vertices may repeat.  Walks are counted, not
+    listed: with n(v, w) edges between two vertices, all walks of a length are
+    sums of products of n, and those that use an edge twice are taken off
+    again.  A seed with no walk gets one NOT CONNECTED row.
     """
     inc = undirected_incidence(edges)
+    n = inc.groupBy("v", "other").agg(F.count(F.lit(1)).alias("n"))
     tgt = target.select(F.col("id").alias("t"))
+    last = n.join(tgt, n["other"] == F.col("t")).select("v", F.col("n").alias("one"))
+    last_two = (n.join(last.select(F.col("v").alias("other"), "one"), "other")
+                .groupBy("v").agg(F.sum(F.col("n") * F.col("one")).alias("two")))
+    loops = n.filter(F.col("v") == F.col("other")).select("v", F.col("n").alias("loops"))
+    onward = (last.join(last_two, "v", "full").join(loops, "v", "full").withColumnRenamed("v", "other"))
     seeds = seeds_of(vertices, seed_tier).select(F.col("id").alias("seed_id"))
-    into_t = inc.join(tgt, inc["other"] == tgt["t"]).select("v", F.col("edge_id").alias("last"))
-    frontier = seeds.join(inc.withColumnRenamed("v", "seed_id"), "seed_id").select(
-        "seed_id", F.col("other").alias("v"), F.array("edge_id").alias("used"))
-    found = []
-    for hops in range(1, max_hops + 1):
-        if hops == 1:
-            hit = frontier.join(tgt, frontier["v"] == tgt["t"])
-            found.append(hit.groupBy("seed_id").agg(F.count(F.lit(1)).alias("paths"))
-                         .withColumn("hops", F.lit(1)))
-            continue
-        # Close the walk on an edge into the target that has not been used yet.
-        closing = (frontier.join(into_t, "v").filter(~F.array_contains("used", F.col("last"))))
-        found.append(closing.groupBy("seed_id").agg(F.count(F.lit(1)).alias("paths")).withColumn("hops",
-                                                                                                     F.lit(hops)))
-        if hops < max_hops:
-            frontier = (frontier.join(inc, "v").filter(~F.array_contains("used", F.col("edge_id")))
-                        .select("seed_id", F.col("other").alias("v"),
-                                F.array_append("used", F.col("edge_id")).alias("used")))
-            if hops + 1 == max_hops:
-                # Only walks ending next to the target can be closed in the final step.
-                frontier = frontier.join(into_t.select("v").distinct(), "v", "left_semi")
-    counts = found[0]
-    for f in found[1:]:
-        counts = counts.unionByName(f)
-    counts = counts.filter(F.col("paths") > 0)
-    connected = counts.select("seed_id", F.col("hops").cast("int").alias("hops"),
-                              F.col("paths").cast("bigint").alias("paths"), F.lit("CONNECTED").alias("status"))
-    missing = seeds.join(counts.select("seed_id"), "seed_id", "left_anti").select(
-        "seed_id", F.lit(None).cast("int").alias("hops"), F.lit(0).cast("bigint").alias("paths"),
-        F.lit("NOT CONNECTED").alias("status"))
-    return connected.unionByName(missing)
+    total = lambda c: F.sum(F.col("n") * F.coalesce(F.col(c), F.lit(0)))
+    walks = (seeds.join(n.withColumnRenamed("v", "seed_id"), "seed_id").join(onward, "other", "left")
+             .groupBy("seed_id").agg(F.sum("n").alias("degree"), total("one").alias("two"), total("two").alias("three"),
+                                     total("loops").alias("beside_loops")))
+    target_degree = inc.join(tgt, inc["v"] == F.col("t")).agg(F.count(F.lit(1))).scalar()
+    at_target = F.col("t").isNotNull()
+    one, degree = F.coalesce(F.col("one"), F.lit(0)), F.col("degree")
+    # Walks of three edges whose first two, last two, or first and last are the same edge.
+    twice = (degree * one + one * target_degree + F.when(at_target, F.col("beside_loops")).otherwise(one * one)
+             - 2 * one)
+    counted = (walks.join(last.withColumnRenamed("v", "seed_id"), "seed_id", "left")
+               .join(tgt, F.col("seed_id") == F.col("t"), "left")
+               .select("seed_id", F.inline(F.array(*[
+                   F.struct(F.lit(hops).alias("hops"), paths.cast("bigint").alias("paths")) for hops, paths in (
+                       (1, one), (2, F.col("two") - F.when(at_target, degree).otherwise(0)),
+                       (3, F.col("three") - twice))]))).filter(F.col("paths") > 0))
+    # A seed without a walk keeps its row, with nulls from the join.
+    return seeds.join(counted, "seed_id", "left").select(
+        "seed_id", F.col("hops").cast("int").alias("hops"), F.coalesce("paths", F.lit(0)).cast("bigint").alias("paths"),
+        F.when(F.col("hops").isNull(), "NOT CONNECTED").otherwise("CONNECTED").alias("status"))
 
 
 def cycles(vertices: DataFrame, sent: DataFrame, over: float = 10000, k: int = 10) -> DataFrame:
     """Directed closed walks of 2 to 4 large transfers, one row per starting position; the k largest totals.
 
-    Edges are filtered by amount first.  Two-hop walks are built once and
+    Edges are filtered by amount first, and those that lead from a bank that
+    nothing reaches, or to one that nothing leaves, are dropped repeatedly:
+    they lie on no loop.  Two-hop walks are built once and
     closed against single edges (3 hops) or against two-hop walks (4 hops)
     with an equi-join on (end, start).  Edges are unique per ordered pair,
     so distinct edges means distinct (src, dst) pairs.
     """
-    e = sent.filter(F.col("amount") > over).select("src", "dst", "amount")
+    e = materialize(sent.filter(F.col("amount") > over).select("src", "dst", "amount"), "loop-edges")
+    for _ in range(TRIMS):
+        e = materialize(e.join(e.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+                        .join(e.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"), "loop-edges")
     e1 = e.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("amount").alias("x1"))
     e2 = e.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("amount").alias("x2"))
     two = e1.join(e2, "b").filter(~((F.col("a") == F.col("b")) & (F.col("b") == F.col("c"))))
@@ -166,19 +180,20 @@ def cycles(vertices: DataFrame, sent: DataFrame, over: float = 10000, k: int = 1
 def affiliate_uturns(vertices: DataFrame, sent: DataFrame, k: int = 10) -> DataFrame:
     """a → b → c where a and c are different names sharing a first word; walks per name triple.
 
-    The two edges are equi-joined on (middle vertex, first word), so only
-    walks that already pass the first-word test are ever formed.
+    Transfers into and out of each middle bank are counted per name, joined on
+    (middle bank, first word) and multiplied, so no walk is ever listed.  The
+    two edges differ because the names at their ends do.
     """
     v = vertices.filter(F.col("name").isNotNull()).select(
         "id", "name", F.substring_index("name", " ", 1).alias("fw"))
-    out_a = sent.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("edge_id").alias("e1")).join(
-        v.select(F.col("id").alias("a"), F.col("name").alias("origin_name"), "fw"), "a")
-    in_c = sent.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("edge_id").alias("e2")).join(
-        v.select(F.col("id").alias("c"), F.col("name").alias("return_name"), "fw"), "c")
-    walks = (out_a.join(in_c, ["b", "fw"]).filter((F.col("e1") != F.col("e2"))
-                                                 & (F.col("origin_name") != F.col("return_name"))))
-    walks = walks.join(vertices.select(F.col("id").alias("b"), F.col("name").alias("via_name")), "b", "left")
-    g = walks.groupBy("origin_name", "via_name", "return_name").agg(F.count(F.lit(1)).cast("bigint").alias("walks"))
+    come = (sent.select(F.col("src").alias("id"), F.col("dst").alias("b")).join(v, "id")
+            .groupBy("b", "fw", F.col("name").alias("origin_name")).agg(F.count(F.lit(1)).alias("n_in")))
+    go = (sent.select(F.col("src").alias("b"), F.col("dst").alias("id")).join(v, "id")
+          .groupBy("b", "fw", F.col("name").alias("return_name")).agg(F.count(F.lit(1)).alias("n_out")))
+    walks = (come.join(go, ["b", "fw"]).filter(F.col("origin_name") != F.col("return_name"))
+             .join(vertices.select(F.col("id").alias("b"), F.col("name").alias("via_name")), "b", "left"))
+    g = walks.groupBy("origin_name", "via_name", "return_name").agg(
+        F.sum(F.col("n_in") * F.col("n_out")).cast("bigint").alias("walks"))
     return top_k(g, k, [F.desc("walks"), F.asc("origin_name"), F.asc_nulls_last("via_name"), F.asc("return_name")])
 
 

@@ -82,14 +82,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 # --- PageRank --------------------------------------------------------------
 
-def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, iterations: int = 20,
-             checkpoint_every: int = 5) -> DataFrame:
+def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Unnormalised PageRank: r = (1 − d) + d × Σ r(u) / outdeg(u), from r = 1 − d.
 
     Runs exactly ``iterations`` updates; vertices without arcs keep 1 − d and
     nothing is redistributed from them.  Parallel arcs each count.  The
     weighted arc table is built once and written; each round is one join
-    and one partial-aggregated sum per target.
+    and one partial-aggregated sum per target.  Ranks are stored between
+    rounds, so the join shuffles them afresh and splits a hub's many arcs.
     """
     base = 1.0 - damping
     ids = vertices.select("id")
@@ -98,14 +98,14 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, iterat
              .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
     zeros = ids.select("id", F.lit(0.0).alias("c"))
     ranks = ids.select("id", F.lit(base).alias("pagerank"))
-    for i in range(iterations):
+    for _ in range(iterations):
         contrib = w.join(ranks, w["src"] == ranks["id"]).select(F.col("dst").alias("id"),
                                                                 (F.col("pagerank") * F.col("w")).alias("c"))
-        ranks = (contrib.unionByName(zeros).groupBy("id")
-                 .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("pagerank")))
-        if (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
-            ranks = _cut(ranks)
-    return _cut(ranks)
+        before, ranks = ranks, _cut(contrib.unionByName(zeros).groupBy("id")
+                                    .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("pagerank")))
+        release(before)
+    release(w)
+    return ranks
 
 
 # --- betweenness (Brandes) -------------------------------------------------
@@ -121,7 +121,7 @@ def multiplicity_adjacency(edges: DataFrame) -> DataFrame:
 def _brandes_batch(adj: DataFrame, sources: DataFrame) -> DataFrame | None:
     """Dependency sums Σ_s δ_s(v) for one batch of sources, as (v, dep) over dense ids."""
     level = _cut(sources.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))
-    levels = [level]
+    levels, spent = [level], []
     prev = None
     while True:
         nxt = (level.join(adj, "v").groupBy("s", F.col("w").alias("v"))
@@ -131,7 +131,8 @@ def _brandes_batch(adj: DataFrame, sources: DataFrame) -> DataFrame | None:
         if prev is not None:
             nxt = nxt.join(prev.select("s", "v"), ["s", "v"], "left_anti")
         nxt = _cut(nxt)
-        if nxt.limit(1).count() == 0:
+        if nxt.isEmpty():
+            spent.append(nxt)
             break
         prev, level = level, nxt
         levels.append(level)
@@ -151,12 +152,16 @@ def _brandes_batch(adj: DataFrame, sources: DataFrame) -> DataFrame | None:
         new_delta = levels[k - 1].join(back, ["s", "v"]).select(
             "s", "v", (F.col("sigma") * F.col("acc")).alias("delta"))
         new_delta = _cut(new_delta)
+        spent.append(new_delta)
         if k - 1 > 0:
             part = new_delta.groupBy("v").agg(F.sum("delta").alias("dep"))
-            deps = part if deps is None else _cut(
-                deps.unionByName(part).groupBy("v").agg(F.sum("dep").alias("dep")))
+            deps = _cut(part if deps is None else deps.unionByName(part).groupBy("v").agg(F.sum("dep").alias("dep")))
+            spent.append(deps)
         delta = new_delta
-    return _cut(deps) if deps is not None else None
+    if deps is not None:
+        spent.remove(deps)
+    release(*levels, *spent)
+    return deps
 
 
 def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None = None,
@@ -191,7 +196,10 @@ def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None
     for b in range(batches):
         part = _brandes_batch(adj, src.filter(F.col("_b") == b).select("s"))
         if part is not None:
-            acc = part if acc is None else _cut(acc.unionByName(part).groupBy("v").agg(F.sum("dep").alias("dep")))
+            before, acc = acc, part if acc is None else _cut(
+                acc.unionByName(part).groupBy("v").agg(F.sum("dep").alias("dep")))
+            if before is not None:
+                release(before, part)
     scores = ids.join(acc, ids["n"] == acc["v"], "left") if acc is not None else ids.withColumn(
         "dep", F.lit(None).cast("double"))
     return scores.select("id", (F.coalesce(F.col("dep"), F.lit(0.0)) / 2.0).alias("betweenness"))
@@ -228,12 +236,14 @@ def _modularity(adj: DataFrame, comm: DataFrame, two_m: float) -> float:
 
 
 def _local_moves(adj: DataFrame, comm: DataFrame, deg: DataFrame, two_m: float, level: int,
-                 max_rounds: int, seed: int) -> tuple[DataFrame, bool]:
+                 least: float, max_rounds: int, seed: int) -> tuple[DataFrame, bool]:
     """Move vertices to the neighbouring community with the best modularity gain.
 
     Each round only a hash-chosen half of the vertices may move (simultaneous
     moves of neighbours oscillate), ties go to the smallest community id, and
-    a round is kept only if it raises modularity.
+    a round is kept only if it raises modularity.  Ends after two rounds in a
+    row that raise it by less than ``least``; raises if ``max_rounds`` are not
+    enough for that.
     """
     m = two_m / 2.0
     q = _modularity(adj, comm, two_m)
@@ -241,7 +251,7 @@ def _local_moves(adj: DataFrame, comm: DataFrame, deg: DataFrame, two_m: float,
     idle = 0
     for r in range(max_rounds):
         if idle >= 2:
-            break
+            return comm, moved_any
         tot = comm.join(deg, "node").groupBy("c").agg(F.sum("k").alias("tot"))
         kin = (adj.filter(F.col("u") != F.col("v"))
                .join(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")), "v")
@@ -261,23 +271,28 @@ def _local_moves(adj: DataFrame, comm: DataFrame, deg: DataFrame, two_m: float,
         best = scored.groupBy("u").agg(F.max("gain").alias("g"))
         moves = _cut(scored.join(best, "u").filter(F.col("gain") == F.col("g"))
                      .groupBy("u").agg(F.min("cv").alias("new_c")))
-        if moves.limit(1).count() == 0:
+        if moves.isEmpty():
+            release(moves)
             idle += 1
             continue
         new_comm = _cut(comm.join(moves.withColumnRenamed("u", "node"), "node", "left")
                         .select("node", F.coalesce("new_c", "c").alias("c")))
         new_q = _modularity(adj, new_comm, two_m)
-        if new_q <= q + 1e-12:
-            idle += 1
-            continue
-        comm, q, moved_any, idle = new_comm, new_q, True, 0
-    return comm, moved_any
+        idle = idle + 1 if new_q < q + least else 0
+        if new_q > q + 1e-12:
+            release(comm, moves)
+            comm, q, moved_any = new_comm, new_q, True
+        else:
+            release(new_comm, moves)
+    raise RuntimeError(f"communities did not settle in {max_rounds} rounds")
 
 
-def louvain(vertices: DataFrame, edges: DataFrame, levels: int = 10, rounds: int = 10, seed: int = 42) -> DataFrame:
+def louvain(vertices: DataFrame, edges: DataFrame, least: float = 1e-3, max_rounds: int = 200, seed: int = 42) -> DataFrame:
     """Modularity communities (Blondel et al., 2008) on the undirected, unit-weight graph.
 
-    Local moving and contraction alternate until a level moves nobody.
+    Local moving and contraction alternate until a level moves nobody; a level
+    ends once its rounds raise modularity by less than ``least``.  Raises if
+    that takes more than ``max_rounds``.
     Self-loops of the input are ignored; parallel edges add weight.  Each
     community is named by its smallest vertex id.  Returns (id, community,
     modularity).
@@ -291,19 +306,23 @@ def louvain(vertices: DataFrame, edges: DataFrame, levels: int = 10, rounds: int
         return member.select("id", F.col("id").alias("community"), F.lit(0.0).alias("modularity"))
     nodes = vertices.select(F.col("id").alias("node"))
     q = 0.0
-    for level in range(levels):
+    for level in range(max_rounds):
         deg = adj.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("k"))
         deg = nodes.join(deg, "node", "left").select("node", F.coalesce("k", F.lit(0.0)).alias("k"))
         comm = _cut(nodes.select("node", F.col("node").alias("c")))
-        comm, moved = _local_moves(adj, comm, deg, two_m, level, rounds, seed)
+        comm, moved = _local_moves(adj, comm, deg, two_m, level, least, max_rounds, seed)
         if not moved:
             break
-        member = _cut(member.join(comm, "node").select("id", F.col("c").alias("node")))
+        before, member = member, _cut(member.join(comm, "node").select("id", F.col("c").alias("node")))
+        release(before)
         cu = comm.select(F.col("node").alias("u"), F.col("c").alias("cu"))
         cv = comm.select(F.col("node").alias("v"), F.col("c").alias("cv"))
-        adj = _cut(adj.join(cu, "u").join(cv, "v").groupBy(F.col("cu").alias("u"), F.col("cv").alias("v"))
-                   .agg(F.sum("w").alias("w")))
+        before, adj = adj, _cut(adj.join(cu, "u").join(cv, "v").groupBy(F.col("cu").alias("u"), F.col("cv").alias("v"))
+                                .agg(F.sum("w").alias("w")))
+        release(before)
         nodes = comm.select(F.col("c").alias("node")).distinct()
         q = _modularity(adj, nodes.select("node", F.col("node").alias("c")), two_m)
+    else:
+        raise RuntimeError(f"communities did not settle in {max_rounds} levels")
     names = member.groupBy("node").agg(F.min("id").alias("community"))
     return member.join(names, "node").select("id", "community", F.lit(q).alias("modularity"))

@@ -46,13 +46,13 @@ def amount_histogram(pay: DataFrame, bins: int = 50, value: str = "amount", by:
 
     Bin b covers [lo + (b-1)w, lo + bw), the last bin also holding hi.  Every
     bin of every group is listed, empty ones with count 0.  The per-group
-    bounds are a tiny aggregate joined back (AQE broadcasts it once it has
-    measured it); the counting itself is one partial-aggregated shuffle.
+    bounds, one row per type, are broadcast to the rows; the counting itself
+    is one partial-aggregated shuffle.
     """
     v = F.col(value).cast("double")
     bounds = pay.groupBy(by).agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(F.lit(1)).alias("n"))
     bounds = bounds.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    binned = (pay.select(by, v.alias("v")).join(bounds, by)
+    binned = (pay.select(by, v.alias("v")).join(F.broadcast(bounds), by)
               .select(by, F.when(F.col("w") > 0,
                                  F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)))
                       .otherwise(1).cast("int").alias("bin")))
@@ -174,12 +174,16 @@ def random_sample(pay: DataFrame, n: int = 20000, seed: int = 42, under=1000000)
 
     Each row gets a seeded hash of its txn_id as a random key; the n smallest
     keys win.  The key depends only on (txn_id, seed), so the sample is the
-    same whatever the partitioning.  Spark plans this as a per-partition top-n
-    followed by one merge of at most n rows per partition.
+    same whatever the partitioning.  Counts of keys by their leading 16 bits
+    first tell how far up the n-th key can lie, so little more than n rows
+    are ever sorted.
     """
     eligible = pay.filter(in_scope() & (F.col("amount") < F.lit(under)))
     key = F.xxhash64(F.col("txn_id"), F.lit(seed))
-    return (eligible.withColumn("_k", key).orderBy("_k", "txn_id").limit(n)
+    ranges = eligible.groupBy(F.shiftright(key, 48).alias("r")).agg(F.count(F.lit(1)).alias("c"))
+    below = F.sum("c").over(Window.orderBy("r")) - F.col("c")  # at most 65,536 rows
+    last = ranges.select("r", below.alias("below")).filter(F.col("below") < n).agg(F.max("r")).scalar()
+    return (eligible.filter(F.shiftright(key, 48) <= last).withColumn("_k", key).orderBy("_k", "txn_id").limit(n)
             .select("txn_id", "step", "type", "amount", "nameorig", "namedest", "isfraud"))
 
 
@@ -196,11 +200,14 @@ def amount_quantiles(pay: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int =
     return g.select("type", *[F.get(F.col("q"), i).cast("decimal(18,2)").alias(nm) for i, nm in enumerate(names)])
 
 
-def approx_recipient_counts(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct recipients per sender (HyperLogLog++), over raw rows.
+def approx_recipient_counts(raw: DataFrame, log_size: int = 11) -> DataFrame:
+    """Estimated distinct recipients per sender (HyperLogLog), over raw rows.
 
     A sketch ignores repeated values, so repeated deliveries need no
-    de-duplicating shuffle; the per-sender sketches merge map-side.
+    de-duplicating shuffle; the per-sender sketches merge map-side.  A sketch
+    of few values stays small and one of many takes up to 2 ** ``log_size``
+    bytes, for a standard error of about 2 %.
     """
+    sketch = F.hll_sketch_agg("namedest", log_size)
     return raw.groupBy("nameorig").agg(
-        F.greatest(F.approx_count_distinct("namedest", rsd), F.lit(1)).cast("bigint").alias("recipients_est"))
+        F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("bigint").alias("recipients_est"))

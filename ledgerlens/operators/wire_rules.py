@@ -49,11 +49,13 @@ def structuring(wires: DataFrame, below: float = 10000, days: int = 30, over: fl
     day share one total.  The rolling sum therefore runs over daily totals:
     each sender's window partition holds at most one row per calendar day,
     however many lines a busy sender files.  Lines with a null date are peers
-    of one another only.
+    of one another only.  Money is added as decimals: a total of exactly
+    ``over`` is not reported.
     """
     kept = wires.filter(F.col("amount_transactions") < below) \
-        .select("originator_bank_id", "originator_bank", "begin_date", "amount_transactions")
-    daily = kept.groupBy("originator_bank_id", "begin_date").agg(F.sum("amount_transactions").alias("day_sum"))
+        .select("originator_bank_id", "originator_bank", "begin_date",
+                F.col("amount_transactions").cast("decimal(18,2)").alias("amount"))
+    daily = kept.groupBy("originator_bank_id", "begin_date").agg(F.sum("amount").alias("day_sum"))
     w = (Window.partitionBy("originator_bank_id").orderBy(F.unix_date("begin_date"))
          .rangeBetween(-days, Window.currentRow))
     rolled = daily.select("originator_bank_id", "begin_date", F.sum("day_sum").over(w).alias("total_30d"))
@@ -65,7 +67,7 @@ def structuring(wires: DataFrame, below: float = 10000, days: int = 30, over: fl
         per_name["originator_bank_id"], "originator_bank", "n", "total_30d")
     return (joined.filter(F.col("total_30d") > over)
             .groupBy("originator_bank_id", "originator_bank")
-            .agg(F.max("total_30d").alias("peak_30d"), F.sum("n").cast("bigint").alias("lines")))
+            .agg(F.max("total_30d").cast("double").alias("peak_30d"), F.sum("n").cast("bigint").alias("lines")))
 
 
 def jurisdiction_hopping(wires: DataFrame, countries: int = 3, tier: int = 2) -> DataFrame:

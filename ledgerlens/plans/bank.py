@@ -38,8 +38,9 @@ class BankGraph:
 
     @cached_property
     def wires(self) -> DataFrame:
+        """The prepared wire lines, not stored: each report scans only the columns that it needs."""
         raw = read_table(self.spark, self.folder, "wire_reports")
-        return _keep(prepare_wires(raw, read_table(self.spark, self.folder, "country_risk")))
+        return prepare_wires(raw, read_table(self.spark, self.folder, "country_risk"))
 
     @cached_property
     def vertices(self) -> DataFrame:
@@ -141,9 +142,13 @@ def bank_transfer_edges(spark: SparkSession, folder: str) -> DataFrame:
     return BankGraph(spark, folder).sent
 
 
-def alias_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """SAME_AS alias edges between same-country banks with matching names."""
-    return BankGraph(spark, folder).aliases.select("src", "dst", "rel", "resolution_tier")
+def alias_resolution(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """SAME_AS alias edges between same-country banks with matching names, written beside the transfer edges."""
+    g = BankGraph(spark, folder)
+    root = out_dir or fresh_dir(spark, "bank-graph")
+    write_run_table(spark, g.sent, "sent_to", root)
+    return write_run_table(spark, resolve.alias_edges(g.vertices), "same_as", root).select(
+        "src", "dst", "rel", "resolution_tier")
 
 
 def degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,18 +167,23 @@ def duplicate_vertices(spark: SparkSession, folder: str) -> DataFrame:
     return resolve.duplicate_vertices(g.vertices, g.degrees)
 
 
-def merge_combine(spark: SparkSession, folder: str) -> DataFrame:
-    """Fused vertex groups of identically named banks."""
+def merge_combine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Fused vertex groups of identically named banks; writes them and the transfers between survivors."""
     g = BankGraph(spark, folder)
-    groups, _ = resolve.merge_combine(g.vertices, g.sent)
-    return groups
+    groups, edges = resolve.merge_combine(g.vertices, g.sent)
+    root = out_dir or fresh_dir(spark, "fused-banks")
+    write_run_table(spark, edges, "sent_to", root)
+    return write_run_table(spark, groups, "vertices", root)
 
 
-def merge_redirect(spark: SparkSession, folder: str) -> DataFrame:
-    """SENT_TO edges after collapsing same-name, same-country banks onto one survivor."""
+def merge_redirect(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """SENT_TO edges after collapsing same-name, same-country banks onto one survivor; writes the reduced graph."""
     g = BankGraph(spark, folder)
-    _, edges, _ = resolve.merge_redirect(g.vertices, g.sent, g.aliases)
-    return edges.select("src", "dst", "amount", "date", "risk_weight")
+    vertices, edges, aliases = resolve.merge_redirect(g.vertices, g.sent, g.aliases)
+    root = out_dir or fresh_dir(spark, "merged-banks")
+    write_run_table(spark, vertices, "vertices", root)
+    write_run_table(spark, aliases, "same_as", root)
+    return write_run_table(spark, edges, "sent_to", root).select("src", "dst", "amount", "date", "risk_weight")
 
 
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,9 +214,10 @@ def sampled_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     return ga.sampled_betweenness(g.vertices, g.all_edges, samples=64)
 
 
-def bank_network_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Two-hop watch-list risk and band for every bank."""
-    return BankGraph(spark, folder).risk
+def bank_network_risk(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Two-hop watch-list risk and band for every bank; written as table ``bank_risk``."""
+    g = BankGraph(spark, folder)
+    return write_run_table(spark, nr.propagate_risk(g.vertices, g.all_edges), "bank_risk", out_dir)
 
 
 def risk_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,10 +363,10 @@ FROM w GROUP BY originator_bank_id, originator_bank
 HAVING count(DISTINCT beneficiary_bank_country) >= 3 AND max(beneficiary_risk) >= 2"""
 
 STRUCTURING_SQL = WIRES_CTE + """,
-k AS (SELECT *, sum(amount_transactions) OVER (PARTITION BY originator_bank_id ORDER BY bdate
+k AS (SELECT *, sum(amount_transactions::DECIMAL(18, 2)) OVER (PARTITION BY originator_bank_id ORDER BY bdate
                 RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW) AS total_30d
       FROM w WHERE amount_transactions < 10000)
-SELECT originator_bank_id, originator_bank, max(total_30d) AS peak_30d, count(*) AS lines
+SELECT originator_bank_id, originator_bank, max(total_30d)::DOUBLE AS peak_30d, count(*) AS lines
 FROM k WHERE total_30d > 20000 GROUP BY originator_bank_id, originator_bank"""
 
 BANK_TRANSFER_EDGES_SQL = WIRES_CTE + """

@@ -77,11 +77,34 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return out
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it names it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that its path names."""
+    store, folder = _hadoop(spark, path)
+    return store.exists(folder)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The paths inside a folder; none if it does not exist."""
+    store, folder = _hadoop(spark, path)
+    return [f.getPath().toString() for f in store.listStatus(folder)] if store.exists(folder) else []
+
+
+def file_states(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of change of a file, or of each file in a folder; equal as long as nothing has changed."""
+    store, folder = _hadoop(spark, path)
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(folder)))
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the folders that ``materialize`` wrote for ``tables``, once nothing reads them any more."""
     for table in tables:
         path = table.__dict__.pop("stored_path", None)
         if path:
-            spark = table.sparkSession
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            store, folder = _hadoop(table.sparkSession, path)
+            store.delete(folder, True)

@@ -6,8 +6,8 @@ again on the same checkpoint resumes where it stopped: nothing is lost and
 nothing is counted twice.
 
 Tables written by ``foreachBatch`` carry the micro-batch id.  A batch that is
-replayed after a failure writes identical rows again, so readers take
-distinct rows and, per key, the row of the latest batch (``latest_rows``).
+replayed after a failure writes its rows again, so readers take, per key, a
+row of the latest batch (``latest_rows``).
 """
 
 from __future__ import annotations
@@ -20,22 +20,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerlens.functions.signals import mule_rule, norm_type
+from ledgerlens.functions.signals import count_if, mule_rule, norm_type
 from ledgerlens.operators.accounts import velocity_score_column
-from ledgerlens.session import fresh_dir
+from ledgerlens.session import fresh_dir, path_exists
 from ledgerlens.sources.tables import LEDGER_SCHEMA
 
+#: Ledger files read into one micro-batch.
+FILES_PER_BATCH = 1000
+
 ALERT_COLUMNS = ["txn_id", "step", "type", "amount", "nameorig", "namedest", "newbalanceorig", "oldbalancedest",
                  "newbalancedest", "isfraud"]
 
 
 def ledger_stream(spark: SparkSession, folder: str, pattern: str = "ledger.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ledger files of ``folder`` (names matching ``pattern``) as a stream, type normalised."""
-    reader = spark.readStream.schema(LEDGER_SCHEMA).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).withColumn("type", norm_type("type"))
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ledger of ``folder`` as a stream, type normalised.
+
+    ``pattern`` matches ledger files, or folders of part files.
+    """
+    # In braces any name is a glob; as a plain path the source would take folders only.
+    return (spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(folder.rstrip("/") + "/{" + pattern + "}").withColumn("type", norm_type("type")))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -43,23 +48,26 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def latest_rows(path: str, spark: SparkSession, keys, value_cols) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that a stream writes; empty as long as nothing has arrived."""
+    reader = spark.read.schema(schema)
+    return reader.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def latest_rows(log: DataFrame, keys, value_cols) -> DataFrame:
     """The current table behind a ``foreachBatch`` change log: per key, the latest batch's row."""
-    log = spark.read.parquet(path).distinct()
     last = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("v"))
     return last.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
 
 
-def _append_batches(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
-    return write
+def _append(changes: DataFrame, batch_id: int, path: str) -> None:
+    changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
 # --- mule alerts ---------------------------------------------------------------
 
 def mule_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None, over=400000,
-                      pattern: str = "ledger.parquet") -> DataFrame:
+                      pattern: str = "ledger.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Emit every payment that fires the mule rule exactly once, however often it is delivered.
 
     The rule is a per-row filter, so only alerting rows reach the
@@ -68,98 +76,79 @@ def mule_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = No
     its checkpoint give exactly-once output across restarts.
     """
     root = out_dir or fresh_dir(spark, "mule-alerts")
-    alerts = (ledger_stream(spark, folder, pattern).filter(mule_rule(over)).select(*ALERT_COLUMNS)
+    alerts = (ledger_stream(spark, folder, pattern, files_per_batch).filter(mule_rule(over)).select(*ALERT_COLUMNS)
               .dropDuplicates(["txn_id"]))
     _run(alerts.writeStream.format("parquet").outputMode("append").option("path", f"{root}/alerts"),
          f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/alerts")
+    return _stored(spark, f"{root}/alerts", alerts.schema)
 
 
 # --- hourly totals ---------------------------------------------------------------
 
 HOURLY_VALUES = ["payments", "total_amount", "frauds"]
 
+#: Files that the rows of one hour and batch are spread over.
+FILES_PER_HOUR = 4
+
+
+def hourly_totals(rows: DataFrame) -> DataFrame:
+    """Per (event hour, type): payments, value and frauds, each distinct row counted once."""
+    return rows.distinct().groupBy("step", "type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("payments"), F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
+        count_if(F.col("isfraud") == 1).alias("frauds"))
+
 
 def hourly_payment_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                          pattern: str = "ledger.parquet", late_hours: int | None = None) -> DataFrame:
+                          pattern: str = "ledger.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per (event hour, type): payments, value and frauds, kept current as rows stream in.
 
-    Rows are grouped by their event hour, so a late row updates its own
-    hour.  Repeated deliveries are removed by keyed de-duplication before the
-    aggregate; each micro-batch appends the hours it changed to a change log.
-
-    By default no row is ever dropped, so the de-duplication state keeps
-    every txn_id.  With ``late_hours`` the event time (hour ``step``) carries
-    a watermark of that many hours: state for older hours is released, and
-    rows arriving later than that are dropped.
+    Each micro-batch adds its rows to a table stored by event hour and counts
+    the hours that it touched again, from their distinct rows.  So a late row
+    corrects its own hour, a repeated delivery or a replayed batch changes
+    nothing, no row is ever dropped, and the stream holds no state in memory.
     """
     root = out_dir or fresh_dir(spark, "hourly-payments")
-    rows = ledger_stream(spark, folder, pattern)
-    if late_hours is None:
-        rows = rows.dropDuplicates(["txn_id"])
-    else:
-        rows = (rows.withColumn("_event", F.timestamp_seconds(F.col("step").cast("long") * 3600))
-                .withWatermark("_event", f"{late_hours} hours").dropDuplicates(["txn_id", "_event"]))
-    hourly = (rows.groupBy("step", "type")
-              .agg(F.count(F.lit(1)).cast("bigint").alias("payments"),
-                   F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
-                   F.sum(F.when(F.col("isfraud") == 1, 1).otherwise(0)).cast("bigint").alias("frauds")))
-    _run(hourly.writeStream.outputMode("update").foreachBatch(_append_batches(f"{root}/changes")),
-         f"{root}/checkpoint")
-    return latest_rows(f"{root}/changes", spark, ["step", "type"], HOURLY_VALUES)
+    rows = ledger_stream(spark, folder, pattern, files_per_batch).select("txn_id", "step", "type", "amount", "isfraud")
+    hour = F.coalesce("step", F.lit(-1))
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("hour", hour).repartition("hour", F.pmod("txn_id", F.lit(FILES_PER_HOUR)))
+         .write.mode("append").partitionBy("hour").parquet(f"{root}/rows"))
+        touched = [r["hour"] for r in batch.select(hour.alias("hour")).distinct().collect()]  # hours of the calendar
+        stored = batch.sparkSession.read.parquet(f"{root}/rows").filter(F.col("hour").isin(touched))
+        _append(hourly_totals(stored.drop("hour")), batch_id, f"{root}/changes")
+
+    _run(rows.writeStream.foreachBatch(update), f"{root}/checkpoint")
+    log = _stored(spark, f"{root}/changes", hourly_totals(spark.createDataFrame([], rows.schema)).schema.add("batch_id", "long"))
+    return latest_rows(log, ["step", "type"], HOURLY_VALUES)
 
-# --- sender velocity ------------------------------------------------------------
 
-VELOCITY_STATE = T.StructType([
-    T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("steps", T.ArrayType(T.IntegerType())),
-    T.StructField("dests", T.ArrayType(T.StringType())),
-    T.StructField("amounts", T.ArrayType(T.StringType())),
-])
+# --- sender velocity ------------------------------------------------------------
 
-VELOCITY_OUT = T.StructType([
-    T.StructField("nameorig", T.StringType()),
-    T.StructField("latest_step", T.IntegerType()),
-    T.StructField("txns", T.LongType()),
-    T.StructField("total", T.StringType()),
-    T.StructField("mean_amount", T.DoubleType()),
-    T.StructField("largest", T.StringType()),
-    T.StructField("recipients", T.LongType()),
-])
+WINDOW_COLUMNS = ["txn_id", "step", "namedest", "cents"]
+WINDOW_STATE = "txn_id array<long>, step array<int>, namedest array<string>, cents array<long>"
+WINDOW_TOTALS = "nameorig string, latest_step int, txns long, total_cents decimal(38,0), largest_cents long, recipients long"
 
 
-def _velocity_update(lookback: int):
-    """Per-sender state update: keep only the rows of the sender's latest window."""
+def _update_window(lookback: int):
+    """Per-sender state update: keep only the payments of the sender's latest window."""
 
     def update(key, batches, state):
-        rows = {}
-        if state.exists:
-            ids, steps, dests, amounts = state.get
-            for i, s, d, a in zip(ids, steps, dests, amounts):
-                rows[int(i)] = (int(s), d, Decimal(a))
-        for pdf in batches:
-            for i, s, d, a in zip(pdf["txn_id"], pdf["step"], pdf["namedest"], pdf["amount"]):
-                rows.setdefault(int(i), (int(s), d, Decimal(a)))
-        latest = max(s for s, _, _ in rows.values())
-        kept = {i: r for i, r in rows.items() if r[0] >= latest - lookback}
-        state.update(([*kept], [r[0] for r in kept.values()], [r[1] for r in kept.values()],
-                      [str(r[2]) for r in kept.values()]))
-        amounts = [r[2] for r in kept.values()]
-        total = sum(amounts, Decimal(0))
+        seen = [pd.DataFrame(dict(zip(WINDOW_COLUMNS, state.get, strict=True)))] if state.exists else []
+        rows = pd.concat([*seen, *[b[WINDOW_COLUMNS] for b in batches]]).drop_duplicates("txn_id")
+        latest = int(rows["step"].max())
+        rows = rows[rows["step"] >= latest - lookback]
+        state.update(tuple(rows[c].tolist() for c in WINDOW_COLUMNS))
         yield pd.DataFrame({
-            "nameorig": [key[0]], "latest_step": [latest], "txns": [len(kept)], "total": [str(total)],
-            "mean_amount": [float(total / len(amounts))], "largest": [str(max(amounts))],
-            "recipients": [len({r[1] for r in kept.values()})]})
+            "nameorig": [key[0]], "latest_step": [latest], "txns": [len(rows)],
+            "total_cents": [Decimal(sum(rows["cents"].tolist()))], "largest_cents": [int(rows["cents"].max())],
+            "recipients": [rows["namedest"].nunique()]})
 
     return update
 
 
-VELOCITY_VALUES = ["latest_step", "txns", "total", "mean_amount", "largest", "recipients"]
-
-
-def sender_velocity_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                           lookback: int = 24, pattern: str = "ledger.parquet") -> DataFrame:
+def sender_velocity_stream(spark: SparkSession, folder: str, out_dir: str | None = None, lookback: int = 24,
+                           pattern: str = "ledger.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Each sender's latest-window velocity score, kept current while the ledger streams in.
 
     The state of a sender is its rows with step ≥ latest − ``lookback``
@@ -167,15 +156,17 @@ def sender_velocity_stream(spark: SparkSession, folder: str, out_dir: str | None
     delivery changes nothing.  A late row older than the window is ignored.
     """
     root = out_dir or fresh_dir(spark, "sender-velocity")
-    rows = ledger_stream(spark, folder, pattern).select("nameorig", "txn_id", "step", "namedest", "amount")
-    scores = rows.groupBy("nameorig").applyInPandasWithState(
-        _velocity_update(lookback), VELOCITY_OUT, VELOCITY_STATE, "update", GroupStateTimeout.NoTimeout)
-    _run(scores.writeStream.outputMode("update").foreachBatch(_append_batches(f"{root}/changes")),
-         f"{root}/checkpoint")
-    cur = latest_rows(f"{root}/changes", spark, ["nameorig"], VELOCITY_VALUES)
-    total = F.col("total").cast("decimal(28,2)")
-    return cur.select(
-        "nameorig", "latest_step", "txns", total.alias("total"), "mean_amount",
-        F.col("largest").cast("decimal(18,2)").alias("largest"), "recipients",
+    rows = ledger_stream(spark, folder, pattern, files_per_batch).select(
+        "nameorig", "txn_id", "step", "namedest", (F.col("amount") * 100).cast("long").alias("cents"))
+    windows = rows.groupBy("nameorig").applyInPandasWithState(
+        _update_window(lookback), WINDOW_TOTALS, WINDOW_STATE, "update", GroupStateTimeout.NoTimeout)
+    _run(windows.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: _append(batch, batch_id, f"{root}/changes")), f"{root}/checkpoint")
+    log = _stored(spark, f"{root}/changes", T.StructType([*windows.schema, T.StructField("batch_id", T.LongType())]))
+    current = latest_rows(log, ["nameorig"], ["latest_step", "txns", "total_cents", "largest_cents", "recipients"])
+    total = (F.col("total_cents") / 100).cast("decimal(28,2)")
+    return current.select(
+        "nameorig", "latest_step", "txns", total.alias("total"), (total / F.col("txns")).cast("double").alias("mean_amount"),
+        (F.col("largest_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("largest"), "recipients",
         (F.col("txns") >= 5).alias("high_velocity"), (total >= 500000).alias("high_monetary"),
         velocity_score_column(F.col("txns"), total, F.col("recipients")).alias("score"))

@@ -71,11 +71,28 @@ def test_restart_between_arrivals(spark):
     assert_same_rows(velocity, con, P.VELOCITY_SCORE_SQL)
 
 
-def test_hourly_with_watermark_keeps_rows_within_lateness(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    got = S.hourly_payment_stream(spark, folder, out_dir=tempfile.mkdtemp(prefix="ledgerlens-stream-"),
-                                  late_hours=1000)
-    assert_same_rows(got, duck(folder), "SELECT step, type, count(*) AS payments, sum(amount)::DECIMAL(28,2) AS "
-                                        "total_amount, count(*) FILTER (WHERE isfraud = 1) AS frauds FROM (SELECT "
-                                        "DISTINCT txn_id, step, upper(trim(type)) AS type, amount, isfraud FROM ledger) "
-                                        "GROUP BY 1, 2")
+def test_folder_of_part_files_in_many_batches(spark):
+    """A ledger stored as a folder of part files, two files to a batch, with a restart after the first parts."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    parts = spark.read.parquet(os.path.join(odd, "ledger.parquet")).repartition(5, "txn_id")
+    inbox = tempfile.mkdtemp(prefix="ledgerlens-inbox-")
+    outs = [tempfile.mkdtemp(prefix="ledgerlens-stream-") for _ in range(3)]
+
+    def run_all():
+        return [job(spark, inbox, out_dir=out, files_per_batch=2) for job, out in zip(
+            (S.mule_alert_stream, S.hourly_payment_stream, S.sender_velocity_stream), outs)]
+    parts.filter("txn_id % 2 = 0").write.parquet(f"{inbox}/ledger.parquet")
+    run_all()
+    parts.write.mode("append").parquet(f"{inbox}/ledger.parquet")  # the first half is delivered again
+    mule, hourly, velocity = run_all()
+    con = duck(odd)
+    assert_same_rows(mule.select("txn_id"), con, P.PAYMENTS_CTE + " SELECT txn_id FROM sc WHERE mule")
+    assert_same_rows(hourly.select("step", "type", "payments"), con,
+                     "SELECT step, upper(trim(type)) AS type, count(DISTINCT txn_id) AS payments FROM ledger GROUP BY 1, 2")
+    assert_same_rows(velocity, con, P.VELOCITY_SCORE_SQL)
+
+
+def test_nothing_has_arrived(spark):
+    inbox = tempfile.mkdtemp(prefix="ledgerlens-inbox-")
+    for job in (S.mule_alert_stream, S.hourly_payment_stream, S.sender_velocity_stream):
+        assert job(spark, inbox, out_dir=tempfile.mkdtemp(prefix="ledgerlens-stream-"), pattern="ledger-*.parquet").count() == 0
