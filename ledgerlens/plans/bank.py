@@ -18,6 +18,7 @@ from ledgerlens.operators import flow_patterns as fp
 from ledgerlens.operators import graph_algorithms as ga
 from ledgerlens.operators import network_risk as nr
 from ledgerlens.operators import resolve, wire_rules
+from ledgerlens.operators.accounts import top_k
 from ledgerlens.session import fresh_dir, materialize
 from ledgerlens.sources.connections import connections_load
 from ledgerlens.sources.sinks import write_run_table
@@ -151,6 +152,20 @@ def alias_resolution(spark: SparkSession, folder: str, out_dir: str | None = Non
         "src", "dst", "rel", "resolution_tier")
 
 
+def alias_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Drop the graph's aliases and resolve them again, with an investigator's overrides across countries.
+
+    Overrides pair banks of one name family whose names hold a watched word.
+    Writes the transfers and the new aliases as table ``edges``.
+    """
+    g = BankGraph(spark, folder)
+    overrides = resolve.match_override(g.vertices, g.communities.withColumnRenamed("community", "component"))
+    aliases = resolve.alias_edges(g.vertices, extra=overrides)
+    edges = bg.drop_edges(g.all_edges, "SAME_AS").unionByName(aliases, allowMissingColumns=True)
+    return write_run_table(spark, edges, "edges", out_dir).filter(F.col("rel") == "SAME_AS").select(
+        "src", "dst", "rel", "resolution_tier")
+
+
 def degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer in- and out-degree and alias links per bank."""
     return BankGraph(spark, folder).degrees
@@ -208,6 +223,15 @@ def bank_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return BankGraph(spark, folder).pagerank
 
 
+def bank_influence_ranking(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The most influential banks by PageRank, with country, tier and component."""
+    g = BankGraph(spark, folder)
+    rounded = F.round(F.col("pagerank").cast("decimal(38,12)"), 4).cast("double")
+    top = top_k(g.pagerank.select("id", rounded.alias("pagerank")), k, [F.desc("pagerank"), F.asc("id")])
+    return (top.join(g.vertices, "id").join(g.components, "id")
+            .select("rank", "id", "name", "country", "fatf_risk", "pagerank", "component"))
+
+
 def sampled_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """Betweenness estimated from 64 hash-chosen source banks, scaled to all banks."""
     g = BankGraph(spark, folder)

@@ -15,6 +15,7 @@ WRITTEN = [
     (bank.wire_ingest, ["wires"]),
     (bank.bank_graph_build, ["vertices", "sent_to"]),
     (bank.alias_resolution, ["same_as", "sent_to"]),
+    (bank.alias_rebuild, ["edges"]),
     (bank.merge_combine, ["vertices", "sent_to"]),
     (bank.merge_redirect, ["vertices", "sent_to", "same_as"]),
     (bank.bank_network_risk, ["bank_risk"]),
