@@ -87,8 +87,8 @@ def mule_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = No
 
 HOURLY_VALUES = ["payments", "total_amount", "frauds"]
 
-#: Files that the rows of one hour and batch are spread over.
-FILES_PER_HOUR = 4
+#: Files that the rows of one day and batch are spread over.
+FILES_PER_DAY = 4
 
 
 def hourly_totals(rows: DataFrame) -> DataFrame:
@@ -102,21 +102,21 @@ def hourly_payment_stream(spark: SparkSession, folder: str, out_dir: str | None
                           pattern: str = "ledger.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per (event hour, type): payments, value and frauds, kept current as rows stream in.
 
-    Each micro-batch adds its rows to a table stored by event hour and counts
-    the hours that it touched again, from their distinct rows.  So a late row
+    Each micro-batch adds its rows to a table stored by event day and counts
+    the days that it touched again, from their distinct rows.  So a late row
     corrects its own hour, a repeated delivery or a replayed batch changes
     nothing, no row is ever dropped, and the stream holds no state in memory.
     """
     root = out_dir or fresh_dir(spark, "hourly-payments")
     rows = ledger_stream(spark, folder, pattern, files_per_batch).select("txn_id", "step", "type", "amount", "isfraud")
-    hour = F.coalesce("step", F.lit(-1))
+    day = F.floor(F.coalesce("step", F.lit(-1)) / 24).cast("int")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("hour", hour).repartition("hour", F.pmod("txn_id", F.lit(FILES_PER_HOUR)))
-         .write.mode("append").partitionBy("hour").parquet(f"{root}/rows"))
-        touched = [r["hour"] for r in batch.select(hour.alias("hour")).distinct().collect()]  # hours of the calendar
-        stored = batch.sparkSession.read.parquet(f"{root}/rows").filter(F.col("hour").isin(touched))
-        _append(hourly_totals(stored.drop("hour")), batch_id, f"{root}/changes")
+        (batch.withColumn("day", day).repartition("day", F.pmod("txn_id", F.lit(FILES_PER_DAY)))
+         .write.mode("append").partitionBy("day").parquet(f"{root}/rows"))
+        touched = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]  # days of the calendar
+        stored = batch.sparkSession.read.parquet(f"{root}/rows").filter(F.col("day").isin(touched))
+        _append(hourly_totals(stored.drop("day")), batch_id, f"{root}/changes")
 
     _run(rows.writeStream.foreachBatch(update), f"{root}/checkpoint")
     log = _stored(spark, f"{root}/changes", hourly_totals(spark.createDataFrame([], rows.schema)).schema.add("batch_id", "long"))
