@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every piece of every document with its place in sequences of 2,048 tokens."""
-    return jobs.pack_texts(docs)
+    """Every piece of every document, with its token ids and its place in sequences of 2,048 tokens."""
+    return jobs.pack_tokens(docs)
 
 
 STAGES = [

@@ -80,10 +80,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Tokenise ``docs`` and place every piece; the pieces' ids are checked by their CRC-32."""
-    pieces = packing.token_pieces(docs, _tokenizer())
-    stored = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
-    return packing.pack(stored)
+    """``pack_tokens`` with the CRC-32 of each piece's ids in their place."""
+    return pack_tokens(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                                    "sequence_id", "offset")
+
+
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """Tokenise ``docs`` and place every piece, with its token ids, in sequences of 2,048 tokens."""
+    return packing.pack(materialize(packing.token_pieces(docs, _tokenizer()), "pieces"))
 
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerlens.session import materialize
@@ -35,6 +38,29 @@ def test_stages_keep_columns_and_take_effect(spark, sf001, stages):
     assert packed.groupBy("sequence_id").sum("length").filter("`sum(length)` > 2048").count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_every_document(stages, tokenizer):
+    mixed, packed = stages[-2:]
+    sequences, documents = defaultdict(dict), defaultdict(int)
+    for r in packed.collect():
+        ids = np.frombuffer(r["ids"], "<u4")
+        assert len(ids) == r["length"]
+        sequences[r["sequence_id"]][r["offset"]] = ids
+        documents[r["doc_id"]] += len(ids)
+    for pieces in sequences.values():
+        at = 0
+        for offset in sorted(pieces):
+            assert offset == at
+            at += len(pieces[offset])
+    encode = Tokenizer.from_file(tokenizer).encode
+    wanted = defaultdict(int)
+    whole = {ids.tobytes() for pieces in sequences.values() for ids in pieces.values()}
+    for r in mixed.collect():
+        ids = np.array([*encode(r["text"] or "", add_special_tokens=False).ids, 0], "<u4")
+        wanted[r["doc_id"]] += len(ids)
+        assert ids[:len(ids) % 2048 or 2048].tobytes() in whole
+    assert documents == wanted
+
+
 def test_odd_and_empty_documents(spark, sf001, odd_texts):
     rows = odd_texts.selectExpr("doc_id", "text", "'en' lang", "source", "cast(length(text) as long) n_chars", "rank rank",
                                 "'x' spans", "1 size", "2 _id")
