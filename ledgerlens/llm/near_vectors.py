@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.vectors import into_pages, sample_rows, search_pages, squared_distances
 
-#: Rows that the lists' centres are fitted to, lists, and the share of all vectors in the lists that a query probes.
+#: Rows that the lists' centres are fitted to, lists, and the share of all distinct vectors in the lists that a query probes.
 SAMPLE, LISTS, PROBED = 4096, 64, 0.5
 
 #: Columns per block, and the test's strictness: a candidate within reach is dropped with a chance of about exp(-c * this²).
@@ -47,7 +47,8 @@ def rotation(n: int, seed: int = 5) -> np.ndarray:
 def scan(blocks: list[np.ndarray], query: np.ndarray, k: int, limit: float) -> np.ndarray:
     """Rows whose squared distance to ``query`` may be among the ``k`` smallest below ``limit``.
 
-    ``blocks`` are the rotated vectors' columns, block by block.
+    ``blocks`` are the rotated vectors' columns, block by block.  The ``k``
+    rows that look nearest always stay, so a chance drop leaves no gap.
     """
     size = len(query)
     alive, partial, done = np.arange(len(blocks[0])), np.zeros(len(blocks[0])), 0
@@ -57,6 +58,10 @@ def scan(blocks: list[np.ndarray], query: np.ndarray, k: int, limit: float) -> n
         done += block.shape[1]
         bound = limit * (1 + STRICT / np.sqrt(done)) ** 2 * done / size if done < size else limit
         keep = partial <= bound + 1e-9
+        if np.count_nonzero(keep) < k < len(keep):
+            keep = np.argpartition(partial, k - 1)[:k]
+        elif len(keep) <= k:
+            break
         alive, partial = alive[keep], partial[keep]
     if len(alive) > k:
         near = partial <= np.partition(partial, k - 1)[k - 1] + 1e-9
@@ -81,9 +86,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, probe
     centres = centres_of(sample, LISTS)
     turn = rotation(sample.shape[1])
     pages = into_pages(vectors, unit, centres)
-    sizes = np.zeros(len(centres), np.int64)
-    for r in pages.groupBy("page").agg(F.sum(F.size("rows")).alias("n")).collect():
+    sizes = np.zeros(len(centres), np.int64)  # distinct vectors: copies in one list leave the others no less to probe
+    hashes = pages.select("page", F.explode(F.transform("rows", lambda v: F.xxhash64(v["embedding"]))).alias("vector"))
+    for r in hashes.distinct().groupBy("page").agg(F.count(F.lit(1)).alias("n")).collect():
         sizes[r["page"]] = r["n"]
+    home = squared_distances(sample, centres).argmin(1)
     enough = max(k + 1, probed * sizes.sum())
 
     def choose(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +99,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, probe
         before = np.cumsum(sizes[order], 1) - sizes[order]
         visit = np.zeros(order.shape, bool)
         np.put_along_axis(visit, order, (before < enough) & (sizes[order] > 0), 1)
-        apart = squared_distances(asked, sample)
+        apart = np.where(visit[:, home], squared_distances(asked, sample), np.inf)  # only what the query can find
         limit = np.sort(apart, 1)[:, k] if len(sample) > k else np.full(len(asked), np.inf)
         return visit, limit
 

@@ -3,7 +3,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from ledgerlens.llm import jobs, metric_search
+from ledgerlens.llm import jobs, metric_search, near_vectors
+from ledgerlens.session import materialize
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,25 @@ def test_nearest_vectors_have_exact_scores_and_high_recall(spark, folder):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_unclustered_vectors_with_many_copies_get_five_near_ones_each(spark):
+    # Made-up vectors without clusters; a third of all are copies of one.
+    draw = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in draw.normal(size=24)]) for i in range(2000)]
+    rows += [(2000 + i, rows[1][1]) for i in range(1000)]
+    table = materialize(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    unit = np.array([v for _, v in rows])
+    unit /= np.sqrt((unit * unit).sum(1, keepdims=True))
+    found = {}
+    for r in near_vectors.nearest_neighbours(table, table.filter("vec_id < 2000 and vec_id % 20 = 0")).collect():
+        found.setdefault(r["query_id"], []).append(r["score"])
+    assert len(found) == 100 and all(len(scores) == 5 for scores in found.values())
+    hits = 0
+    for i, scores in found.items():
+        fifth = np.sort(np.delete(unit @ unit[i], i))[-5]
+        hits += sum(s >= fifth - 1e-12 for s in scores)
+    assert hits >= 0.9 * 500
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     rows = metric_search.largest_products(few, few.filter("vec_id = 0")).collect()
