@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.ranks import rank_within
 from ledgerlens.session import materialize
 
-#: The last words of a budget, which an exact subset sum spends.
-FINE_WORDS = 4096
+#: Words of a budget that an exact subset sum spends, whatever the documents' lengths.
+EXACT_WORDS = 1 << 23
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -49,9 +49,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
 def choose_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that their words come as near ``budget`` as can be from below.
 
-    Every size first gives its share of the budget; what rounding leaves goes
-    to the longest documents that fit, and a bounded-knapsack dynamic program
-    spends the last ``FINE_WORDS``.
+    Every size first gives its share of the budget; a bounded-knapsack dynamic
+    program spends all that rounding leaves.  Only where more than
+    ``EXACT_WORDS`` are left do documents that are short beside it go first,
+    down to half of it, which many more of them can still fill.
     """
     total = int(sizes @ counts)
     if total <= budget:
@@ -59,28 +60,39 @@ def choose_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     taken = np.array([int(n) * budget // total for n in counts], np.int64)
     left = budget - int(sizes @ taken)
     for i in np.argsort(-sizes):
-        if sizes[i] and left > FINE_WORDS:
-            more = min(int(counts[i] - taken[i]), (left - FINE_WORDS // 2) // int(sizes[i]))
-            if more > 0:
-                taken[i] += more
-                left -= more * int(sizes[i])
+        if 0 < sizes[i] <= EXACT_WORDS // 64 and left > EXACT_WORDS:
+            more = min(int(counts[i] - taken[i]), (left - EXACT_WORDS // 2) // int(sizes[i]))
+            taken[i] += more
+            left -= more * int(sizes[i])
     # Bit s of ``sums`` is set when some choice has s words; lots of 1, 2, 4 … documents stand for each count.
-    mask, sums, steps = (1 << (min(left, 2 * FINE_WORDS) + 1)) - 1, 1, []
-    for i in np.flatnonzero((sizes > 0) & (sizes <= left) & (taken < counts)):
+    # ``first`` tells which lot reached a sum first: the rest of that sum was reached by earlier lots.
+    mask, sums, lots, first = (1 << (left + 1)) - 1, 1, [], np.zeros(left + 1, np.int32)
+    open_sizes = np.flatnonzero((sizes > 0) & (sizes <= left) & (taken < counts))
+    for i in open_sizes[np.argsort(-sizes[open_sizes])]:
         free, lot = min(int(counts[i] - taken[i]), left // int(sizes[i])), 1
-        while free:
+        while free and not sums >> left:
             lot = min(lot, free)
-            steps.append((i, lot, sums))
-            sums |= (sums << (lot * int(sizes[i]))) & mask
+            new = (sums << (lot * int(sizes[i]))) & mask & ~sums
+            first[_set_bits(new)] = len(lots)
+            lots.append((i, lot))
+            sums |= new
             free, lot = free - lot, lot * 2
     at = sums.bit_length() - 1
-    for i, lot, before in reversed(steps):
-        if not before >> at & 1:
-            taken[i] += lot
-            at -= lot * int(sizes[i])
+    while at:
+        i, lot = lots[first[at]]
+        taken[i] += lot
+        at -= lot * int(sizes[i])
     return taken
 
 
+def _set_bits(number: int) -> np.ndarray:
+    """The places of the bits that are set."""
+    words = np.frombuffer(number.to_bytes(-(-number.bit_length() // 64) * 8, "little"), np.uint64)
+    at = np.flatnonzero(words)
+    word, bit = np.nonzero(np.unpackbits(words[at].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    return at[word] * 64 + bit
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 seed: int = 0) -> DataFrame:
     """Decide how often each document enters the mix: adds ``source_size``, ``target`` and ``copies``.

@@ -49,6 +49,20 @@ def test_subset_sum_equals_brute_force(counts, budget):
     assert sizes @ taken == max(sums)
 
 
+def test_long_documents_fill_a_budget_that_they_fit():
+    for sizes, counts, budget in (([60_000, 50_000], [1, 2], 100_000), ([9_000, 8_500, 7_001], [1, 1, 1], 15_501),
+                                  ([2_800_000, 2_500_000], [1, 2], 5_000_000),
+                                  ([28_000_000, 25_000_000], [1, 2], 50_000_000)):
+        sizes = np.array(sizes, np.int64)
+        assert sizes @ mixture.choose_counts(sizes, np.array(counts, np.int64), budget) == budget
+
+
+def test_many_documents_of_many_lengths_fill_a_budget():
+    draw = np.random.default_rng(2)
+    sizes, counts = np.arange(1000, 20_000, 3), draw.integers(1, 4, 6334)
+    assert sizes @ mixture.choose_counts(sizes, counts, 50_000_001) == 50_000_001
+
+
 def test_mix_of_odd_texts(odd_texts):
     sizes = materialize(odd_texts.select("doc_id", "source", "text", mixture.word_count().alias("size")))
     rows = mixture.mix_sources(sizes).collect()
