@@ -9,6 +9,7 @@ record is read by inflating one frame.
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 from collections.abc import Iterator
 
@@ -142,16 +143,21 @@ def _parse(record: memoryview) -> dict:
     head, _, rest = bytes(record).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     page = lambda name: int(fields[name][10:-1]) if name in fields and fields[name][10:-1] != "None" else None
-    return {"page_id": page("WARC-Record-ID"), "payload_bytes": int(fields["X-Payload-Length"]),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "record_type": fields["WARC-Type"],
-            "refers_to": page("WARC-Refers-To"), "payload": rest[:int(fields["Content-Length"])]}
+    payload = rest[:int(fields["Content-Length"])]
+    if fields["WARC-Type"] == "revisit":  # it has no payload of its own to measure
+        size, digest = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    else:
+        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    return {"page_id": page("WARC-Record-ID"), "payload_bytes": size, "payload_digest": digest,
+            "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"), "payload": payload}
 
 
 def read_archives(index: DataFrame) -> DataFrame:
     """Read all records back, frame by frame through the index.
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (base32 SHA-1),
-    ``record_type``, ``refers_to`` and ``payload`` (empty for revisits).
+    ``record_type``, ``refers_to`` and ``payload`` (empty for revisits).  Size and
+    digest of a response are those of the payload as read.
     """
     kinds = pa.schema({"page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
                        "record_type": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()})

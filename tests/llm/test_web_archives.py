@@ -30,6 +30,17 @@ def test_round_trip(spark):
         assert bytes(r["payload"]) == (b"" if again else payload)
 
 
+def test_a_damaged_payload_is_measured_as_it_is():
+    row = {"page_id": 1, "url": "u", "html": "<p>one</p>", "record_type": "response", "refers_to": None,
+           "payload_bytes": 10, "digest": hashlib.sha1(b"<p>one</p>").hexdigest()}
+    record = wa._record(row)
+    damaged = record.replace(b"one", b"0ne")  # deliberately corrupted for the test
+    for found, payload in ((record, b"<p>one</p>"), (damaged, b"<p>0ne</p>"), (record[:-8], b"<p>one")):
+        r = wa._parse(memoryview(found))
+        assert r["payload_bytes"] == len(payload)
+        assert r["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def test_one_record_by_its_place_and_the_footer(spark):
     pages = spark.createDataFrame([p for p in PAGES if p[0]], "page_id long, url string, html string")
     for r in wa.write_archives(wa.mark_revisits(pages)).collect():
