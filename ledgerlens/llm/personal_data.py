@@ -1,11 +1,11 @@
 """Sanitising personal data with corpus statistics, in Spark SQL functions only.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern.  Then the corpus tells which other words give them away: a word t
-near an entity e leaves −log2 p(e | t) bits of doubt about e, which is the
+pattern.  Then the corpus tells which other words give them away: a word t in
+a document leaves −log2 p(e | t) bits of doubt about an entity e, which is the
 entity's information −log2 p(e) less what t tells about it, their pointwise
 mutual information.  Words that leave too little doubt are generalised or
-removed where they stand beside the entity.
+removed wherever they stand in the documents that hold the entity.
 """
 
 from __future__ import annotations
@@ -22,13 +22,17 @@ _EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_WORD = r"\p{L}{4,}+"
+_LETTER = r"\p{L}"
+_WORD = _LETTER + "{4,}+"
+
+#: Words on either side of a word that make up its surroundings.
+_AROUND = 7
 
 _MATCH = "array<struct<start:int,end:int,hit:string>>"
 _SPAN = "array<struct<start:int,kind:int,end:int,label:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches from left to right: start, end (exclusive) in code points, and the matched text."""
     steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
@@ -95,57 +99,89 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text))
 
 
-def neighbours(texts: DataFrame, reach: int) -> DataFrame:
-    """A row for each word within ``reach`` characters of an entity: text ``key``, ``entity``, ``term``, place, ``scene``.
+def _entities(reach: int) -> Column:
+    """Each entity of a text once: ``entity``, and ``scene``, a hash of what stands within ``reach`` characters of it."""
+    def see(entity: Column) -> Column:
+        place = F.get(F.filter("spans", lambda s: F.lower(s["label"]) == entity), F.lit(0))
+        start = F.greatest(place["start"] - reach, F.lit(0))
+        scene = F.xxhash64(F.substring("text", start + 1, place["start"] - start),
+                           F.substring("text", place["end"] + 1, F.lit(reach)))
+        return F.struct(entity.alias("entity"), scene.alias("scene"))
+
+    return F.transform(F.array_distinct(F.transform("spans", lambda s: F.lower(s["label"]))), see)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
+
+
+def _words_in_place(text: Column) -> Column:
+    """All words of a text: ``term``, and ``scene``, a hash of the words around it."""
+    return F.get(F.transform(F.array(_words(text)), lambda words: F.transform(words, lambda word, i: F.struct(
+        word.alias("term"), F.xxhash64(F.slice(words, F.greatest(i + 1 - _AROUND, F.lit(1)), F.lit(2 * _AROUND + 1)))
+        .alias("scene")))), F.lit(0))
 
-    ``scene`` is a hash of the surroundings, equal for copied passages.
+
+def companions(texts: DataFrame, n_docs: int, reach: int, doubt: float) -> DataFrame:
+    """A row for each entity and each word of a text that holds it: ``key``, ``n``, ``entity``, ``term`` and their scenes.
+
+    Entities in one surrounding only are left out, as no word can be shown to
+    reveal them, and so are those that so many documents hold that they leave
+    no more than ``doubt`` bits of doubt by themselves.
     """
-    near = (texts.select("key", "text", F.explode("spans").alias("s"))
-            .withColumn("from", F.greatest(F.col("s.start") - reach, F.lit(0)))
-            .withColumn("around", F.expr(f"substring(text, from + 1, s.end + {reach} - from)"))
-            # The entity itself is blanked; words cut at either end are not whole and do not count.
-            .withColumn("around", F.expr(
-                "concat(substring(around, 1, s.start - from), repeat(' ', s.end - s.start), "
-                "substring(around, s.end - from + 1))"))
-            .withColumn("around", F.when(F.col("from") > 0, F.expr(
-                r"concat(repeat(' ', length(regexp_extract(around, '^\\p{L}*+', 0))), regexp_replace(around, '^\\p{L}*+', ''))"))
-                .otherwise(F.col("around"))))
-    whole = F.length("around") < F.col("s.end") + reach - F.col("from")  # the text ends here
-    words = F.filter(matches(F.col("around"), _WORD), lambda m: whole | (m["end"] < F.length("around")))
-    return (near.select("key", F.lower("s.label").alias("entity"), "from", F.xxhash64("around").alias("scene"),
-                        F.explode(words).alias("m"))
-            .select("key", "entity", "scene", F.lower("m.hit").alias("term"),
-                    (F.col("from") + F.col("m.start")).alias("start"), (F.col("from") + F.col("m.end")).alias("end")))
-
-
-def revealing_terms(near: DataFrame, words: DataFrame, doubt: float) -> DataFrame:
+    held = texts.select("key", "n", F.explode(_entities(reach)).alias("e")).select("key", "n", "e.*")
+    asked = held.groupBy("entity").agg(F.sum("n").alias("n_entity"), (F.min("scene") != F.max("scene")).alias("twice")).filter(
+        F.col("twice") & (F.col("n_entity") * 2.0 ** doubt < n_docs)).select("entity")
+    entities = held.join(asked, "entity").groupBy("key", "n").agg(F.collect_list(F.struct("entity", "scene")).alias("entities"))
+    words = (texts.join(entities.select("key"), "key", "left_semi").select("key", F.explode(_words_in_place(F.col("text"))).alias("w"))
+             .groupBy("key", F.col("w.term").alias("term")).agg(F.min("w.scene").alias("low"), F.max("w.scene").alias("high")))
+    return words.join(entities, "key").select("key", "n", "term", "low", "high", F.explode("entities").alias("e")).select(
+        "key", "n", "e.*", "term", "low", "high")
+
+
+def revealing_terms(together: DataFrame, words: DataFrame, doubt: float) -> DataFrame:
     """``entity``, ``term`` and ``bits``: pairs where the term leaves at most ``doubt`` bits about the entity.
 
-    ``near`` is ``neighbours``' result and ``words`` counts every word of the
-    corpus.  A pair must occur in two different surroundings: one passage,
-    however often it is copied, is no evidence.
+    ``together`` is ``companions``' result and ``words`` counts the documents
+    of every word.  Both must occur in two different surroundings: one
+    passage, however often it is copied, is no evidence.
     """
-    together = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"),
-                                                  (F.min("scene") != F.max("scene")).alias("twice"))
-    # n_both / n_term estimates p(entity | term); entities side by side can count a word twice.
-    bits = F.log2(F.col("n_term") / F.least("n_both", "n_term"))
-    return (together.filter("twice").join(words, "term").select("entity", "term", bits.alias("bits"))
+    pairs = together.groupBy("entity", "term").agg(F.sum("n").alias("n_both"), (
+        (F.min("scene") != F.max("scene")) & (F.min("low") != F.max("high"))).alias("twice"))
+    bits = F.log2(F.col("n_term") / F.col("n_both"))  # n_both / n_term estimates p(entity | term)
+    return (pairs.filter("twice").join(words, "term").select("entity", "term", bits.alias("bits"))
             .filter(F.col("bits") <= doubt))
 
 
+def _term_spans(text: Column, spans: Column, labels: Column) -> Column:
+    """All places outside ``spans`` of the words that ``labels`` maps to their generalisation."""
+    forms = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))),
+                     lambda word: F.map_contains_key(labels, F.lower(word)))
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join(forms, "|"), F.lit(f")(?!{_LETTER})"))
+    apart = F.filter(matches(text, pattern), lambda m: ~F.exists(
+        spans, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
+    return F.transform(apart, lambda m: F.struct(
+        m["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), m["end"].alias("end"),
+        F.element_at(labels, F.lower(m["hit"])).alias("label"))).cast(_SPAN)
+
+
 def _search(docs: DataFrame, reach: int, doubt: float) -> DataFrame:
     """``row`` (the columns of ``docs``), ``spans`` and ``terms``."""
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     boxed = docs.select(F.struct("*").alias("row"))
     keyed = boxed.select("row", _text_key(text).alias("key"), base_spans(text).alias("spans"))
-    near = materialize(neighbours(keyed.filter(F.size("spans") > 0).withColumn("text", text), reach), "entity-neighbours")
-    words = (boxed.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    telling = materialize(revealing_terms(near, words, doubt), "revealing-terms")
+    texts = materialize(keyed.filter(F.size("spans") > 0).groupBy("key").agg(
+        F.first(text).alias("text"), F.first("spans").alias("spans"), F.count(F.lit(1)).alias("n")), "entity-texts")
+    together = materialize(companions(texts, docs.count(), reach, doubt), "entity-words")
+    words = boxed.select(F.explode(F.array_distinct(_words(text))).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_term"))
+    telling = materialize(revealing_terms(together, words, doubt), "revealing-terms")
     # What nearly names the entity goes; what narrows it down is generalised.
-    label = F.when(F.col("bits") <= doubt / 4, "").otherwise("[TERM]")
-    terms = materialize(near.join(telling, ["entity", "term"]).groupBy("key").agg(F.array_sort(F.collect_set(F.struct(
-        "start", F.lit(len(KINDS)).alias("kind"), "end", label.alias("label")))).cast(_SPAN).alias("terms")), "term-spans")
+    label = F.when(F.min("bits") <= doubt / 4, "").otherwise("[TERM]")
+    labels = (together.join(telling, ["entity", "term"]).groupBy("key", "term").agg(label.alias("label"))
+              .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "label"))).alias("labels")))
+    terms = materialize(texts.join(labels, "key").select("key", _term_spans(
+        F.col("text"), F.col("spans"), F.col("labels")).alias("terms")), "term-spans")
     return keyed.join(terms, "key", "left").select("row", "spans", F.coalesce("terms", F.array().cast(_SPAN)).alias("terms"))
 
 
@@ -153,10 +189,11 @@ def find_personal_data(docs: DataFrame, reach: int = 80, doubt: float = 1.0) ->
     """Add ``spans`` and ``terms`` to ``docs``, which has a ``text`` column (a null counts as empty).
 
     ``spans`` are the entities found by pattern: start, kind (index into
-    ``KINDS``), end, and the text itself.  ``terms`` are the words within
-    ``reach`` characters of an entity that leave at most ``doubt`` bits of
-    doubt about it, counted over the whole corpus; their kind is one more and
-    their label the generalisation to put in their place (empty: remove).
+    ``KINDS``), end, and the text itself.  ``terms`` are all places of the words
+    that leave at most ``doubt`` bits of doubt about an entity of the document,
+    by the documents of the whole corpus that hold both; their kind is one more
+    and their label the generalisation to put in their place (empty: remove).
+    Passages that agree within ``reach`` characters of an entity count as copies.
     Columns of these names in ``docs`` are replaced.
     """
     own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("spans", "terms")]

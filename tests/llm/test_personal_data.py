@@ -74,6 +74,18 @@ def test_words_that_give_an_entity_away_are_found_and_replaced(spark):
     assert "[EMAIL]" in texts[1] and "meeting" in texts[1] and texts[4] == rows[3][1]
 
 
+def test_revealing_words_are_replaced_in_the_whole_document(spark):
+    # Made-up people and addresses; the name stands beside the address once and twice far from it.
+    far = " and so the day went on as ever" * 12
+    rows = [(i, f"{start} Quillfeather at q@example.org.{far} {end} Quillfeather left.{far} Then Quillfeather, {start}, slept.")
+            for i, (start, end) in enumerate([("Monday: write to", "Later"), ("For questions ask", "At noon")])]
+    rows += [(10 + i, f"Nobody is named here.{far} Monday: write to questions, later ask at noon.") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs).collect()}
+    assert "Quillfeather" not in texts[0] + texts[1] and far in texts[0] and far in texts[1]
+    assert all(texts[i] == text for i, text in rows[2:])
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(docs).count() == 0
