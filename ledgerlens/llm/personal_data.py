@@ -22,8 +22,8 @@ _EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_LETTER = r"\p{L}"
-_WORD = _LETTER + "{4,}+"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_WORD = _LETTER + "++"
 
 #: Words on either side of a word that make up its surroundings.
 _AROUND = 7

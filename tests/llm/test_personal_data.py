@@ -86,6 +86,18 @@ def test_revealing_words_are_replaced_in_the_whole_document(spark):
     assert all(texts[i] == text for i, text in rows[2:])
 
 
+def test_short_names_and_names_with_digits_are_replaced(spark):
+    # Made-up names and addresses.
+    names = ("Kim", "王伟", "zed42")
+    rows = [(0, f"Monday: write to {' or '.join(names)} at k@example.org after lunch."),
+            (1, f"For questions ask {' and '.join(names)}, that is k@example.org, at noon.")]
+    rows += [(10 + i, "Monday: write to us at noon or after lunch, that is for questions and so on; ask.") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs).collect()}
+    assert not any(name in texts[i] for name in names for i in (0, 1))
+    assert texts[0].startswith("Monday: write to ") and texts[1].endswith(", at noon.")
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(docs).count() == 0
