@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (jaccard_join, licences, metric_search, mixture, near_vectors, packing, personal_data,
-                            token_files, toxicity, vectors, web_archives)
+                            repeated_passages, token_files, toxicity, vectors, web_archives)
 from ledgerlens.session import materialize
 
 #: The tokenizer file of the jobs, in the folder that TOKENIZER_DIR names.
@@ -108,3 +108,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     sizes = materialize(docs.select("doc_id", "source", mixture.word_count().alias("size")), "sizes")
     return mixture.mix_sources(sizes).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the strings of 200 bytes that occur more than once: sizes and a digest of what is left."""
+    cut = repeated_passages.remove_repeats(_table(spark, folder, "documents"), width=200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
