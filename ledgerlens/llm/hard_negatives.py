@@ -22,7 +22,7 @@ from ledgerlens.llm.vectors import matrix
 from ledgerlens.session import materialize
 
 #: Vectors of a page and of a leaf, boxes below a box, and anchors that search a page together, on average.
-PAGE_ROWS, LEAF, FAN, ASKED = 2048, 64, 8, 512
+PAGE_ROWS, LEAF, FAN, ASKED = 4096, 256, 4, 512
 
 #: Rows by smallest hash from which the tiles are cut, and coordinates that cut them (the label first).
 SAMPLE, CUTS = 16_384, 3
@@ -73,7 +73,8 @@ class Tree:
     def __init__(self, ids: np.ndarray, points: np.ndarray):
         slabs = max(1, round((len(ids) / LEAF) ** (1 / CUTS)))
         order = np.lexsort((ids, cut_tiles(points, slabs, widest(points)[:CUTS].tolist()).number(points)))
-        self.ids, self.labels, self.vectors = ids[order], points[order, 0], points[order, 1:]
+        order = order[np.lexsort((ids[order], np.arange(len(ids)) // LEAF))]
+        self.ids, self.labels, self.vectors = ids[order], points[order, 0], np.ascontiguousarray(points[order, 1:])
         starts = np.arange(0, len(ids), LEAF)
         low, high = np.minimum.reduceat(points[order], starts), np.maximum.reduceat(points[order], starts)
         self.leaves, self.below = len(starts), [()] * len(starts)
@@ -93,28 +94,39 @@ class Tree:
         low, high = self.low[:, 1:].T, self.high[:, 1:].T
         return up @ low + down @ high, up @ high + down @ low
 
-    def search(self, query: np.ndarray, own: int, label: float, same: bool, within: tuple[float, float],
-               bounds: tuple[np.ndarray, np.ndarray], k: int) -> list[tuple[float, int]]:
-        """The ``k`` best (-score, id) with (or without) ``label`` and a score ``within`` limits, the query aside."""
+    def search(self, query: np.ndarray, own: int, label: float, same: bool, windows: np.ndarray,
+               bounds: tuple[np.ndarray, np.ndarray], k: int) -> list[list[tuple[float, int]]]:
+        """For each of ``windows`` (lowest and highest score), the ``k`` best (-score, id) with (or without) ``label``.
+
+        The query itself is left out.  One queue serves all windows.
+        """
         least, most = bounds
-        fits = (most >= within[0]) & (least <= within[1])
         alike = (self.low[:, 0] <= label) & (label <= self.high[:, 0])
-        fits &= alike if same else ~(alike & (self.low[:, 0] == self.high[:, 0]))
-        root, best = len(self.below) - 1, []
+        wanted = alike if same else ~(alike & (self.low[:, 0] == self.high[:, 0]))
+        fits = (wanted & (most >= windows[:, 0].min()) & (least <= windows[:, 1].max())).tolist()
+        lowest, root, most = windows[:, 0].tolist(), len(self.below) - 1, most.tolist()
+        best: list[list[tuple[float, int]]] = [[] for _ in windows]
+        last = list(lowest)  # what a score must reach to count
         waiting = [(-most[root], root)] if fits[root] else []
         while waiting:
             bound, box = heapq.heappop(waiting)
-            if len(best) == k and bound > best[-1][0]:  # strictly below the last place, as is all that still waits
+            if -bound < min(last):  # strictly below every last place, as is all that still waits
                 break
             for child in self.below[box]:
                 if fits[child]:
                     heapq.heappush(waiting, (-most[child], child))
             if box < self.leaves:
                 rows = slice(box * LEAF, (box + 1) * LEAF)
-                scores = self.vectors[rows] @ query
-                good = ((self.labels[rows] == label) == same) & (scores >= within[0]) & (scores <= within[1])
-                good &= self.ids[rows] != own
-                best = sorted(best + list(zip((-scores[good]).tolist(), self.ids[rows][good].tolist(), strict=True)))[:k]
+                good = np.flatnonzero(((self.labels[rows] == label) == same) & (self.ids[rows] != own))
+                falling = -(self.vectors[rows] @ query)[good]
+                order = falling.argsort(kind="stable")  # a leaf's ids ascend, so ties are in order
+                falling, ids = falling[order], self.ids[rows][good[order]]
+                for i, first in enumerate(falling.searchsorted(-windows[:, 1]).tolist()):
+                    if first < len(falling) and -falling[first] >= last[i]:
+                        new = zip(falling[first:first + k].tolist(), ids[first:first + k].tolist(), strict=True)
+                        best[i] = sorted(best[i] + [n for n in new if -n[0] >= last[i]])[:k]
+                        if len(best[i]) == k:
+                            last[i] = -best[i][-1][0]
         return best
 
 
@@ -157,8 +169,9 @@ def _search(pages: DataFrame, n_pages: int, asked: DataFrame, same: bool, k: int
                 least, most = tree.bounds(points)
                 for i, (anchor, label, windows) in enumerate(zip(
                         *(queries.field(c).to_pylist() for c in ("vec_id", "label", "windows")), strict=True)):
-                    for w in windows:
-                        best = tree.search(points[i], anchor, label, same, (w["least"], w["most"]), (least[i], most[i]), k)
+                    limits = np.array([(w["least"], w["most"]) for w in windows])
+                    for w, best in zip(windows, tree.search(points[i], anchor, label, same, limits, (least[i], most[i]), k),
+                                       strict=True):
                         found += [(anchor, w["positive_id"], at, int(-score)) for score, at in best]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
                                                  or [pa.array([], pa.int64())] * 4, schema=_FOUND)

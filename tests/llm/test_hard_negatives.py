@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from ledgerlens.llm.hard_negatives import Tree, hard_negatives
+from ledgerlens.llm.hard_negatives import LEAF, Tree, hard_negatives
 
 SCHEMA = "vec_id long, label int, embedding array<double>, page int"
 
@@ -50,6 +50,6 @@ def test_boxes_bound_all_scores_below():
     least, most = (b[0] for b in tree.bounds(query[None]))
     scores = tree.vectors @ query
     for box in range(tree.leaves):
-        inside = scores[box * 64:(box + 1) * 64]
+        inside = scores[box * LEAF:(box + 1) * LEAF]
         assert least[box] <= inside.min() and inside.max() <= most[box]
     assert least[-1] <= scores.min() and scores.max() <= most[-1]
