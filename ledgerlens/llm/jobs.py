@@ -87,7 +87,8 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 
 def pack_tokens(docs: DataFrame) -> DataFrame:
     """Tokenise ``docs`` and place every piece, with its token ids, in sequences of 2,048 tokens."""
-    return packing.pack(materialize(packing.token_pieces(docs, _tokenizer()), "pieces"))
+    pieces = materialize(packing.token_pieces(docs, _tokenizer(), narrow=True), "pieces")
+    return packing.pack(pieces).withColumn("ids", packing.widen("ids", "length"))
 
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.ranks import rank_within
 from ledgerlens.session import materialize
 
-#: Words of a budget that an exact subset sum spends, whatever the documents' lengths.
-EXACT_WORDS = 1 << 23
+#: What an exact subset sum spends at the end of a budget, in lengths of the longest document.
+EXACT_LENGTHS = 16
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -49,21 +49,23 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
 def choose_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that their words come as near ``budget`` as can be from below.
 
-    Every size first gives its share of the budget; a bounded-knapsack dynamic
-    program spends all that rounding leaves.  Only where more than
-    ``EXACT_WORDS`` are left do documents that are short beside it go first,
-    down to half of it, which many more of them can still fill.
+    Every size first gives its share of the budget, rounded down.  Sizes then
+    give one more document each, the longest first, while more than
+    ``EXACT_LENGTHS`` of the longest are left.  A bounded-knapsack dynamic
+    program spends the rest, in memory that grows with the longest document
+    and not with the budget.
     """
     total = int(sizes @ counts)
     if total <= budget:
         return counts.copy()
     taken = np.array([int(n) * budget // total for n in counts], np.int64)
     left = budget - int(sizes @ taken)
-    for i in np.argsort(-sizes):
-        if 0 < sizes[i] <= EXACT_WORDS // 64 and left > EXACT_WORDS:
-            more = min(int(counts[i] - taken[i]), (left - EXACT_WORDS // 2) // int(sizes[i]))
-            taken[i] += more
-            left -= more * int(sizes[i])
+    more = np.flatnonzero((sizes > 0) & (taken < counts))
+    more = more[np.argsort(-sizes[more])]
+    given = np.cumsum(sizes[more])
+    n = int(np.searchsorted(given, left - EXACT_LENGTHS * int(sizes.max()), "right"))
+    taken[more[:n]] += 1
+    left -= int(given[n - 1]) if n else 0
     # Bit s of ``sums`` is set when some choice has s words; lots of 1, 2, 4 … documents stand for each count.
     # ``first`` tells which lot reached a sum first: the rest of that sum was reached by earlier lots.
     mask, sums, lots, first = (1 << (left + 1)) - 1, 1, [], np.zeros(left + 1, np.int32)

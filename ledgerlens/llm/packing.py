@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ledgerlens.llm.ranks import rank_within
 from ledgerlens.llm.tokens import share_tokenizer, shared_encoder
@@ -23,23 +24,25 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _BATCH = 500
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, narrow: bool = False) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``capacity``.
 
     Returns a row per piece: ``doc_id``, ``piece`` from 0, ``start`` (the
     document's tokens before it), ``length`` and ``ids`` (little-endian
     unsigned 32-bit).  Each document ends with ``end_id``; a null or empty text
     is that id alone.  All pieces of a cut document but the first are full.
+    ``narrow`` stores ids in 16 bits if the vocabulary allows; ``widen`` undoes it.
     """
     name = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(name)
+        small = narrow and max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
         for batch in batches:
             for at in range(0, len(batch), _BATCH):
                 part, rows = batch.slice(at, _BATCH), []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
-                    ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
+                    ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id)).astype("<u2" if small else "<u4")
                     first = len(ids) % capacity or capacity
                     starts = [0, *range(first, len(ids), capacity)]
                     rows += [(doc_id, i, s, e - s, ids[s:e].tobytes())
@@ -51,6 +54,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECE_SCHEMA)
 
 
+@F.pandas_udf(BinaryType())
+def widen(ids: pd.Series, length: pd.Series) -> pd.Series:
+    """``length`` ids of 16 or 32 bits as little-endian unsigned 32-bit ones."""
+    return pd.Series([np.frombuffer(i, f"<u{len(i) // n}").astype("<u4").tobytes() for i, n in zip(ids, length, strict=True)])
+
+
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 
 

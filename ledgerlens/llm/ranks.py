@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +19,12 @@ def rank_within(df: DataFrame, groups: list[str], keys: list[str], seed: int = 0
     e.g. a stored table.
     """
     keyed = df.withColumn("_hash", F.xxhash64(F.lit(seed), *keys))
-    keyed = keyed.withColumn("_range", F.shiftright("_hash", 64 - SPLIT_BITS))
-    counts = keyed.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    lower = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_range").alias("_r"),
-                            F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_lower"))
-    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)])
-    inside = Window.partitionBy(*groups, "_range").orderBy("_hash")
-    return (keyed.join(offsets, same & (F.col("_range") == F.col("_r")))
-            .withColumn("rank", F.col("_lower") + F.row_number().over(inside) - 1)
-            .drop("_hash", "_range", "_r", "_lower", *[f"_g{i}" for i in range(len(groups))]))
+    # A struct is not null even if its fields are, so the join and the window share one shuffle on it.
+    keyed = keyed.withColumn("_part", F.struct(*groups, F.shiftright("_hash", 64 - SPLIT_BITS).alias("_range")))
+    counts = keyed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    lower = (Window.partitionBy(*[F.col(f"_part.{g}") for g in groups]).orderBy("_part._range")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_lower"))
+    inside = Window.partitionBy("_part").orderBy("_hash")
+    return (keyed.join(offsets, "_part").withColumn("rank", F.col("_lower") + F.row_number().over(inside) - 1)
+            .drop("_hash", "_part", "_lower"))

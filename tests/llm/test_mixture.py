@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 from hypothesis import given, settings
@@ -63,6 +64,17 @@ def test_many_documents_of_many_lengths_fill_a_budget():
     assert sizes @ mixture.choose_counts(sizes, counts, 50_000_001) == 50_000_001
 
 
+def test_a_hundred_thousand_books_need_little_memory():
+    draw = np.random.default_rng(3)
+    sizes, counts = np.unique(draw.integers(131_073, 500_000, 100_000), return_counts=True)
+    budget = int(sizes @ counts) // 3
+    tracemalloc.start()
+    taken = mixture.choose_counts(sizes, counts, budget)
+    assert tracemalloc.get_traced_memory()[1] < 2 ** 30
+    tracemalloc.stop()
+    assert (taken <= counts).all() and sizes @ taken == budget
+
+
 def test_mix_of_odd_texts(odd_texts):
     sizes = materialize(odd_texts.select("doc_id", "source", "text", mixture.word_count().alias("size")))
     rows = mixture.mix_sources(sizes).collect()
