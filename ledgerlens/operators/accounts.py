@@ -141,3 +141,21 @@ def velocity_score(pay: DataFrame, lookback: int = 24) -> DataFrame:
         "largest", "recipients",
         (F.col("txns") >= 5).alias("high_velocity"), (F.col("total") >= 500000).alias("high_monetary"),
         velocity_score_column(F.col("txns"), F.col("total"), F.col("recipients")).alias("score"))
+
+
+def payment_rings(payments: DataFrame, members: DataFrame, least: int = 3) -> DataFrame:
+    """Profile of the account groups that ``payments`` join, one row for each of ``least`` accounts or more.
+
+    ``members`` is a stored table that gives each account ``id`` its ``ring``.
+    Roles are first settled per account, so no group is gathered in one place.
+    """
+    role = lambda party, sends: payments.select(F.col(party).alias("id"), F.lit(sends).alias("_sends"))
+    roles = role("nameorig", 1).unionByName(role("namedest", 0)).groupBy("id").agg(
+        F.max("_sends").alias("_sends"), (1 - F.min("_sends")).alias("_receives"))
+    sizes = members.join(roles, "id").groupBy("ring").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("_sends").cast("long").alias("senders"),
+        F.sum("_receives").cast("long").alias("recipients")).filter(F.col("accounts") >= least)
+    money = payments.join(members.withColumnRenamed("id", "nameorig"), "nameorig").groupBy("ring").agg(
+        F.count(F.lit(1)).alias("alerts"), F.sum("amount").cast("decimal(28,2)").alias("total"),
+        F.count_if(F.col("isfraud") == 1).alias("frauds"))
+    return sizes.join(money, "ring")

@@ -186,3 +186,25 @@ def centrality_ranking(vertices: DataFrame, scores: DataFrame, score_col: str, k
     if label is not None:
         s = s.filter(F.col("label") == label)
     return top_k(s.select("id", "label", *extra, score_col), k, [F.desc(score_col), F.asc("id")])
+
+
+def quarterly_projection(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A projection per quarter: its own crimes, with all persons, places and social links.
+
+    Takes a projection's tables; ``vertices`` also have ``crime_time``.
+    Returns vertices (``quarter``, ``id``, ``label``) and edges (``quarter``,
+    ``src``, ``dst``).  A quarter counts if a crime has a time in it, taken
+    without shifting time zones; crimes without a time are left out.
+    """
+    stored_time = F.to_utc_timestamp("crime_time", F.current_timezone())
+    crime = F.col("label") == "Crime"
+    dated = vertices.select("id", "label", F.when(crime, F.trunc(stored_time, "quarter")).alias("quarter")).filter(
+        ~crime | F.col("quarter").isNotNull())
+    quarters = [r["quarter"] for r in dated.select("quarter").dropna().distinct().collect()]
+    every = F.array(*[F.lit(q) for q in quarters]).cast("array<date>")
+    ends = [dated.select(F.col("id").alias(c), F.col("quarter").alias(f"_{c}")) for c in ("src", "dst")]
+    placed = (edges.select("src", "dst").join(ends[0], "src").join(ends[1], "dst")
+              .filter(F.coalesce(F.col("_src") == F.col("_dst"), F.lit(True))))
+    spread = lambda *own: F.explode(F.when(F.coalesce(*own).isNull(), every).otherwise(F.array(F.coalesce(*own))))
+    return (dated.select(spread("quarter").alias("quarter"), "id", "label"),
+            placed.select(spread("_src", "_dst").alias("quarter"), "src", "dst"))

@@ -91,11 +91,13 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, iterat
     and one partial-aggregated sum per target.  Ranks are stored between
     rounds, so the join shuffles them afresh and splits a hub's many arcs.
     """
-    base = 1.0 - damping
+    base = round(1.0 - damping, 15)  # 0.15 exactly, not 0.15000000000000002
     ids = vertices.select("id")
-    outdeg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # Stored, so that the join with it can split a hub's arcs.
+    outdeg = _cut(arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
     w = _cut(arcs.select("src", "dst").join(outdeg, "src")
              .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    release(outdeg)
     zeros = ids.select("id", F.lit(0.0).alias("c"))
     ranks = ids.select("id", F.lit(base).alias("pagerank"))
     for _ in range(iterations):

@@ -147,3 +147,21 @@ def community_subgraph(vertices: DataFrame, communities: DataFrame, labels: Data
     e = sent.select("src", "dst", "amount").join(s, "src").join(d, "dst")
     e = e.select("src", "dst", "amount", "src_in", "src_out", "src_role", "dst_in", "dst_out", "dst_role")
     return top_k(e, k, [F.desc("amount"), F.asc("src"), F.asc("dst")])
+
+
+def community_exits(vertices: DataFrame, communities: DataFrame, labels: DataFrame, sent: DataFrame,
+                    degrees: DataFrame, seed_tier: int = 2) -> DataFrame:
+    """Every outside bank that members of a labelled community pay, with the payers, amount, degrees and role."""
+    labelled = labels.filter(F.col("label").isNotNull()).select("community", "label")
+    members = communities.join(labelled, "community").join(vertices.select("id", "fatf_risk"), "id").select(
+        F.col("id").alias("src"), "community", "label", (F.col("fatf_risk") == seed_tier).alias("_seed"))
+    other = communities.select(F.col("id").alias("dst"), F.col("community").alias("_other"))
+    # Edges are unique per ordered pair, so each is a payer of its own.
+    exits = (sent.select("src", "dst", "amount").join(members, "src").join(other, "dst")
+             .filter(F.col("community") != F.col("_other")).groupBy("community", "label", F.col("dst").alias("id"))
+             .agg(F.count(F.lit(1)).alias("payers"), count_if(F.col("_seed")).alias("seed_payers"),
+                  F.sum("amount").alias("amount")))
+    role = endpoint_role(F.col("fatf_risk"), F.col("in_degree"), F.col("out_degree"), seed_tier)
+    return exits.join(vertices.select("id", "name", "country", "fatf_risk"), "id").join(degrees, "id").select(
+        "community", "label", "id", "name", "country", "payers", "seed_payers", "amount", "in_degree", "out_degree",
+        role.alias("role"))

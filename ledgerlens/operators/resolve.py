@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.bank_graph import edge_key
+from ledgerlens.session import materialize
 
 # Legal-form words removed by the suffix key: n.a. (dots optional), ltd, llc, inc, corp, ag, plc, branch.
 LEGAL_SUFFIX_PATTERN = r"(?<![a-z0-9])(n\.?a\.?|ltd|llc|inc|corp|ag|plc|branch)(?![a-z0-9])"
@@ -58,6 +59,27 @@ def alias_edges(vertices: DataFrame, min_suffix_key: int = 4, extra: DataFrame |
                        edge_key(F.col("src"), F.col("dst")).alias("edge_id"))
 
 
+def star_links(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Links (``src``, ``dst``) from the smallest id of each group with equal non-null ``keys`` to its other ids.
+
+    Chains over these links join the same ids as all pairs of a group would,
+    with one link per row.  The smallest ids are stored first, so that a join
+    with them can split a group that holds a large share of the rows.
+    """
+    keyed = rows.dropna(subset=["id", *keys]).select("id", *keys)
+    smallest = materialize(keyed.groupBy(*keys).agg(F.min("id").alias("src"), F.max("id").alias("_last"))
+                           .filter(F.col("src") < F.col("_last")).drop("_last"), "group-centres")
+    return keyed.join(smallest, keys).filter(F.col("id") != F.col("src")).select("src", F.col("id").alias("dst"))
+
+
+def alias_links(vertices: DataFrame, min_suffix_key: int = 4) -> DataFrame:
+    """Links over which banks reach exactly the banks that chains of ``alias_edges`` join, one or two per bank."""
+    strict, suffix = strict_key(F.col("name")), suffix_key(F.col("name"))
+    keyed = vertices.select("id", "country", F.when(strict != "", strict).alias("strict"),
+                            F.when(F.length(suffix) >= min_suffix_key, suffix).alias("suffix"))
+    return star_links(keyed, ["country", "strict"]).unionByName(star_links(keyed, ["country", "suffix"]))
+
+
 def duplicate_vertices(vertices: DataFrame, aliases: DataFrame) -> DataFrame:
     """Vertices whose exact non-null name is shared by another vertex, with group size and aliases.
 

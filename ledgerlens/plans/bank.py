@@ -23,7 +23,8 @@ from ledgerlens.session import fresh_dir, materialize
 from ledgerlens.sources.connections import connections_load
 from ledgerlens.sources.sinks import write_run_table
 from ledgerlens.sources.tables import read_table
-from ledgerlens.sources.wires import prepare_wires, wire_ingest as curate_wires
+from ledgerlens.sources.wires import CURATED_WIRE_COLUMNS, prepare_wires, risk_at_date as retier
+from ledgerlens.sources.wires import wire_ingest as curate_wires
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -97,6 +98,13 @@ def wire_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     return write_run_table(spark, curated, "wires", out_dir)
 
 
+def risk_at_date(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every wire line with the country tiers in force on its date; writes the whole lines as table ``wires_at_date``."""
+    lines = retier(BankGraph(spark, folder).wires, read_table(spark, folder, "country_risk"))
+    table = write_run_table(spark, lines.select(*CURATED_WIRE_COLUMNS, "hindsight"), "wires_at_date", out_dir)
+    return table.select("row_id", "begin_date", "originator_risk", "beneficiary_risk", "combined_risk", "hindsight")
+
+
 def wire_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Date range, distinct senders and receivers, value and risky lines."""
     return wire_rules.wire_summary(BankGraph(spark, folder).wires)
@@ -166,6 +174,19 @@ def alias_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None)
         "src", "dst", "rel", "resolution_tier")
 
 
+def resolved_entities(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Money flows and hidden structuring of banks taken together with their aliases; writes table ``bank_entities``."""
+    g = BankGraph(spark, folder)
+    groups = ga.connected_components(g.vertices, resolve.alias_links(g.vertices)).withColumnRenamed("component", "entity")
+    return wire_rules.entity_flows(g.wires, write_run_table(spark, groups, "bank_entities", out_dir))
+
+
+def community_exits(spark: SparkSession, folder: str) -> DataFrame:
+    """Where money leaves the labelled communities: each outside bank that their members pay."""
+    g = BankGraph(spark, folder)
+    return nr.community_exits(g.vertices, g.communities, g.community_labels, g.sent, g.degrees)
+
+
 def degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer in- and out-degree and alias links per bank."""
     return BankGraph(spark, folder).degrees
@@ -393,6 +414,17 @@ k AS (SELECT *, sum(amount_transactions::DECIMAL(18, 2)) OVER (PARTITION BY orig
 SELECT originator_bank_id, originator_bank, max(total_30d)::DOUBLE AS peak_30d, count(*) AS lines
 FROM k WHERE total_30d > 20000 GROUP BY originator_bank_id, originator_bank"""
 
+RISK_AT_DATE_SQL = WIRES_CTE + """,
+dated AS (SELECT w.row_id, max(c.tier) FILTER (WHERE upper(trim(c.code)) = w.o_iso) AS o,
+                max(c.tier) FILTER (WHERE upper(trim(c.code)) = w.b_iso) AS b
+         FROM w JOIN country_risk c ON upper(trim(c.code)) IN (w.o_iso, w.b_iso) AND c.listed_on <= w.bdate GROUP BY 1),
+t AS (SELECT w.row_id, w.bdate, w.combined_risk AS whole,
+             CASE WHEN w.bdate IS NULL THEN w.originator_risk ELSE coalesce(dated.o, 1) END AS o,
+             CASE WHEN w.bdate IS NULL THEN w.beneficiary_risk ELSE coalesce(dated.b, 1) END AS b
+      FROM w LEFT JOIN dated USING (row_id))
+SELECT row_id, bdate AS begin_date, o::INT AS originator_risk, b::INT AS beneficiary_risk,
+       greatest(o, b)::INT AS combined_risk, greatest(o, b) < whole AS hindsight FROM t"""
+
 BANK_TRANSFER_EDGES_SQL = WIRES_CTE + """
 SELECT originator_bank_id AS src, beneficiary_bank_id AS dst, 'SENT_TO' AS rel,
        arg_max_null(amount_transactions, row_id) AS amount, arg_max_null(bdate, row_id) AS date,
@@ -431,3 +463,20 @@ SELECT filer_org_name_id, entity_b_id, min(connection_id) AS connection_id, coun
        upper(trim(arg_min_null(entity_b_iso, connection_id))) AS entity_b_iso,
        entity_b_id IN (SELECT id FROM bv) AS in_graph
 FROM bank_connections GROUP BY filer_org_name_id, entity_b_id"""
+
+COMMUNITY_EXITS_SQL = WIRES_CTE + _VERTICES_CTE + """,
+c AS (SELECT *, coalesce(split_part(name, ' ', 1), id) AS community FROM bv),
+l AS (SELECT community, CASE WHEN bool_or(name LIKE '%Harbour%') THEN 'harbour_cluster'
+                             WHEN bool_or(name LIKE '%Capital%') AND bool_or(name LIKE '%Trust%') THEN 'capital_trust_cluster'
+                             ELSE 'other_risk_' || community END AS label
+      FROM c WHERE fatf_risk = 2 GROUP BY community),
+e AS (SELECT originator_bank_id AS src, beneficiary_bank_id AS dst, arg_max_null(amount_transactions, row_id) AS amount
+      FROM w GROUP BY 1, 2),
+x AS (SELECT a.community, b.id, count(*) AS payers, count(*) FILTER (WHERE a.fatf_risk = 2) AS seed_payers,
+             sum(e.amount) AS amount
+      FROM e JOIN c a ON a.id = e.src JOIN c b ON b.id = e.dst WHERE a.community <> b.community GROUP BY 1, 2),
+d AS (SELECT c.id, (SELECT count(*) FROM e WHERE e.dst = c.id) AS in_degree,
+             (SELECT count(*) FROM e WHERE e.src = c.id) AS out_degree FROM c)
+SELECT x.community, l.label, x.id, c.name, c.country, payers, seed_payers, x.amount, in_degree, out_degree,
+       CASE WHEN c.fatf_risk = 2 THEN 'seed' WHEN out_degree = 0 AND in_degree > 1 THEN 'sink' ELSE 'intermediary' END AS role
+FROM x JOIN l USING (community) JOIN c ON c.id = x.id JOIN d ON d.id = x.id"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import case_graph as cg
 from ledgerlens.operators.bank_graph import graph_stats as stats
 from ledgerlens.operators import graph_algorithms as ga
+from ledgerlens.operators.resolve import star_links
 from ledgerlens.plans.bank import BankGraph
 from ledgerlens.session import fresh_dir, materialize
 from ledgerlens.sources.cases import case_graph_load as split_case_graph
@@ -118,6 +119,32 @@ def case_betweenness_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("rank", "id", "label", "name", "betweenness")
 
 
+def influence_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person's PageRank in each quarter's case graph, and its growth since the quarter before.
+
+    One run ranks all quarters: a vertex is a (quarter, id) pair.
+    """
+    v, kept, _ = _graph(spark, folder)
+    qv, qe = (materialize(t, "quarterly-graph") for t in cg.quarterly_projection(*cg.projection(v, kept)))
+    at = lambda c: F.struct("quarter", F.col(c).alias("id"))
+    ranks = ga.pagerank(qv.select(at("id").alias("id")), cg.symmetric_arcs(qe.select(at("src").alias("src"),
+                                                                                    at("dst").alias("dst"))))
+    persons = ranks.select("id.*", "pagerank").join(qv.filter("label = 'Person'").select("quarter", "id"), ["quarter", "id"])
+    before = F.lag("pagerank").over(Window.partitionBy("id").orderBy("quarter"))
+    return persons.select("quarter", "id", "pagerank", (F.col("pagerank") / before).alias("growth"))
+
+
+def person_resolution(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Person records of one human: equal full names that share a phone or an address; written as ``identities``."""
+    v, kept, _ = _graph(spark, folder)
+    persons = v.filter("label = 'Person'").select("id", "name", "surname")
+    contacts = kept.filter(F.col("rel").isin("HAS_PHONE", "CURRENT_ADDRESS")).select(F.col("src").alias("id"), "rel", "dst")
+    links = star_links(persons.join(contacts, "id"), ["rel", "dst", "name", "surname"])
+    found = materialize(ga.connected_components(persons, links).withColumnRenamed("component", "identity"), "identities")
+    sizes = materialize(found.groupBy("identity").agg(F.count(F.lit(1)).alias("records")), "identity-sizes")
+    return write_run_table(spark, found.join(sizes, "identity").select("id", "identity", "records"), "identities", out_dir)
+
+
 def _case_graph_stats(spark: SparkSession, folder: str):
     """(vertices, kept edges) of the case graph."""
     v, kept, _ = _graph(spark, folder)

@@ -9,13 +9,15 @@ through ``sources.ledger.payments``, reading only the columns it needs.  The
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.signals import fresh, mismatch, mule_rule, wipe
 from ledgerlens.operators import accounts, profile, rules, scoring
-from ledgerlens.session import fresh_dir
+from ledgerlens.operators.graph_algorithms import connected_components
+from ledgerlens.session import fresh_dir, materialize
 from ledgerlens.sources.ledger import ledger_ingest as split_ledger
 from ledgerlens.sources.ledger import payments
-from ledgerlens.sources.sinks import write_table
+from ledgerlens.sources.sinks import write_run_table, write_table
 from ledgerlens.sources.tables import read_table
 
 SIGNAL_COLS = ["type", "amount", "newbalanceorig", "oldbalancedest", "newbalancedest", "isfraud"]
@@ -482,6 +484,15 @@ def mule_alerts(spark: SparkSession, folder: str) -> DataFrame:
                                           mismatch().alias("mismatch"), "isfraud")
 
 
+def mule_rings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Groups of three or more accounts joined by mule alerts; writes each account's ring as table ``account_rings``."""
+    alerts = materialize(mule_alerts(spark, folder).select("txn_id", "nameorig", "namedest", "amount", "isfraud"), "alerts")
+    links = alerts.select(F.col("nameorig").alias("src"), F.col("namedest").alias("dst"))
+    accounts_of = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    members = connected_components(accounts_of, links).withColumnRenamed("component", "ring")
+    return accounts.payment_rings(alerts, write_run_table(spark, members, "account_rings", out_dir))
+
+
 MULE_ALERTS_SQL = PAYMENTS_CTE + """
 SELECT txn_id, step, type, amount, nameorig, namedest, wipe, fresh, mism AS mismatch, isfraud FROM sc WHERE mule"""
 

@@ -59,6 +59,27 @@ def attach_country_risk(wires: DataFrame, country_risk: DataFrame) -> DataFrame:
             .withColumn("combined_risk", F.greatest("originator_risk", "beneficiary_risk").cast("int")))
 
 
+def risk_at_date(wires: DataFrame, country_risk: DataFrame) -> DataFrame:
+    """Prepared wire lines with the tiers that the watch list gave their countries on their own date.
+
+    A listing counts from its ``listed_on`` date on; one without a date never
+    does.  Lines without a date keep their tiers.  ``hindsight`` marks lines
+    that were less risky on their date than by the whole list.
+    """
+    listed = F.broadcast(country_risk.groupBy(norm_code("code").alias("code")).agg(
+        F.collect_set(F.struct("listed_on", "tier")).alias("listings")))
+    out = wires.withColumnRenamed("combined_risk", "_whole")
+    for side in ("originator", "beneficiary"):
+        then = F.array_max(F.transform(F.filter("_listings", lambda l: l["listed_on"] <= F.col("begin_date")),
+                                       lambda l: l["tier"]))
+        codes = listed.select(F.col("code").alias("_code"), F.col("listings").alias("_listings"))
+        out = out.join(codes, F.col(f"{side}_iso") == F.col("_code"), "left").withColumn(
+            f"{side}_risk", F.when(F.col("begin_date").isNull(), F.col(f"{side}_risk"))
+            .otherwise(F.coalesce(then, F.lit(1))).cast("int")).drop("_code", "_listings")
+    out = out.withColumn("combined_risk", F.greatest("originator_risk", "beneficiary_risk"))
+    return out.withColumn("hindsight", F.col("combined_risk") < F.col("_whole")).drop("_whole")
+
+
 def prepare_wires(raw: DataFrame, country_risk: DataFrame) -> DataFrame:
     """Every report line with parsed dates, normalised codes, risk tiers and filled counts.
 
