@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.accounts import top_k
+from ledgerlens.operators.bank_graph import graph_project
 from ledgerlens.sources.cases import UNLABELED
 
 SOCIAL_RELS = ("KNOWS", "KNOWS_PHONE", "KNOWS_SN", "FAMILY_REL")
@@ -163,20 +164,9 @@ def connection_profile(vertices: DataFrame, edges: DataFrame, selection=("x00000
     return inc.join(lab, "n").groupBy("neighbour_label", "rel").agg(F.count(F.lit(1)).cast("bigint").alias("edges"))
 
 
-def projection(vertices: DataFrame, edges: DataFrame, labels=PROJECTION_LABELS, rels=PROJECTION_RELS):
-    """The crime, place and social subgraph: (vertices, edges) restricted by label and edge type."""
-    v = vertices.filter(F.col("label").isin(*labels))
-    ids = v.select("id")
-    e = (edges.filter(F.col("rel").isin(*rels))
-         .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-         .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-    return v, e
-
-
-def symmetric_arcs(edges: DataFrame) -> DataFrame:
-    """Each edge in both directions as arcs (src, dst); a self-loop once."""
-    return edges.select("src", "dst").unionByName(
-        edges.filter(F.col("src") != F.col("dst")).select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+def projection(vertices: DataFrame, edges: DataFrame, orientation: str = "NATURAL") -> tuple[DataFrame, DataFrame]:
+    """The crime, place and social subgraph; 'UNDIRECTED' gives each edge as arcs in both directions, a self-loop once."""
+    return graph_project(vertices, edges, PROJECTION_LABELS, dict.fromkeys(PROJECTION_RELS, orientation), ("edge_id",))
 
 
 def centrality_ranking(vertices: DataFrame, scores: DataFrame, score_col: str, k: int = 20,
@@ -193,7 +183,7 @@ def quarterly_projection(vertices: DataFrame, edges: DataFrame) -> tuple[DataFra
 
     Takes a projection's tables; ``vertices`` also have ``crime_time``.
     Returns vertices (``quarter``, ``id``, ``label``) and edges (``quarter``,
-    ``src``, ``dst``).  A quarter counts if a crime has a time in it, taken
+    ``src``, ``dst``, one for each given arc).  A quarter counts if a crime has a time in it, taken
     without shifting time zones; crimes without a time are left out.
     """
     stored_time = F.to_utc_timestamp("crime_time", F.current_timezone())

@@ -8,16 +8,21 @@ loops are closed with a two-column equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.accounts import top_k
 from ledgerlens.operators.bank_graph import undirected_incidence
 from ledgerlens.session import materialize
 
-#: Times that edges on no loop are dropped before loops are searched; more would only save work.
+#: Times that edges on no large loop are dropped before loops are searched; more would only save work.
 TRIMS = 2
 
+#: Edges of a bank, each way, over which a first bound for the largest loops is sought.
+FEW = 8
+
 
 def seeds_of(vertices: DataFrame, seed_tier: int = 2) -> DataFrame:
     return vertices.filter(F.col("fatf_risk") == seed_tier)
@@ -125,45 +130,72 @@ def seed_paths(vertices: DataFrame, edges: DataFrame, target: DataFrame, seed_ti
         F.when(F.col("hops").isNull(), "NOT CONNECTED").otherwise("CONNECTED").alias("status"))
 
 
+def _closed_walks(edges: DataFrame, least: Decimal) -> DataFrame:
+    """Closed walks of 2 to 4 different edges (``anchor_id``, ``hops``, ``path``, ``total``) that total ``least`` or more.
+
+    Two-hop walks are built once and closed against single edges (3 hops) or
+    against two-hop walks (4 hops) with an equi-join on (end, start).  Those
+    that the best edges at both ends cannot lift to ``least`` are left out.
+    """
+    into = edges.groupBy(F.col("dst").alias("a")).agg(F.max("amount").alias("_in"))
+    out = edges.groupBy(F.col("src").alias("c")).agg(F.max("amount").alias("_out"))
+    e1 = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("amount").alias("x1")).join(into, "a")
+    e2 = edges.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("amount").alias("x2")).join(out, "c")
+    two = (e1.join(e2, "b").filter(~((F.col("a") == F.col("b")) & (F.col("b") == F.col("c"))))
+           .filter(F.col("x1") + F.col("_in") + F.col("x2") + F.col("_out") >= F.lit(least)))
+    two = two.select("a", "b", "c", (F.col("x1") + F.col("x2")).alias("x"))
+    back = edges.select(F.col("src").alias("c"), F.col("dst").alias("a"), F.col("amount").alias("y"))
+    half = two.select(F.col("a").alias("c"), F.col("b").alias("d"), F.col("c").alias("a"), F.col("x").alias("y"))
+
+    def closed(walks: DataFrame, path: list[str], total: Column) -> DataFrame:
+        steps = [F.struct(F.col(x).alias("s"), F.col(y).alias("t")) for x, y in zip(path, [*path[1:], "a"], strict=True)]
+        return (walks.filter(F.array_size(F.array_distinct(F.array(*steps))) == len(path))
+                .select(F.col("a").alias("anchor_id"), F.lit(len(path)).alias("hops"), F.array(*path).alias("path"),
+                        total.cast("decimal(20,2)").alias("total")))
+
+    found = (closed(two.filter(F.col("c") == F.col("a")), ["a", "b"], F.col("x"))
+             .unionByName(closed(two.join(back, ["c", "a"]), ["a", "b", "c"], F.col("x") + F.col("y")))
+             .unionByName(closed(two.join(half, ["c", "a"]), ["a", "b", "c", "d"], F.col("x") + F.col("y"))))
+    return found.filter(F.col("total") >= F.lit(least))
+
+
+def _within_reach(edges: DataFrame, least: Decimal) -> DataFrame:
+    """Edges that up to three more can close to a walk of ``least`` or more, by the best edges around their ends."""
+
+    def best(start: str, end: str) -> DataFrame:
+        """Per vertex, the most that one and that two edges from it carry."""
+        one = edges.groupBy(F.col(start).alias("v")).agg(F.max("amount").alias("one"))
+        on = edges.join(one.select(F.col("v").alias(end), F.col("one").alias("next")), end, "left")
+        return materialize(on.groupBy(F.col(start).alias("v")).agg(
+            F.max("amount").alias("one"), F.max(F.col("amount") + F.coalesce("next", F.lit(0))).alias("two")), "best-edges")
+
+    out = best("src", "dst").select(F.col("v").alias("dst"), F.col("one").alias("out1"), F.col("two").alias("out2"))
+    into = best("dst", "src").select(F.col("v").alias("src"), F.col("one").alias("in1"), F.col("two").alias("in2"))
+    rest = F.least(F.col("out2") + F.col("in1"), F.col("out1") + F.col("in2"))
+    return materialize(edges.join(out, "dst").join(into, "src").filter(F.col("amount") + rest >= F.lit(least))
+                       .select("src", "dst", "amount"), "loop-edges")
+
+
 def cycles(vertices: DataFrame, sent: DataFrame, over: float = 10000, k: int = 10) -> DataFrame:
     """Directed closed walks of 2 to 4 large transfers, one row per starting position; the k largest totals.
 
-    Edges are filtered by amount first, and those that lead from a bank that
-    nothing reaches, or to one that nothing leaves, are dropped repeatedly:
-    they lie on no loop.  Two-hop walks are built once and
-    closed against single edges (3 hops) or against two-hop walks (4 hops)
-    with an equi-join on (end, start).  Edges are unique per ordered pair,
-    so distinct edges means distinct (src, dst) pairs.
+    Branch and bound: loops over the few largest edges of each bank give a
+    total that the k-th largest reaches at least.  Edges that cannot be part
+    of such a loop are dropped, round by round, before all others are formed;
+    so a hub's many edges are never all combined.  Edges are unique per ordered
+    pair.  Money is added as decimals, so all starts of a loop tie.
     """
-    e = materialize(sent.filter(F.col("amount") > over).select("src", "dst", "amount"), "loop-edges")
+    e = materialize(sent.select("src", "dst", F.col("amount").cast("decimal(18,2)").alias("amount"))
+                    .filter(F.col("amount") > over), "loop-edges")
+    place = lambda end, other: F.row_number().over(Window.partitionBy(end).orderBy(F.desc("amount"), other))
+    few = (e.withColumn("_n", place("src", "dst")).filter(F.col("_n") <= FEW)
+           .withColumn("_n", place("dst", "src")).filter(F.col("_n") <= FEW).drop("_n"))
+    known = [r["total"] for r in _closed_walks(materialize(few, "largest-edges"), Decimal(0)).select("total")
+             .orderBy(F.desc("total")).limit(k).collect()]
+    least = known[-1] if len(known) == k else Decimal(0)
     for _ in range(TRIMS):
-        e = materialize(e.join(e.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-                        .join(e.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"), "loop-edges")
-    e1 = e.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("amount").alias("x1"))
-    e2 = e.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("amount").alias("x2"))
-    two = e1.join(e2, "b").filter(~((F.col("a") == F.col("b")) & (F.col("b") == F.col("c"))))
-    # 2 hops: a → b → a over two different edges.
-    c2 = two.filter(F.col("c") == F.col("a")).filter(F.col("a") != F.col("b")).select(
-        F.col("a").alias("anchor_id"), F.lit(2).alias("hops"), F.array("a", "b").alias("path"),
-        (F.col("x1") + F.col("x2")).alias("total"))
-    # 3 hops: a → b → c, then c → a.
-    back = e.select(F.col("src").alias("c"), F.col("dst").alias("a"), F.col("amount").alias("x3"))
-    c3 = (two.join(back, ["c", "a"])
-          .filter(F.array_size(F.array_distinct(F.array(
-              F.concat_ws(">", "a", "b"), F.concat_ws(">", "b", "c"), F.concat_ws(">", "c", "a")))) == 3)
-          .select(F.col("a").alias("anchor_id"), F.lit(3).alias("hops"), F.array("a", "b", "c").alias("path"),
-                  (F.col("x1") + F.col("x2") + F.col("x3")).alias("total")))
-    # 4 hops: a → b → c and c → d → a.
-    half = two.select(F.col("a").alias("c"), F.col("b").alias("d"), F.col("c").alias("a"),
-                      F.col("x1").alias("x3"), F.col("x2").alias("x4"))
-    c4 = (two.join(half, ["c", "a"])
-          .filter(F.array_size(F.array_distinct(F.array(
-              F.concat_ws(">", "a", "b"), F.concat_ws(">", "b", "c"), F.concat_ws(">", "c", "d"),
-              F.concat_ws(">", "d", "a")))) == 4)
-          .select(F.col("a").alias("anchor_id"), F.lit(4).alias("hops"), F.array("a", "b", "c", "d").alias("path"),
-                  (F.col("x1") + F.col("x2") + F.col("x3") + F.col("x4")).alias("total")))
-    allc = c2.unionByName(c3).unionByName(c4)
-    top = allc.orderBy(F.desc("total"), F.asc("anchor_id"), F.asc("hops"), F.asc("path")).limit(k)
+        e = _within_reach(e, least)
+    top = _closed_walks(e, least).orderBy(F.desc("total"), F.asc("anchor_id"), F.asc("hops"), F.asc("path")).limit(k)
     names = vertices.select("id", "name")
     # Names for at most k short paths: explode, look up, and re-assemble in order.
     exploded = top.select("anchor_id", "hops", "path", "total", F.posexplode("path").alias("pos", "id"))
@@ -171,7 +203,8 @@ def cycles(vertices: DataFrame, sent: DataFrame, over: float = 10000, k: int = 1
              .groupBy("anchor_id", "hops", "path", "total")
              .agg(F.sort_array(F.collect_list(F.struct("pos", "name"))).alias("pn")))
     named = named.select("anchor_id", F.col("hops").cast("int").alias("hops"), "path",
-                         F.transform("pn", lambda x: x["name"]).alias("names"), "total",
+                         F.transform("pn", lambda x: x["name"]).alias("names"),
+                         F.col("total").cast("double").alias("total"),
                          F.round(F.col("total").cast("decimal(38,6)") / F.col("hops"), 0).cast("double")
                          .alias("mean_hop"))
     return top_k(named, k, [F.desc("total"), F.asc("anchor_id"), F.asc("hops"), F.asc("path")])

@@ -226,105 +226,113 @@ def sampled_betweenness(vertices: DataFrame, edges: DataFrame, samples: int = 64
 
 # --- Louvain communities ---------------------------------------------------------
 
-def _modularity(adj: DataFrame, comm: DataFrame, two_m: float) -> float:
-    """Q = Σ_c [in(c) / 2m − (tot(c) / 2m)²] over symmetric weighted rows (u, v, w)."""
-    cu = comm.select(F.col("node").alias("u"), F.col("c").alias("cu"))
-    cv = comm.select(F.col("node").alias("v"), F.col("c").alias("cv"))
-    rows = adj.join(cu, "u").join(cv, "v")
-    per = rows.groupBy("cu").agg(F.sum(F.when(F.col("cu") == F.col("cv"), F.col("w")).otherwise(0.0)).alias("inn"),
-                                 F.sum("w").alias("tot"))
-    q = per.agg(F.sum(F.col("inn") / two_m - (F.col("tot") / two_m) ** 2).alias("q")).first()["q"]
-    return float(q or 0.0)
-
-
-def _local_moves(adj: DataFrame, comm: DataFrame, deg: DataFrame, two_m: float, level: int,
-                 least: float, max_rounds: int, seed: int) -> tuple[DataFrame, bool]:
-    """Move vertices to the neighbouring community with the best modularity gain.
-
-    Each round only a hash-chosen half of the vertices may move (simultaneous
-    moves of neighbours oscillate), ties go to the smallest community id, and
-    a round is kept only if it raises modularity.  Ends after two rounds in a
-    row that raise it by less than ``least``; raises if ``max_rounds`` are not
-    enough for that.
+def _settle(adj: DataFrame, start: DataFrame, two_m: int, loops: int, seed: int,
+            max_rounds: int) -> tuple[DataFrame, bool, float]:
+    """Move vertices to neighbouring communities until no single move raises modularity.
+
+    ``adj`` has symmetric rows (``u``, ``v``, ``w``), ``start`` (``node``,
+    ``c``, ``k``: degree).  A round moves a hashed share of the vertices that
+    would gain, and always the one that would gain most.  Moves at once can
+    spoil each other; a round that does not raise modularity is taken back and
+    the share halved.  In the end the best vertex moves alone, which always
+    helps, so only a true optimum ends the rounds.  Weights are whole numbers
+    and gains are compared times 2m², so nothing is lost to rounding.
+    Returns the stored communities, whether anyone moved, and the modularity.
     """
-    m = two_m / 2.0
-    q = _modularity(adj, comm, two_m)
-    moved_any = False
-    idle = 0
+    state, kept, best, halvings, moved, spent = start, None, None, 1, False, []
     for r in range(max_rounds):
-        if idle >= 2:
-            return comm, moved_any
-        tot = comm.join(deg, "node").groupBy("c").agg(F.sum("k").alias("tot"))
-        kin = (adj.filter(F.col("u") != F.col("v"))
-               .join(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")), "v")
-               .groupBy("u", "cv").agg(F.sum("w").alias("kin")))
-        me = comm.select(F.col("node").alias("u"), F.col("c").alias("ca")).join(
-            deg.select(F.col("node").alias("u"), "k"), "u")
-        cand = kin.join(me, "u")
-        own = cand.groupBy("u").agg(F.sum(F.when(F.col("cv") == F.col("ca"), F.col("kin")).otherwise(0.0))
-                                    .alias("kin_a"))
-        ta = tot.select(F.col("c").alias("ca"), F.col("tot").alias("tot_a"))
-        tb = tot.select(F.col("c").alias("cv"), F.col("tot").alias("tot_b"))
-        gain = ((F.col("kin") - F.col("kin_a")) / m
-                - F.col("k") * (F.col("tot_b") - F.col("tot_a") + F.col("k")) / (2.0 * m * m))
-        scored = (cand.filter(F.col("cv") != F.col("ca")).join(own, "u").join(ta, "ca").join(tb, "cv")
-                  .withColumn("gain", gain).filter(F.col("gain") > 1e-12)
-                  .filter(F.pmod(F.xxhash64("u", F.lit(seed), F.lit(level), F.lit(r)), F.lit(2)) == 0))
-        best = scored.groupBy("u").agg(F.max("gain").alias("g"))
-        moves = _cut(scored.join(best, "u").filter(F.col("gain") == F.col("g"))
-                     .groupBy("u").agg(F.min("cv").alias("new_c")))
-        if moves.isEmpty():
-            release(moves)
-            idle += 1
-            continue
-        new_comm = _cut(comm.join(moves.withColumnRenamed("u", "node"), "node", "left")
-                        .select("node", F.coalesce("new_c", "c").alias("c")))
-        new_q = _modularity(adj, new_comm, two_m)
-        idle = idle + 1 if new_q < q + least else 0
-        if new_q > q + 1e-12:
-            release(comm, moves)
-            comm, q, moved_any = new_comm, new_q, True
+        totals = state.groupBy("c").agg(F.sum("k").alias("t"))
+        now = _cut(state.join(totals, "c").select("node", "c", "k", "t"))
+        near = (adj.filter(F.col("u") != F.col("v"))
+                .join(now.select(F.col("node").alias("v"), F.col("c").alias("b"), F.col("t").alias("tb")), "v")
+                .groupBy("u", "b").agg(F.sum("w").alias("w"), F.first("tb").alias("tb")))
+        score = F.lit(float(two_m)) * F.col("w") - F.col("k").cast("double") * F.col("tb")
+        other = F.col("b") != F.col("c")
+        seen = (now.join(near, F.col("node") == F.col("u"), "left").groupBy("node", "c", "k", "t")
+                .agg(F.coalesce(F.sum(F.when(~other, F.col("w"))), F.lit(0)).alias("own"),
+                     F.min(F.when(other, F.struct((-score).alias("loss"), F.col("b").alias("to")))).alias("best")))
+        gain = (-F.col("best.loss") - F.lit(float(two_m)) * F.col("own")
+                + F.col("k").cast("double") * (F.col("t") - F.col("k")))
+        seen = _cut(seen.select("node", "c", "k", "t", "own", F.col("best.to").alias("to"), gain.alias("gain")))
+        release(now)
+        square = F.sum(F.col("k").cast("decimal(19,0)") * F.col("t").cast("decimal(19,0)"))
+        inside, squares = seen.agg(F.sum("own"), square).first()
+        quality = two_m * (int(inside) + loops) - int(squares)
+        if best is None or quality > best:
+            spent += [kept] if kept is not None else []
+            moved, halvings = best is not None, max(1, halvings - 1)
+            kept, best = seen, quality
+            top = kept.filter("gain > 0").orderBy(F.desc("gain"), "node").select("node").first()
+            if top is None:
+                release(*spent)
+                return kept.select("node", "c", "k"), moved, best / two_m ** 2
         else:
-            release(new_comm, moves)
+            release(seen)
+            halvings += 1
+        goes = (F.col("gain") > 0) & ((F.pmod(F.xxhash64("node", F.lit(seed), F.lit(r)), F.lit(1 << min(halvings, 40))) == 0)
+                                      | (F.col("node") == F.lit(top["node"])))
+        state = kept.select("node", F.when(goes, F.col("to")).otherwise(F.col("c")).alias("c"), "k")
     raise RuntimeError(f"communities did not settle in {max_rounds} rounds")
 
 
-def louvain(vertices: DataFrame, edges: DataFrame, least: float = 1e-3, max_rounds: int = 200, seed: int = 42) -> DataFrame:
+def louvain(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000, seed: int = 42) -> DataFrame:
     """Modularity communities (Blondel et al., 2008) on the undirected, unit-weight graph.
 
-    Local moving and contraction alternate until a level moves nobody; a level
-    ends once its rounds raise modularity by less than ``least``.  Raises if
-    that takes more than ``max_rounds``.
-    Self-loops of the input are ignored; parallel edges add weight.  Each
-    community is named by its smallest vertex id.  Returns (id, community,
-    modularity).
+    Vertices move until none gains, communities become the vertices of a
+    smaller graph, and so on until no two communities gain by joining.  The
+    original vertices are then tried again from there, until neither a move
+    nor a merge raises modularity.  Parallel edges add weight and self-loops
+    count to their vertex.  Each community is named by its smallest vertex id.
+    Returns (id, community, modularity).
     """
-    e = edges.filter(F.col("src") != F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    adj = _cut(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-               .groupBy("u", "v").agg(F.count(F.lit(1)).cast("double").alias("w")))
-    two_m = float(adj.agg(F.sum("w")).first()[0] or 0.0)
-    member = vertices.select(F.col("id"), F.col("id").alias("node"))
-    if two_m == 0:
-        return member.select("id", F.col("id").alias("community"), F.lit(0.0).alias("modularity"))
-    nodes = vertices.select(F.col("id").alias("node"))
-    q = 0.0
-    for level in range(max_rounds):
-        deg = adj.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("k"))
-        deg = nodes.join(deg, "node", "left").select("node", F.coalesce("k", F.lit(0.0)).alias("k"))
-        comm = _cut(nodes.select("node", F.col("node").alias("c")))
-        comm, moved = _local_moves(adj, comm, deg, two_m, level, least, max_rounds, seed)
-        if not moved:
+    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    whole = _cut(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+                 .groupBy("u", "v").agg(F.count(F.lit(1)).alias("w")))
+    two_m = int(whole.agg(F.sum("w")).first()[0] or 0)
+    if not two_m:
+        return vertices.select("id", F.col("id").alias("community"), F.lit(0.0).alias("modularity"))
+    degree = whole.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("k"))
+    start = _cut(vertices.select(F.col("id").alias("node")).distinct().join(degree, "node", "left")
+                 .select("node", F.col("node").alias("c"), F.coalesce("k", F.lit(0)).alias("k")))
+    first = True
+    while True:
+        loops = int(whole.filter("u = v").agg(F.sum("w")).first()[0] or 0)
+        member, moved, quality = _settle(whole, start, two_m, loops, seed, max_rounds)
+        if not moved and not first:
             break
-        before, member = member, _cut(member.join(comm, "node").select("id", F.col("c").alias("node")))
-        release(before)
-        cu = comm.select(F.col("node").alias("u"), F.col("c").alias("cu"))
-        cv = comm.select(F.col("node").alias("v"), F.col("c").alias("cv"))
-        before, adj = adj, _cut(adj.join(cu, "u").join(cv, "v").groupBy(F.col("cu").alias("u"), F.col("cv").alias("v"))
-                                .agg(F.sum("w").alias("w")))
-        release(before)
-        nodes = comm.select(F.col("c").alias("node")).distinct()
-        q = _modularity(adj, nodes.select("node", F.col("node").alias("c")), two_m)
-    else:
-        raise RuntimeError(f"communities did not settle in {max_rounds} levels")
-    names = member.groupBy("node").agg(F.min("id").alias("community"))
-    return member.join(names, "node").select("id", "community", F.lit(q).alias("modularity"))
+        adj, level = whole, member
+        while moved or first:
+            first = False
+            of = lambda c: level.select(F.col("node").alias(c), F.col("c").alias(f"_{c}"))
+            adj = _cut(adj.join(of("u"), "u").join(of("v"), "v").groupBy(F.col("_u").alias("u"), F.col("_v").alias("v"))
+                       .agg(F.sum("w").alias("w")))
+            nodes = level.groupBy("c").agg(F.sum("k").alias("k")).select(F.col("c").alias("node"), "c", "k")
+            loops = int(adj.filter("u = v").agg(F.sum("w")).first()[0] or 0)
+            level, moved, quality = _settle(adj, nodes, two_m, loops, seed, max_rounds)
+            if moved:
+                member = _cut(member.join(level.select(F.col("node").alias("c"), F.col("c").alias("_c")), "c")
+                              .select("node", F.col("_c").alias("c"), "k"))
+        start = member
+    names = member.groupBy("c").agg(F.min("node").alias("community"))
+    return member.join(names, "c").select(F.col("node").alias("id"), "community", F.lit(quality).alias("modularity"))
+
+
+def grouping_quality(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """How well ``groups`` (``id``, ``community``) split the undirected graph of ``edges``, in one row.
+
+    ``modularity`` is Σ L/m − (D/2m)² over groups, with L the edges inside, D
+    the summed degrees and m all edges; a self-loop is 1 in L and 2 in D.
+    """
+    sizes = groups.groupBy("community").agg(F.count(F.lit(1)).alias("n"))
+    shape = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("members"), F.count(F.lit(1)).alias("communities"),
+                      F.count_if(F.col("n") == 1).alias("singletons"), F.median("n").alias("median_size"),
+                      F.max("n").alias("largest"))
+    end = lambda c: groups.select(F.col("id").alias(c), F.col("community").alias(f"_{c}"))
+    placed = edges.select("src", "dst").join(end("src"), "src").join(end("dst"), "dst")
+    inside = (F.col("_src") == F.col("_dst")).cast("long")
+    per = placed.select(F.inline(F.array(F.struct(F.col("_src").alias("c"), inside.alias("l")),
+                                         F.struct(F.col("_dst").alias("c"), F.lit(0).cast("long").alias("l"))))) \
+        .groupBy("c").agg(F.sum("l").alias("l"), F.count(F.lit(1)).cast("double").alias("d"))
+    sums = per.agg(F.sum("l").alias("l"), F.sum("d").alias("d"), F.sum(F.col("d") * F.col("d")).alias("dd"))
+    q = sums.select((2 * F.col("l") / F.col("d") - F.col("dd") / (F.col("d") * F.col("d"))).alias("q"))
+    return shape.withColumn("modularity", q.scalar())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.signals import count_if
 from ledgerlens.operators.accounts import top_k
+from ledgerlens.session import materialize
 
 
 def _band(score) -> F.Column:
@@ -32,7 +33,8 @@ def propagate_risk(vertices: DataFrame, edges: DataFrame, seed_tier: int = 2, ho
     inc = e.select(F.col("src").alias("v"), F.col("dst").alias("other")).unionByName(
         e.select(F.col("dst").alias("v"), F.col("src").alias("other")))
     to_seed = inc.join(seeds, "other", "left_semi")                       # (v, seed) per edge
-    k = to_seed.groupBy("v").agg(F.count(F.lit(1)).alias("k"))           # edges from v to seeds
+    # Edges from v to seeds; stored, so that joins with them can split a hub's edges.
+    k = materialize(to_seed.groupBy("v").agg(F.count(F.lit(1)).alias("k")), "seed-edges")
     base = vertices.select(F.col("id").alias("v"), (F.col("fatf_risk") * 10).alias("base"),
                            (F.col("fatf_risk") == seed_tier).alias("is_seed"))
     s1 = (base.join(k, "v", "left")
@@ -133,18 +135,23 @@ def endpoint_role(fatf_risk, in_degree, out_degree, seed_tier: int = 2) -> F.Col
 
 
 def community_subgraph(vertices: DataFrame, communities: DataFrame, labels: DataFrame, sent: DataFrame,
-                       degrees: DataFrame, k: int = 50) -> DataFrame:
-    """The k largest transfers inside the most-seeded community, with each end's degrees and role."""
+                       degrees: DataFrame, k: int = 50, extra_targets: tuple[str, ...] = ()) -> DataFrame:
+    """The k largest transfers inside the most-seeded community, with each end's degrees and role.
+
+    Transfers from members to outsiders named in ``extra_targets`` (bank ids) count as well.
+    """
     pick = labels.orderBy(F.desc("seeds"), F.asc("community")).limit(1).select("community")
     members = communities.join(pick, "community").select("id")
-    info = vertices.select("id", "fatf_risk").join(degrees, "id").join(members, "id", "left_semi")
-    s = info.select(F.col("id").alias("src"), F.col("in_degree").alias("src_in"),
-                    F.col("out_degree").alias("src_out"),
-                    endpoint_role(F.col("fatf_risk"), F.col("in_degree"), F.col("out_degree")).alias("src_role"))
-    d = info.select(F.col("id").alias("dst"), F.col("in_degree").alias("dst_in"),
-                    F.col("out_degree").alias("dst_out"),
-                    endpoint_role(F.col("fatf_risk"), F.col("in_degree"), F.col("out_degree")).alias("dst_role"))
-    e = sent.select("src", "dst", "amount").join(s, "src").join(d, "dst")
+    info = vertices.select("id", "fatf_risk").join(degrees, "id")
+    role = endpoint_role(F.col("fatf_risk"), F.col("in_degree"), F.col("out_degree"))
+
+    def ends(banks: DataFrame, end: str) -> DataFrame:
+        return info.join(banks.distinct(), "id", "left_semi").select(
+            F.col("id").alias(end), F.col("in_degree").alias(f"{end}_in"), F.col("out_degree").alias(f"{end}_out"),
+            role.alias(f"{end}_role"))
+
+    targets = members.unionByName(vertices.filter(F.col("id").isin(*extra_targets)).select("id")) if extra_targets else members
+    e = sent.select("src", "dst", "amount").join(ends(members, "src"), "src").join(ends(targets, "dst"), "dst")
     e = e.select("src", "dst", "amount", "src_in", "src_out", "src_role", "dst_in", "dst_out", "dst_role")
     return top_k(e, k, [F.desc("amount"), F.asc("src"), F.asc("dst")])
 

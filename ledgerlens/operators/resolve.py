@@ -84,11 +84,12 @@ def duplicate_vertices(vertices: DataFrame, aliases: DataFrame) -> DataFrame:
     """Vertices whose exact non-null name is shared by another vertex, with group size and aliases.
 
     Group sizes are a grouped count joined back by name, so a very common
-    name costs a partial aggregate rather than one oversized window task.
+    name costs a partial aggregate rather than one oversized window task; they
+    are stored, so that the join can split such a name.
     """
     named = vertices.filter(F.col("name").isNotNull())
-    sizes = named.groupBy("name").agg(F.count(F.lit(1)).cast("bigint").alias("group_size")) \
-        .filter(F.col("group_size") > 1)
+    sizes = materialize(named.groupBy("name").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+                        .filter(F.col("group_size") > 1), "name-sizes")
     return (named.join(sizes, "name").join(aliases.select("id", "aliases"), "id", "left")
             .select("id", "name", "country", "group_size", F.coalesce("aliases", F.lit(0)).cast("bigint")
                     .alias("aliases")))
@@ -112,22 +113,25 @@ def match_override(vertices: DataFrame, components: DataFrame, needles=("Capital
 def survivor_map(vertices: DataFrame, keys) -> DataFrame:
     """(id, survivor) for every vertex in a group of ≥ 2 sharing the non-null ``keys``; survivor = smallest id."""
     keyed = vertices.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    groups = keyed.groupBy(*keys).agg(F.min("id").alias("survivor"), F.count(F.lit(1)).alias("n")) \
-        .filter(F.col("n") > 1)
+    groups = materialize(keyed.groupBy(*keys).agg(F.min("id").alias("survivor"), F.count(F.lit(1)).alias("n"))
+                         .filter(F.col("n") > 1), "name-groups")
     return keyed.join(groups, list(keys)).select("id", "survivor")
 
 
-def redirect_edges(edges: DataFrame, mapping: DataFrame, prefer_unmoved: bool = True) -> DataFrame:
+def redirect_edges(edges: DataFrame, mapping: DataFrame, prefer_unmoved: bool = True, directed: bool = True) -> DataFrame:
     """Replace each edge end by its survivor; parallel results keep one edge.
 
     With ``prefer_unmoved`` the survivor's own original edge wins; otherwise,
     and among moved edges, the edge with the smallest original (src, dst).
+    Edges that are not ``directed`` run from the smaller id to the larger one.
     """
     m_src = mapping.select(F.col("id").alias("src"), F.col("survivor").alias("new_src"))
     m_dst = mapping.select(F.col("id").alias("dst"), F.col("survivor").alias("new_dst"))
     e = (edges.join(m_src, "src", "left").join(m_dst, "dst", "left")
          .withColumn("new_src", F.coalesce("new_src", "src"))
          .withColumn("new_dst", F.coalesce("new_dst", "dst")))
+    if not directed:
+        e = e.withColumns({"new_src": F.least("new_src", "new_dst"), "new_dst": F.greatest("new_src", "new_dst")})
     moved = ~((F.col("new_src") == F.col("src")) & (F.col("new_dst") == F.col("dst")))
     if not prefer_unmoved:
         moved = F.lit(False)
@@ -151,7 +155,7 @@ def merge_redirect(vertices: DataFrame, sent: DataFrame, same_as: DataFrame | No
     new_sent = redirect_edges(sent, mapping)
     new_alias = None
     if same_as is not None:
-        r = redirect_edges(same_as.select("src", "dst", "rel", "resolution_tier"), mapping)
+        r = redirect_edges(same_as.select("src", "dst", "rel", "resolution_tier"), mapping, directed=False)
         new_alias = r.filter(F.col("src") != F.col("dst"))
     return kept_v, new_sent, new_alias
 
@@ -159,12 +163,13 @@ def merge_redirect(vertices: DataFrame, sent: DataFrame, same_as: DataFrame | No
 def merge_combine(vertices: DataFrame, sent: DataFrame, keys=("name",)):
     """Fuse vertices sharing an exact non-null name, keeping every differing value.
 
-    Returns (one row per fused group with the survivor id, sorted merged ids,
-    sorted distinct countries and the highest tier; the SENT_TO edges
-    re-pointed to survivors with parallels merged).
+    Returns (one row per bank left, with its id, sorted merged ids, sorted
+    distinct countries and highest tier; the SENT_TO edges re-pointed to
+    survivors with parallels merged).  A bank that was not fused has itself as
+    its only merged id.
     """
     mapping = survivor_map(vertices, list(keys))
-    members = vertices.join(mapping, "id")
+    members = vertices.join(mapping, "id", "left").withColumn("survivor", F.coalesce("survivor", "id"))
     groups = members.groupBy("survivor", *keys).agg(
         F.sort_array(F.collect_list("id")).alias("merged_ids"),
         F.sort_array(F.collect_set("country")).alias("countries"),

@@ -19,9 +19,9 @@ from ledgerlens.operators import graph_algorithms as ga
 from ledgerlens.operators import network_risk as nr
 from ledgerlens.operators import resolve, wire_rules
 from ledgerlens.operators.accounts import top_k
-from ledgerlens.session import fresh_dir, materialize
+from ledgerlens.session import fresh_dir, list_folder, materialize
 from ledgerlens.sources.connections import connections_load
-from ledgerlens.sources.sinks import write_run_table
+from ledgerlens.sources.sinks import current_table, write_run_table
 from ledgerlens.sources.tables import read_table
 from ledgerlens.sources.wires import CURATED_WIRE_COLUMNS, prepare_wires, risk_at_date as retier
 from ledgerlens.sources.wires import wire_ingest as curate_wires
@@ -160,17 +160,23 @@ def alias_resolution(spark: SparkSession, folder: str, out_dir: str | None = Non
         "src", "dst", "rel", "resolution_tier")
 
 
-def alias_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Drop the graph's aliases and resolve them again, with an investigator's overrides across countries.
+def alias_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None,
+                  needles: tuple[str, ...] = ("Capital", "Merchant")) -> DataFrame:
+    """Drop the stored graph's aliases and resolve them again, with an investigator's overrides across countries.
 
-    Overrides pair banks of one name family whose names hold a watched word.
-    Writes the transfers and the new aliases as table ``edges``.
+    The graph is table ``edges`` of ``out_dir``, all of whose columns and
+    transfers stay; where there is none yet, one with the aliases of
+    ``alias_resolution`` is stored first.  Overrides pair banks of one name
+    family whose names hold a word of ``needles``.
     """
     g = BankGraph(spark, folder)
-    overrides = resolve.match_override(g.vertices, g.communities.withColumnRenamed("community", "component"))
-    aliases = resolve.alias_edges(g.vertices, extra=overrides)
-    edges = bg.drop_edges(g.all_edges, "SAME_AS").unionByName(aliases, allowMissingColumns=True)
-    return write_run_table(spark, edges, "edges", out_dir).filter(F.col("rel") == "SAME_AS").select(
+    root = out_dir or fresh_dir(spark, "bank-graph")
+    if not list_folder(spark, f"{root}/edges"):
+        write_run_table(spark, g.sent.unionByName(g.aliases, allowMissingColumns=True), "edges", root)
+    kept = bg.drop_edges(current_table(spark, f"{root}/edges"), "SAME_AS")
+    overrides = resolve.match_override(g.vertices, g.communities.withColumnRenamed("community", "component"), needles)
+    edges = kept.unionByName(resolve.alias_edges(g.vertices, extra=overrides), allowMissingColumns=True)
+    return write_run_table(spark, edges, "edges", root).filter(F.col("rel") == "SAME_AS").select(
         "src", "dst", "rel", "resolution_tier")
 
 
@@ -204,12 +210,12 @@ def duplicate_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_combine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Fused vertex groups of identically named banks; writes them and the transfers between survivors."""
+    """Fused groups of identically named banks; writes them beside all other banks, and the transfers between survivors."""
     g = BankGraph(spark, folder)
-    groups, edges = resolve.merge_combine(g.vertices, g.sent)
+    banks, edges = resolve.merge_combine(g.vertices, g.sent)
     root = out_dir or fresh_dir(spark, "fused-banks")
     write_run_table(spark, edges, "sent_to", root)
-    return write_run_table(spark, groups, "vertices", root)
+    return write_run_table(spark, banks, "vertices", root).filter(F.size("merged_ids") > 1)
 
 
 def merge_redirect(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -288,6 +294,16 @@ def louvain_communities(spark: SparkSession, folder: str) -> DataFrame:
     return ga.louvain(g.vertices, g.all_edges)
 
 
+def louvain_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Louvain communities, connected components and name families compared as groupings of the same bank graph."""
+    g = BankGraph(spark, folder)
+    groupings = {"louvain": _keep(ga.louvain(g.vertices, g.all_edges)), "component": g.components.withColumnRenamed(
+        "component", "community"), "first_word": g.communities}
+    rows = [ga.grouping_quality(g.all_edges, of.select("id", "community")).select(F.lit(name).alias("method"), "*")
+            for name, of in groupings.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2]).withColumnRenamed("members", "banks")
+
+
 def label_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Rule labels of communities holding a risky-country seed."""
     return BankGraph(spark, folder).community_labels

@@ -96,17 +96,17 @@ def connection_profile(spark: SparkSession, folder: str) -> DataFrame:
     return cg.connection_profile(v, kept, HUB_PERSONS)
 
 
-def _projection(spark: SparkSession, folder: str):
+def _projection(spark: SparkSession, folder: str, orientation: str = "NATURAL"):
     v, kept, _ = _graph(spark, folder)
-    pv, pe = cg.projection(v, kept)
+    pv, pe = cg.projection(v, kept, orientation)
     return materialize(pv.select("id", "label", "name", "surname"), "case-projection"), \
         materialize(pe.select("edge_id", "src", "dst", "rel"), "case-projection")
 
 
 def case_centrality_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 persons with the highest PageRank on the undirected projection."""
-    pv, pe = _projection(spark, folder)
-    ranks = ga.pagerank(pv, cg.symmetric_arcs(pe))
+    pv, arcs = _projection(spark, folder, "UNDIRECTED")
+    ranks = ga.pagerank(pv, arcs)
     top = cg.centrality_ranking(pv, ranks, "pagerank", k=20, label="Person", extra=("name", "surname"))
     return top.select("rank", "id", "name", "surname", "pagerank")
 
@@ -125,10 +125,10 @@ def influence_trend(spark: SparkSession, folder: str) -> DataFrame:
     One run ranks all quarters: a vertex is a (quarter, id) pair.
     """
     v, kept, _ = _graph(spark, folder)
-    qv, qe = (materialize(t, "quarterly-graph") for t in cg.quarterly_projection(*cg.projection(v, kept)))
+    qv, qe = (materialize(t, "quarterly-graph") for t in cg.quarterly_projection(
+        *cg.projection(v, kept, "UNDIRECTED")))
     at = lambda c: F.struct("quarter", F.col(c).alias("id"))
-    ranks = ga.pagerank(qv.select(at("id").alias("id")), cg.symmetric_arcs(qe.select(at("src").alias("src"),
-                                                                                    at("dst").alias("dst"))))
+    ranks = ga.pagerank(qv.select(at("id").alias("id")), qe.select(at("src").alias("src"), at("dst").alias("dst")))
     persons = ranks.select("id.*", "pagerank").join(qv.filter("label = 'Person'").select("quarter", "id"), ["quarter", "id"])
     before = F.lag("pagerank").over(Window.partitionBy("id").orderBy("quarter"))
     return persons.select("quarter", "id", "pagerank", (F.col("pagerank") / before).alias("growth"))

@@ -17,7 +17,8 @@ def case_graph_load(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, D
     kept when both ends name a vertex id exactly; self-loops and parallel
     edges stay.  Rejected edges carry ``missing``: src, dst or both.  The end
     checks are two left joins against the vertex ids, so no edge is compared
-    with more than its own two ends.
+    with more than its own two ends.  Kept edges come from semi-joins with the plain
+    vertex table, which can split a hub's edges over tasks.
     """
     require_columns(vertices, [f.name for f in CASE_VERTEX_SCHEMA.fields])
     require_columns(edges, [f.name for f in CASE_EDGE_SCHEMA.fields])
@@ -29,7 +30,9 @@ def case_graph_load(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, D
     src_ok = F.coalesce(F.col("_src_ok"), F.lit(False))
     dst_ok = F.coalesce(F.col("_dst_ok"), F.lit(False))
     cols = [f.name for f in CASE_EDGE_SCHEMA.fields]
-    kept = checked.filter(src_ok & dst_ok).select(*cols)
+    known = vertices.select("id")
+    kept = (edges.join(known.withColumnRenamed("id", "src"), "src", "left_semi")
+            .join(known.withColumnRenamed("id", "dst"), "dst", "left_semi").select(*cols))
     rejected = checked.filter(~(src_ok & dst_ok)).select(
         *cols, F.when(~src_ok & ~dst_ok, "both").when(~src_ok, "src").otherwise("dst").alias("missing"))
     return v, kept, rejected

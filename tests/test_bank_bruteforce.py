@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -71,7 +72,7 @@ def test_seed_paths(spark, g):
 
 def test_cycles_and_uturns(spark, g):
     folder, gr, v, sent, alias = g
-    big = [(a, b, x) for a, b, x, _ in sent if x > 10000]
+    big = [(a, b, Decimal(str(x))) for a, b, x, _ in sent if x > 10000]  # exact, so that the starts of a loop tie
     out = defaultdict(list)
     for a, b, x in big:
         out[a].append((b, x))
@@ -86,7 +87,7 @@ def test_cycles_and_uturns(spark, g):
             if len(path) < 4:
                 walk(start, b, path + [b], used | {(node, b)}, total + x)
     for a in list(out):
-        walk(a, a, [a], frozenset(), 0.0)
+        walk(a, a, [a], frozenset(), Decimal(0))
     found = [(s, h, p, t) for s, h, p, t in found if h <= 4]
     want = sorted(found, key=lambda c: (-c[3], c[0], c[1], c[2]))[:10]
     got = [(r.anchor_id, r.hops, tuple(r.path), r.total) for r in bank.cycles(spark, folder).orderBy("rank").collect()]

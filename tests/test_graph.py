@@ -293,3 +293,47 @@ def test_graph_project_orientations(spark):
     _, arcs = bg.graph_project(v, e, orientations={"SENT_TO": "NATURAL", "SAME_AS": "UNDIRECTED"})
     assert sorted((r.src, r.dst) for r in arcs.collect()) == [("a", "b"), ("b", "c"), ("c", "b"), ("c", "c")]
     assert bg.drop_edges(e).count() == 2
+
+
+def test_all_starts_of_a_loop_tie(spark):
+    # Added as doubles in another order, these amounts differ in the last digit.
+    v = verts(spark, [(x, x, None, 1) for x in "ABC"])
+    e = sent(spark, [("A", "B"), ("B", "C"), ("C", "A")],
+             amount={("A", "B"): 29783.48, ("B", "C"): 93120.22, ("C", "A"): 85412.09})
+    got = fp.cycles(v, e).collect()
+    assert [(r.anchor_id, r.total) for r in got] == [("A", 208315.79), ("B", 208315.79), ("C", 208315.79)]
+
+
+def test_largest_loops_through_a_hub_need_few_walks(spark):
+    amount = F.round(10001 + F.pmod(F.xxhash64("id"), F.lit(10 ** 8)) / 100, 2)
+    spokes = spark.range(10_000).select(F.format_string("b%05d", "id").alias("bank"), amount.alias("x"),
+                                        F.round(amount / 3 + 10001, 2).alias("y"))
+    e = spokes.selectExpr("bank src", "'hub' dst", "x amount").unionByName(spokes.selectExpr("'hub' src", "bank dst", "y amount"))
+    rows = sorted(((r.x, r.y, r.bank) for r in spokes.collect()), reverse=True)[:8]
+    want = {}
+    for x1, y1, a in rows:  # a → hub → b → hub → a
+        for x2, y2, b in rows:
+            if a != b:
+                want[a, "hub", b, "hub"] = want["hub", b, "hub", a] = round(x1 + y1 + x2 + y2, 2)
+    best = sorted(want.items(), key=lambda i: (-i[1], i[0][0], i[0]))[:10]
+    got = fp.cycles(spokes.selectExpr("bank id", "bank name"), e).collect()
+    assert [(tuple(r.path), r.total) for r in got] == best
+
+
+def test_redirected_aliases_are_stored_once(spark):
+    # Made-up banks: two groups of two, with an alias each way between the groups.
+    v = verts(spark, [("1", "A", "US", 1), ("2", "A", "US", 1), ("3", "B", "US", 1), ("4", "B", "US", 1)])
+    e = sent(spark, [("1", "3")])
+    alias = spark.createDataFrame([("1", "2", "SAME_AS", "strict"), ("1", "4", "SAME_AS", "strict"), ("2", "3", "SAME_AS", "smart"),
+                                   ("3", "4", "SAME_AS", "strict")], "src string, dst string, rel string, resolution_tier string")
+    _, _, kept = resolve.merge_redirect(v, e, alias)
+    assert [(r.src, r.dst) for r in kept.collect()] == [("1", "3")]
+
+
+def test_outsiders_named_for_a_drawing_are_included(spark):
+    v = verts(spark, [("a", "X a", None, 2), ("b", "X b", None, 1), ("o", "O", None, 1), ("p", "P", None, 1)])
+    e = sent(spark, [("a", "b"), ("a", "o"), ("a", "p"), ("o", "a")])
+    c = nr.first_word_communities(v)
+    of = lambda **more: {(r.src, r.dst) for r in nr.community_subgraph(v, c, nr.label_communities(v, c), e, bg.degrees(v, e),
+                                                                       **more).collect()}
+    assert of() == {("a", "b")} and of(extra_targets=("o",)) == {("a", "b"), ("a", "o")}

@@ -62,3 +62,27 @@ def test_forest_follows_the_ledger(spark, scratch_dir):
     assert set(detectors) == {"mule", "point_score", "enhanced_score", "forest"}
     fires = second.test.filter("mule")
     assert detectors["mule"]["alerts"] == fires.count() and detectors["mule"]["caught"] == fires.filter("isfraud = 1").count()
+
+
+def test_rebuilt_aliases_replace_the_stored_ones(spark, scratch_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    bank.alias_rebuild(spark, folder, scratch_dir, needles=("Bank",))
+    first = current_table(spark, f"{scratch_dir}/edges")
+    again = bank.alias_rebuild(spark, folder, scratch_dir)
+    now = current_table(spark, f"{scratch_dir}/edges")
+    key = ["src", "dst", "resolution_tier"]
+    fresh = bank.alias_rebuild(spark, folder).select(*key)
+    assert again.select(*key).exceptAll(fresh).isEmpty() and fresh.exceptAll(again.select(*key)).isEmpty()
+    assert not first.filter("resolution_tier = 'investigative'").select(*key).exceptAll(fresh).isEmpty()
+    sent = bank.BankGraph(spark, folder).sent
+    stored = now.filter("rel = 'SENT_TO'").select(*sent.columns)
+    assert stored.exceptAll(sent).isEmpty() and sent.exceptAll(stored).isEmpty() and sent.filter("amount > 0").count()
+
+
+def test_fused_table_names_all_banks_of_its_transfers(spark, scratch_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    groups = bank.merge_combine(spark, folder, scratch_dir)
+    banks, sent = (current_table(spark, f"{scratch_dir}/{t}") for t in ("vertices", "sent_to"))
+    ends = sent.selectExpr("src id").union(sent.selectExpr("dst id")).distinct()
+    assert ends.exceptAll(banks.select("id")).isEmpty() and groups.count() < banks.count()
+    assert banks.selectExpr("explode(merged_ids) id").exceptAll(bank.BankGraph(spark, folder).vertices.select("id")).isEmpty()
