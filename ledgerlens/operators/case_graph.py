@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.accounts import top_k
 from ledgerlens.operators.bank_graph import graph_project
+from ledgerlens.session import materialize
 from ledgerlens.sources.cases import UNLABELED
 
 SOCIAL_RELS = ("KNOWS", "KNOWS_PHONE", "KNOWS_SN", "FAMILY_REL")
@@ -198,3 +199,23 @@ def quarterly_projection(vertices: DataFrame, edges: DataFrame) -> tuple[DataFra
     spread = lambda *own: F.explode(F.when(F.coalesce(*own).isNull(), every).otherwise(F.array(F.coalesce(*own))))
     return (dated.select(spread("quarter").alias("quarter"), "id", "label"),
             placed.select(spread("_src", "_dst").alias("quarter"), "src", "dst"))
+
+
+def cell_profile(vertices: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each person's cell with its size, its crimes and the type that most of them have.
+
+    ``cells`` is a stored table that gives persons and crimes (``id``) their
+    ``cell``.  Crime types are compared trimmed and in upper case; the first in
+    the alphabet wins a tie, and a cell without typed crimes has none.
+    """
+    labelled = vertices.select("id", "label", F.upper(F.trim("crime_type")).alias("crime_type")).join(cells, "id")
+    crime = F.col("label") == "Crime"
+    counts = labelled.groupBy("cell", F.when(crime, F.col("crime_type")).alias("crime_type")).agg(
+        F.count_if(crime).alias("crimes"), F.count_if(~crime).alias("persons"))
+    typed = F.when(F.col("crime_type").isNotNull(), F.struct((-F.col("crimes")).alias("n"), "crime_type"))
+    profile = counts.groupBy("cell").agg(F.sum("persons").alias("persons"), F.sum("crimes").alias("crimes"),
+                                         F.min(typed).alias("main"))
+    profile = materialize(profile.select("cell", "persons", "crimes", F.col("main.crime_type").alias("main_crime_type"),
+                                         (-F.col("main.n")).alias("main_crimes")), "cell-profiles")
+    return labelled.filter(~crime).select("id", "cell").join(profile, "cell").select(
+        "id", "cell", "persons", "crimes", "main_crime_type", "main_crimes")

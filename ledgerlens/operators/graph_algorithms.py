@@ -226,10 +226,13 @@ def sampled_betweenness(vertices: DataFrame, edges: DataFrame, samples: int = 64
 
 # --- Louvain communities ---------------------------------------------------------
 
-def _settle(adj: DataFrame, start: DataFrame, two_m: int, loops: int, seed: int,
-            max_rounds: int) -> tuple[DataFrame, bool, float]:
+def _settle(adj: DataFrame, start: DataFrame, two_m: int, loops: int, seed: int, max_rounds: int,
+            rough: bool = False) -> tuple[DataFrame, bool, float]:
     """Move vertices to neighbouring communities until no single move raises modularity.
 
+    A ``rough`` call ends at the first round that adds less than a hundredth;
+    it only prepares a start for an exact one.
+
     ``adj`` has symmetric rows (``u``, ``v``, ``w``), ``start`` (``node``,
     ``c``, ``k``: degree).  A round moves a hashed share of the vertices that
     would gain, and always the one that would gain most.  Moves at once can
@@ -239,7 +242,7 @@ def _settle(adj: DataFrame, start: DataFrame, two_m: int, loops: int, seed: int,
     and gains are compared times 2m², so nothing is lost to rounding.
     Returns the stored communities, whether anyone moved, and the modularity.
     """
-    state, kept, best, halvings, moved, spent = start, None, None, 1, False, []
+    state, kept, best, leader, halvings, moved, spent = start, None, None, None, 1, False, []
     for r in range(max_rounds):
         totals = state.groupBy("c").agg(F.sum("k").alias("t"))
         now = _cut(state.join(totals, "c").select("node", "c", "k", "t"))
@@ -256,21 +259,22 @@ def _settle(adj: DataFrame, start: DataFrame, two_m: int, loops: int, seed: int,
         seen = _cut(seen.select("node", "c", "k", "t", "own", F.col("best.to").alias("to"), gain.alias("gain")))
         release(now)
         square = F.sum(F.col("k").cast("decimal(19,0)") * F.col("t").cast("decimal(19,0)"))
-        inside, squares = seen.agg(F.sum("own"), square).first()
+        gains = F.col("gain") > 0
+        inside, squares, top = seen.agg(F.sum("own"), square, F.max(F.when(gains, F.struct("gain", "node")))).first()
         quality = two_m * (int(inside) + loops) - int(squares)
         if best is None or quality > best:
             spent += [kept] if kept is not None else []
             moved, halvings = best is not None, max(1, halvings - 1)
-            kept, best = seen, quality
-            top = kept.filter("gain > 0").orderBy(F.desc("gain"), "node").select("node").first()
-            if top is None:
+            little = rough and moved and quality - best < abs(quality) // 100
+            kept, best, leader = seen, quality, top
+            if top is None or little:
                 release(*spent)
                 return kept.select("node", "c", "k"), moved, best / two_m ** 2
         else:
             release(seen)
             halvings += 1
-        goes = (F.col("gain") > 0) & ((F.pmod(F.xxhash64("node", F.lit(seed), F.lit(r)), F.lit(1 << min(halvings, 40))) == 0)
-                                      | (F.col("node") == F.lit(top["node"])))
+        goes = gains & ((F.pmod(F.xxhash64("node", F.lit(seed), F.lit(r)), F.lit(1 << min(halvings, 40))) == 0)
+                                      | (F.col("node") == F.lit(leader["node"])))
         state = kept.select("node", F.when(goes, F.col("to")).otherwise(F.col("c")).alias("c"), "k")
     raise RuntimeError(f"communities did not settle in {max_rounds} rounds")
 
@@ -278,10 +282,10 @@ def _settle(adj: DataFrame, start: DataFrame, two_m: int, loops: int, seed: int,
 def louvain(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000, seed: int = 42) -> DataFrame:
     """Modularity communities (Blondel et al., 2008) on the undirected, unit-weight graph.
 
-    Vertices move until none gains, communities become the vertices of a
+    Vertices move while that gains much, communities become the vertices of a
     smaller graph, and so on until no two communities gain by joining.  The
-    original vertices are then tried again from there, until neither a move
-    nor a merge raises modularity.  Parallel edges add weight and self-loops
+    original vertices are then tried again from there, until neither a single
+    move nor a merge raises modularity at all.  Parallel edges add weight and self-loops
     count to their vertex.  Each community is named by its smallest vertex id.
     Returns (id, community, modularity).
     """
@@ -297,7 +301,7 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000, seed:
     first = True
     while True:
         loops = int(whole.filter("u = v").agg(F.sum("w")).first()[0] or 0)
-        member, moved, quality = _settle(whole, start, two_m, loops, seed, max_rounds)
+        member, moved, quality = _settle(whole, start, two_m, loops, seed, max_rounds, rough=first)
         if not moved and not first:
             break
         adj, level = whole, member

@@ -146,6 +146,18 @@ def bank_graph_build(spark: SparkSession, folder: str, out_dir: str | None = Non
     return v
 
 
+def merge_wires(spark: SparkSession, wires: DataFrame, graph_dir: str) -> DataFrame:
+    """Merge new prepared wire lines into the bank graph that ``bank_graph_build`` stored in ``graph_dir``.
+
+    A bank or ordered pair in the new lines replaces the stored one; merging
+    the same lines again changes nothing.  Returns the stored transfers.
+    """
+    stored = [current_table(spark, f"{graph_dir}/{t}") for t in ("vertices", "sent_to")]
+    vertices, edges = bg.graph_upsert(*stored, _keep(bg.build_vertices(wires)), _keep(bg.build_edges(wires)))
+    write_run_table(spark, vertices, "vertices", graph_dir)
+    return write_run_table(spark, edges, "sent_to", graph_dir)
+
+
 def bank_transfer_edges(spark: SparkSession, folder: str) -> DataFrame:
     """One SENT_TO edge per ordered bank pair with the last line's values."""
     return BankGraph(spark, folder).sent

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import case_graph as cg
-from ledgerlens.operators.bank_graph import graph_stats as stats
+from ledgerlens.operators.bank_graph import graph_project, graph_stats as stats
 from ledgerlens.operators import graph_algorithms as ga
 from ledgerlens.operators.resolve import star_links
 from ledgerlens.plans.bank import BankGraph
@@ -119,6 +119,20 @@ def case_betweenness_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("rank", "id", "label", "name", "betweenness")
 
 
+def case_communities(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every person's cell by social links and shared crimes, with the cell's main crime type; written as ``cells``.
+
+    A crime is a vertex of its own that joins its parties, so parties are
+    never paired with one another.
+    """
+    v, kept, _ = _graph(spark, folder)
+    rels = dict.fromkeys((*cg.SOCIAL_RELS, "PARTY_TO"), "NATURAL")
+    pv, pe = graph_project(v, kept, ("Person", "Crime"), rels)
+    pv = materialize(pv.select("id", "label", "crime_type"), "case-projection")
+    found = ga.louvain(pv, pe).select("id", F.col("community").alias("cell"))
+    return write_run_table(spark, cg.cell_profile(pv, materialize(found, "cells")), "cells", out_dir)
+
+
 def influence_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Every person's PageRank in each quarter's case graph, and its growth since the quarter before.
 

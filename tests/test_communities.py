@@ -8,7 +8,8 @@ import random
 from collections import Counter
 
 from ledgerlens.operators import graph_algorithms as ga
-from ledgerlens.plans import bank
+from ledgerlens.plans import bank, cases
+from ledgerlens.sources.tables import read_table
 
 
 def modularity(edges, of) -> float:
@@ -64,3 +65,20 @@ def test_groupings_of_the_bank_graph(spark):
         assert abs(rows[method]["modularity"] - modularity(edges, of)) < 1e-9
         assert (rows[method]["communities"], rows[method]["largest"]) == (len(sizes), max(sizes.values()))
     assert rows["louvain"]["modularity"] >= rows["component"]["modularity"]
+
+
+def test_planted_cells_and_their_crimes(spark, tmp_path):
+    # Made-up case graph: two gangs that meet at their own crimes, joined by one acquaintance, and a loner.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    schema = read_table(spark, folder, "case_vertices").schema
+    gangs = {g: [f"{g}{i}" for i in range(6)] for g in "ab"}
+    crimes = {("a", 0): "Theft", ("a", 1): " theft ", ("a", 2): "Fraud", ("b", 0): "Arson", ("b", 1): "Fraud"}
+    rows = [{"id": p, "label": "Person"} for g in gangs.values() for p in g] + [{"id": "z", "label": "Person"}]
+    rows += [{"id": f"x{g}{i}", "label": "Crime", "crime_type": t} for (g, i), t in crimes.items()]
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).write.parquet(f"{tmp_path}/case_vertices.parquet")
+    links = [(p, f"x{g}{i}", "PARTY_TO") for g, i in crimes for p in gangs[g]] + [("a0", "b0", "KNOWS"), ("z", "nowhere", "KNOWS")]
+    spark.createDataFrame([(str(i), *link, None) for i, link in enumerate(links)],
+                          read_table(spark, folder, "case_edges").schema).write.parquet(f"{tmp_path}/case_edges.parquet")
+    got = {r["id"]: tuple(r)[1:] for r in cases.case_communities(spark, str(tmp_path)).collect()}
+    assert got == {**dict.fromkeys(gangs["a"], ("a0", 6, 3, "THEFT", 2)), **dict.fromkeys(gangs["b"], ("b0", 6, 2, "ARSON", 1)),
+                   "z": ("z", 1, 0, None, None)}

@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from ledgerlens.operators.bank_graph import build_edges, build_vertices
 from ledgerlens.plans import bank, cases, model, payments
 from ledgerlens.sources.files import table_roundtrip
-from ledgerlens.sources.sinks import current_table
+from ledgerlens.sources.sinks import current_table, write_table
 
 WRITTEN = [
     (payments.ledger_ingest, ["payments", "quarantine"]),
@@ -86,3 +87,17 @@ def test_fused_table_names_all_banks_of_its_transfers(spark, scratch_dir):
     ends = sent.selectExpr("src id").union(sent.selectExpr("dst id")).distinct()
     assert ends.exceptAll(banks.select("id")).isEmpty() and groups.count() < banks.count()
     assert banks.selectExpr("explode(merged_ids) id").exceptAll(bank.BankGraph(spark, folder).vertices.select("id")).isEmpty()
+
+
+def test_merging_later_wires_equals_a_full_build(spark, scratch_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    wires = bank.BankGraph(spark, folder).wires
+    early, late = wires.filter("row_id < 100"), wires.filter("row_id >= 100")
+    write_table(build_vertices(early), f"{scratch_dir}/vertices")
+    write_table(build_edges(early), f"{scratch_dir}/sent_to")
+    columns = ["src", "dst", "amount", "date", "risk_weight"]
+    once = bank.merge_wires(spark, late, scratch_dir).select(*columns)
+    twice = bank.merge_wires(spark, late, scratch_dir).select(*columns)
+    full = build_edges(wires).select(*columns)
+    for merged in (once, twice):
+        assert merged.exceptAll(full).isEmpty() and full.exceptAll(merged).isEmpty()
