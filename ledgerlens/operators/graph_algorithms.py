@@ -9,6 +9,8 @@ than one round when an executor dies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,14 +122,56 @@ def multiplicity_adjacency(edges: DataFrame) -> DataFrame:
     return both.groupBy("v", "w").agg(F.count(F.lit(1)).cast("double").alias("m"))
 
 
-def _brandes_batch(adj: DataFrame, sources: DataFrame) -> DataFrame | None:
-    """Dependency sums Σ_s δ_s(v) for one batch of sources, as (v, dep) over dense ids."""
-    level = _cut(sources.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))
+def _fold_leaves(ids: DataFrame, adj: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Fold vertices with a single neighbour into it, round by round: (core adjacency, core masses, folded vertices).
+
+    A vertex's ``mass`` counts itself and all that hangs on it; ``squares`` sums
+    the squared masses of its branches.  Folded vertices also name their
+    ``parent``.  Rounds end once one would fold less than a hundredth of what
+    is left; the scores are exact wherever they end.
+    """
+    mass = _cut(ids.select(F.col("n").alias("v"), F.lit(1.0).alias("mass"), F.lit(0.0).alias("squares")))
+    left, folded = mass.count(), []
+    while True:
+        single = _cut(adj.groupBy("v").agg(F.count(F.lit(1)).alias("near"), F.min("w").alias("parent"))
+                      .filter("near = 1").select("v", "parent"))
+        # Of two vertices that have only each other, one stays.
+        mutual = single.select(F.col("v").alias("parent"), F.lit(True).alias("_mutual"))
+        leaves = _cut(single.join(mutual, "parent", "left").filter(F.col("_mutual").isNull() | (F.col("v") > F.col("parent")))
+                      .join(mass, "v").select("v", "parent", "mass", "squares"))
+        release(single)
+        n = leaves.count()
+        if n == 0 or n * 100 < left:
+            release(leaves)
+            return adj, mass, folded
+        gone = leaves.select("v")
+        gained = _cut(leaves.groupBy(F.col("parent").alias("v")).agg(
+            F.sum("mass").alias("_mass"), F.sum(F.col("mass") * F.col("mass")).alias("_squares")))
+        before = adj, mass
+        mass = _cut(mass.join(gone, "v", "left_anti").join(gained, "v", "left").select(
+            "v", (F.col("mass") + F.coalesce("_mass", F.lit(0.0))).alias("mass"),
+            (F.col("squares") + F.coalesce("_squares", F.lit(0.0))).alias("squares")))
+        adj = _cut(adj.join(gone, "v", "left_anti").join(gone.withColumnRenamed("v", "w"), "w", "left_anti")
+                   .select("v", "w", "m"))
+        release(gained, *before)
+        folded.append(leaves)
+        left -= n
+
+
+def _brandes_batch(adj: DataFrame, sources: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """Dependency sums Σ_s δ_s(v) for one batch of sources, as (v, dep), and each source's own, as (v, own).
+
+    ``adj`` holds the masses ``mv`` and ``mw`` of both ends; a pair of vertices
+    counts as often as the product of their masses, carried as ``pairs``.
+    """
+    level = _cut(sources.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma"),
+                                (F.col("mass") * F.col("mass")).alias("pairs")))
     levels, spent = [level], []
     prev = None
     while True:
         nxt = (level.join(adj, "v").groupBy("s", F.col("w").alias("v"))
-               .agg(F.sum(F.col("sigma") * F.col("m")).alias("sigma")))
+               .agg(F.sum(F.col("sigma") * F.col("m")).alias("sigma"),
+                    F.max(F.col("pairs") / F.col("mv") * F.col("mw")).alias("pairs")))
         # In an undirected BFS a neighbour of level k lies on level k-1, k or k+1.
         nxt = nxt.join(level.select("s", "v"), ["s", "v"], "left_anti")
         if prev is not None:
@@ -138,32 +182,45 @@ def _brandes_batch(adj: DataFrame, sources: DataFrame) -> DataFrame | None:
             break
         prev, level = level, nxt
         levels.append(level)
-    deps = None
-    delta = None
+    deps = delta = own = None
     back_adj = adj.select(F.col("v").alias("x"), F.col("w"), "m")
     for k in range(len(levels) - 1, 0, -1):
         cur = levels[k]
         if delta is None:
-            coef = cur.select("s", F.col("v").alias("w"), (F.lit(1.0) / F.col("sigma")).alias("coef"))
+            coef = cur.select("s", F.col("v").alias("w"), (F.col("pairs") / F.col("sigma")).alias("coef"))
         else:
             coef = cur.join(delta, ["s", "v"], "left").select(
                 "s", F.col("v").alias("w"),
-                ((F.lit(1.0) + F.coalesce(F.col("delta"), F.lit(0.0))) / F.col("sigma")).alias("coef"))
+                ((F.col("pairs") + F.coalesce(F.col("delta"), F.lit(0.0))) / F.col("sigma")).alias("coef"))
         back = (coef.join(back_adj, "w")
                 .groupBy("s", F.col("x").alias("v")).agg(F.sum(F.col("coef") * F.col("m")).alias("acc")))
         new_delta = levels[k - 1].join(back, ["s", "v"]).select(
             "s", "v", (F.col("sigma") * F.col("acc")).alias("delta"))
-        new_delta = _cut(new_delta)
-        spent.append(new_delta)
-        if k - 1 > 0:
-            part = new_delta.groupBy("v").agg(F.sum("delta").alias("dep"))
-            deps = _cut(part if deps is None else deps.unionByName(part).groupBy("v").agg(F.sum("dep").alias("dep")))
-            spent.append(deps)
-        delta = new_delta
+        if k == 1:
+            own = _cut(new_delta.select("v", F.col("delta").alias("own")))
+            break
+        delta = _cut(new_delta)
+        part = delta.groupBy("v").agg(F.sum("delta").alias("dep"))
+        deps = _cut(part if deps is None else deps.unionByName(part).groupBy("v").agg(F.sum("dep").alias("dep")))
+        spent += [delta, deps]
     if deps is not None:
         spent.remove(deps)
     release(*levels, *spent)
-    return deps
+    return deps, own
+
+
+def _hanging_scores(mass: DataFrame, own: list[DataFrame], folded: list[DataFrame]) -> DataFrame:
+    """For each vertex (v, tied): the pairs it separates of which at least one hangs on it."""
+    tied = (F.col("whole") - F.col("mass")) * (F.col("mass") - 1) + ((F.col("mass") - 1) ** 2 - F.col("squares")) / 2
+    rest = reduce(DataFrame.unionByName, own) if own else None
+    core = mass.join(rest, "v", "left") if own else mass.withColumn("own", F.lit(None).cast("double"))
+    # A source's own dependency is its mass times that of all others in its component.
+    sized = [_cut(core.withColumn("whole", F.col("mass") + F.coalesce(F.col("own") / F.col("mass"), F.lit(0.0)))
+                  .select("v", "whole", tied.alias("tied")))]
+    for leaves in reversed(folded):  # a parent stayed longer than its leaves
+        known = reduce(DataFrame.unionByName, sized).select(F.col("v").alias("parent"), "whole")
+        sized.append(_cut(leaves.join(known, "parent").select("v", "whole", tied.alias("tied"))))
+    return reduce(DataFrame.unionByName, sized).select("v", "tied")
 
 
 def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None = None,
@@ -173,10 +230,13 @@ def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None
     Unweighted and unnormalised; endpoints excluded; parallel edges count as
     separate paths; the undirected score is halved.  ``sources`` (column
     ``s``, vertex ids) restricts the sources; by default every vertex is one
-    (exact).  Vertex ids are first mapped to dense integers, so the BFS
-    state rows are three numbers; the dense ids come from hash-bucketed
+    (exact).  Then vertices that hang on a single neighbour are first folded
+    into it: their scores follow from the sizes of what they separate, and
+    only the core that remains is searched, each vertex standing for all that
+    hangs on it.  Vertex ids are first mapped to dense integers, so the BFS
+    state rows are four numbers; the dense ids come from hash-bucketed
     ranks, so they work for ids of any type.  Sources run in batches of about
-    ``batch_rows`` / |V| so a level holds at most ``batch_rows`` rows.
+    ``batch_rows`` / |core| so a level holds at most ``batch_rows`` rows.
     """
     if directed:
         raise NotImplementedError("only undirected betweenness is supported")
@@ -185,26 +245,37 @@ def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None
     e = (edges.select("src", "dst").join(num, "src")
          .join(num.select(F.col("src").alias("dst"), F.col("a").alias("b")), "dst").select("a", "b"))
     adj = _cut(multiplicity_adjacency(e.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
-    n = ids.count()
     if sources is None:
-        src = ids.select(F.col("n").alias("s"))
+        adj, mass, folded = _fold_leaves(ids, adj)
+        src, n = mass.select(F.col("v").alias("s"), "mass"), mass.count()
+        plain, adj = adj, _cut(adj.join(mass.select("v", F.col("mass").alias("mv")), "v")
+                               .join(mass.select(F.col("v").alias("w"), F.col("mass").alias("mw")), "w"))
+        release(plain)
     else:
-        src = sources.join(ids.select(F.col("id").alias("s"), "n"), "s").select(F.col("n").alias("s"))
+        src, n = sources.join(ids.select(F.col("id").alias("s"), "n"), "s").select(
+            F.col("n").alias("s"), F.lit(1.0).alias("mass")), ids.count()
+        adj = adj.withColumns({"mv": F.lit(1.0), "mw": F.lit(1.0)})
     per_batch = max(1, batch_rows // max(n, 1))
     total = src.count()
     batches = max(1, -(-total // per_batch))
     src = src.withColumn("_b", F.pmod(F.xxhash64("s"), F.lit(batches)))
-    acc = None
+    acc, owns = None, []
     for b in range(batches):
-        part = _brandes_batch(adj, src.filter(F.col("_b") == b).select("s"))
+        part, own = _brandes_batch(adj, src.filter(F.col("_b") == b).select("s", "mass"))
+        if own is not None:
+            owns.append(own)
         if part is not None:
             before, acc = acc, part if acc is None else _cut(
                 acc.unionByName(part).groupBy("v").agg(F.sum("dep").alias("dep")))
             if before is not None:
                 release(before, part)
-    scores = ids.join(acc, ids["n"] == acc["v"], "left") if acc is not None else ids.withColumn(
-        "dep", F.lit(None).cast("double"))
-    return scores.select("id", (F.coalesce(F.col("dep"), F.lit(0.0)) / 2.0).alias("betweenness"))
+    scores = ids.withColumnRenamed("n", "v")
+    scores = scores.join(acc, "v", "left") if acc is not None else scores.withColumn("dep", F.lit(None).cast("double"))
+    score = F.coalesce(F.col("dep"), F.lit(0.0)) / 2.0
+    if sources is None:
+        scores = scores.join(_hanging_scores(mass, owns, folded), "v")
+        score = score + F.col("tied")
+    return scores.select("id", score.alias("betweenness"))
 
 
 def sampled_betweenness(vertices: DataFrame, edges: DataFrame, samples: int = 64, seed: int = 42) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 from collections import defaultdict, deque
 
 from pyspark.sql import functions as F
@@ -158,6 +159,19 @@ def test_betweenness_matches_brute_force_with_parallel_edges(spark):
     assert all(abs(got[x] - want[x]) < 1e-9 for x in ids)
 
 
+def test_betweenness_counts_what_hangs_on_single_neighbours(spark):
+    draw = random.Random(5)
+    ids = [f"v{i}" for i in range(60)]
+    ring = [(ids[i], ids[(i + 1) % 7]) for i in range(7)] + [(ids[0], ids[3])]
+    hanging = [(ids[i], ids[draw.randrange(i)]) for i in range(7, 40)] + [(ids[12], ids[11])] * 2
+    trees = [(ids[i], ids[draw.randrange(41, i)]) for i in range(42, 55)] + [(ids[56], ids[57])] * 3 + [(ids[58], ids[58])]
+    v, edges = verts(spark, [(x, x, None, 1) for x in ids]), ring + hanging + trees
+    want = brute_betweenness(ids, edges)
+    for batch_rows in (50_000_000, 60):
+        found = ga.betweenness(v, plain(spark, edges), batch_rows=batch_rows).collect()
+        assert len(found) == len(ids) and all(abs(r.betweenness - want[r.id]) < 1e-9 for r in found)
+
+
 def test_components(spark):
     a = [f"a{i}" for i in range(5)]
     b = [f"b{i}" for i in range(5)]
