@@ -1,15 +1,17 @@
 """Finding licences in texts with a positional index of rare words.
 
-Licence phrases and notices are kept as words with their positions.  Corpus
-counts tell which word of each key phrase is rarest; only its places in a text
-are looked up.  From each, the other words of the phrase must stand at their
-relative positions, and the notice around it counts by the share of its
-words, weighed by rarity, that do so too.
+Each licence phrase or notice is a template with a mandatory key phrase.  An
+index lists the key phrases' words that are rarest in the corpus, each with its
+templates and its positions there.  A text's rare words are looked up in it; where
+all listed words of a template stand at their relative positions, the whole key
+phrase is verified, and the notice around it counts by the share of its words,
+weighed by rarity, that are in place too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +60,9 @@ NOTICES = [
 #: Share of a notice's rarity that must stand in place for its label.
 ENOUGH = 0.6
 
+#: Words of each key phrase, the rarest first, that the index lists.
+LISTED = 2
+
 
 def _words(text: str) -> np.ndarray:
     return next(word_hashes(pa.array([text]), LETTERS_DIGITS))[1]
@@ -95,14 +100,43 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     return np.log((seen[-1] + 1) / (seen[:-1] + 0.5))
 
 
-def places(numbers: np.ndarray, phrase: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Where all words of ``phrase`` stand in sequence, found from its rarest word."""
-    anchor = int(np.argmax(rarity[phrase]))
-    at = np.flatnonzero(numbers == phrase[anchor]) - anchor
-    at = at[(at >= 0) & (at + len(phrase) <= len(numbers))]
-    for i in np.argsort(-rarity[phrase]):
-        at = at[numbers[at + i] == phrase[i]]
-    return at
+@dataclass
+class Postings:
+    """Where the listed words stand in key phrases: entries ``first[w]`` to ``first[w + 1]`` belong to word ``w``."""
+
+    first: np.ndarray
+    template: np.ndarray
+    position: np.ndarray
+    listed: np.ndarray  # how many words each template has in the index
+
+
+def index_keys(keys: list[np.ndarray], rarity: np.ndarray) -> Postings:
+    """The index of each key phrase's rarest words."""
+    entries = np.array(sorted((key[i], t, i) for t, key in enumerate(keys)
+                              for i in np.argsort(-rarity[key], kind="stable")[:LISTED]))
+    return Postings(np.searchsorted(entries[:, 0], np.arange(len(VOCABULARY) + 2)), entries[:, 1], entries[:, 2],
+                    np.array([min(LISTED, len(key)) for key in keys]))
+
+
+def places(numbers: np.ndarray, keys: list[np.ndarray], index: Postings) -> Iterator[tuple[int, np.ndarray]]:
+    """Each key phrase that stands in ``numbers``, by its place in ``keys``, and where it begins."""
+    entries = np.diff(index.first)[numbers]
+    hit = np.flatnonzero(entries)
+    entries = entries[hit]
+    entry = np.arange(entries.sum()) + np.repeat(index.first[numbers[hit]] - np.cumsum(entries) + entries, entries)
+    begin, template = np.repeat(hit, entries) - index.position[entry], index.template[entry]
+    inside = begin >= 0
+    named, times = np.unique(template[inside] * (len(numbers) + 1) + begin[inside], return_counts=True)
+    template, begin = np.divmod(named, len(numbers) + 1)
+    agreed = times == index.listed[template]
+    template, begin = template[agreed], begin[agreed]
+    for t in np.unique(template):
+        key, at = keys[t], begin[template == t]
+        at = at[at + len(key) <= len(numbers)]
+        for i, word in enumerate(key):
+            at = at[numbers[at + i] == word]
+        if len(at):
+            yield int(t), at
 
 
 def share_in_place(numbers: np.ndarray, at: np.ndarray, notice: np.ndarray, rarity: np.ndarray,
@@ -126,11 +160,12 @@ def find_licences(docs: DataFrame) -> DataFrame:
     empty text has no words and names none.
     """
     rarity = np.maximum(word_rarity(docs), 1e-3)  # a word of every text still has a place to check
-    phrases = [(_numbers(_words(p)), label) for p, label in PHRASES.items()]
-    notices = []
-    for label, key, notice in NOTICES:
-        key_words, words = _numbers(_words(key)), _numbers(_words(notice))
-        notices.append((label, key_words, words, int(places(words, key_words, rarity)[0])))
+    base = list(PHRASES.values())
+    keys = [_numbers(_words(key)) for key in [*PHRASES, *[key for _, key, _ in NOTICES]]]
+    index = index_keys(keys, rarity)
+    notices = [_numbers(_words(notice)) for *_, notice in NOTICES]
+    shifts = [next(i for i in range(len(notice)) if np.array_equal(notice[i:i + len(key)], key))
+              for key, notice in zip(keys[len(base):], notices, strict=True)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,33 +175,29 @@ def find_licences(docs: DataFrame) -> DataFrame:
                 numbers, n = _numbers(hashes), len(counts)
                 n_base, score = np.zeros(n, np.int64), np.zeros(n)
                 first, last = np.full(n, len(numbers)), np.full(n, -1)
-                base, labels = [set() for _ in range(n)], [set() for _ in range(n)]
-
-                def stands(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                    at = places(numbers, key, rarity)
+                base_labels, labels = [set() for _ in range(n)], [set() for _ in range(n)]
+                for t, at in places(numbers, keys, index):
                     text = np.searchsorted(ends, at, "right")
-                    whole = at + len(key) <= ends[text]  # not across two texts
-                    return at[whole], text[whole]
-
-                for key, label in phrases:
-                    at, text = stands(key)
-                    np.add.at(n_base, text, 1)
-                    np.minimum.at(first, text, at - starts[text])
-                    np.maximum.at(last, text, at - starts[text])
-                    for i in np.unique(text):
-                        base[i].add(label)
-                for label, key, notice, shift in notices:
-                    at, text = stands(key)
-                    share = share_in_place(numbers, at - shift, notice, rarity, starts[text], ends[text])
-                    np.maximum.at(score, text, share)
-                    for i in np.unique(text[share >= ENOUGH]):
-                        labels[i].add(label)
+                    whole = at + len(keys[t]) <= ends[text]  # not across two texts
+                    at, text = at[whole], text[whole]
+                    if t < len(base):
+                        np.add.at(n_base, text, 1)
+                        np.minimum.at(first, text, at - starts[text])
+                        np.maximum.at(last, text, at - starts[text])
+                        for i in np.unique(text):
+                            base_labels[i].add(base[t])
+                    else:
+                        notice = t - len(base)
+                        share = share_in_place(numbers, at - shifts[notice], notices[notice], rarity, starts[text], ends[text])
+                        np.maximum.at(score, text, share)
+                        for i in np.unique(text[share >= ENOUGH]):
+                            labels[i].add(NOTICES[notice][0])
                 none = n_base == 0
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(row, n), "n_words": counts, "n_base": n_base,
                     "first_word": pa.array(first, mask=none), "last_word": pa.array(last, mask=none),
-                    "base_labels": [",".join(sorted(b)) for b in base],
-                    "labels": [",".join(sorted(b | x)) for b, x in zip(base, labels, strict=True)],
+                    "base_labels": [",".join(sorted(b)) for b in base_labels],
+                    "labels": [",".join(sorted(b | x)) for b, x in zip(base_labels, labels, strict=True)],
                     "score": np.minimum(score, 1.0)})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
