@@ -174,5 +174,9 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     frames = index.groupBy("url", "frame", "frame_start", "frame_bytes").agg(
         F.collect_list(F.struct("start", "bytes")).alias("places"))  # a frame has a bounded size
+    # The index is small beside what it points to, so its own size must not decide the number of tasks.
+    session = index.sparkSession
+    tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism)
+    frames = frames.repartition(tasks, "url", "frame")
     return frames.mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
