@@ -10,6 +10,8 @@ removed wherever they stand in the documents that hold the entity.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,18 @@ _WORD = _LETTER + "++"
 #: Words on either side of a word that make up its surroundings.
 _AROUND = 7
 
+#: Matches gathered at a time: each new one copies those of its block, not all earlier ones.
+_BLOCK = 64
+
 _MATCH = "array<struct<start:int,end:int,hit:string>>"
 _SPAN = "array<struct<start:int,kind:int,end:int,label:string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str | Column) -> Column:
     """All matches from left to right: start, end (exclusive) in code points, and the matched text."""
     steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
@@ -45,7 +55,22 @@ def matches(text: Column, pattern: str | Column) -> Column:
                         .otherwise(F.concat(done["found"], F.array(found))).alias("found"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_MATCH).alias("found"))
-    return F.aggregate(steps, nothing, step, lambda done: done["found"])
+
+    def in_blocks(steps: Column) -> Column:
+        last = F.floor((F.size(steps) - 1) / _BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.aggregate(
+            F.slice(steps, i * _BLOCK + 1, F.lit(_BLOCK)), nothing, step))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["found"], lambda m: F.struct(
+            (m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["hit"].alias("hit")))
+
+    def joined(blocks: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda block, i: _let(
+            F.aggregate(F.slice(blocks, F.lit(1), i), F.lit(0), lambda total, b: total + b["at"]),
+            lambda before: moved(block, before))))
+
+    return _let(_let(steps, in_blocks), joined)
 
 
 def _passes_luhn(hit: Column) -> Column:
@@ -99,16 +124,28 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text))
 
 
-def _entities(reach: int) -> Column:
-    """Each entity of a text once: ``entity``, and ``scene``, a hash of what stands within ``reach`` characters of it."""
-    def see(entity: Column) -> Column:
-        place = F.get(F.filter("spans", lambda s: F.lower(s["label"]) == entity), F.lit(0))
-        start = F.greatest(place["start"] - reach, F.lit(0))
-        scene = F.xxhash64(F.substring("text", start + 1, place["start"] - start),
-                           F.substring("text", place["end"] + 1, F.lit(reach)))
-        return F.struct(entity.alias("entity"), scene.alias("scene"))
+def _entities(texts: DataFrame, reach: int) -> DataFrame:
+    """``key``, ``n``, each entity of a text once, and ``scene``, a hash of what stands within ``reach`` characters of its first place."""
+    # Looking up characters by number reads a text from its start, so only short pieces are looked into.
+    piece = max(1024, reach)
+
+    def around(pieces: Column, at: Column, back: int) -> Column:
+        """The characters before (``back`` 1) or after (0) a place, from the two pieces that hold them."""
+        first = F.greatest(F.floor(at / piece).cast("int") - back, F.lit(0))
+        both = F.concat(F.coalesce(F.get(pieces, first), F.lit("")), F.coalesce(F.get(pieces, first + 1), F.lit("")))
+        place = at - first * piece
+        size = F.least(place, F.lit(reach))
+        return F.substring(both, place - size + 1, size) if back else F.substring(both, place + 1, F.lit(reach))
+
+    def see(pieces: Column) -> Column:
+        return F.transform("spans", lambda s: F.struct(
+            F.lower(s["label"]).alias("entity"), s["start"].alias("start"),
+            F.xxhash64(around(pieces, s["start"], 1), around(pieces, s["end"], 0)).alias("scene")))
 
-    return F.transform(F.array_distinct(F.transform("spans", lambda s: F.lower(s["label"]))), see)
+    return (texts.select("key", "n", F.explode(_let(
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{piece}}}"), F.lit(0)), see)).alias("e"))
+            .groupBy("key", "n", "e.entity").agg(F.min(F.struct("e.start", "e.scene")).alias("first"))
+            .select("key", "n", "entity", "first.scene"))
 
 
 def _words(text: Column) -> Column:
@@ -129,7 +166,7 @@ def companions(texts: DataFrame, n_docs: int, reach: int, doubt: float) -> DataF
     reveal them, and so are those that so many documents hold that they leave
     no more than ``doubt`` bits of doubt by themselves.
     """
-    held = texts.select("key", "n", F.explode(_entities(reach)).alias("e")).select("key", "n", "e.*")
+    held = _entities(texts, reach)
     asked = held.groupBy("entity").agg(F.sum("n").alias("n_entity"), (F.min("scene") != F.max("scene")).alias("twice")).filter(
         F.col("twice") & (F.col("n_entity") * 2.0 ** doubt < n_docs)).select("entity")
     entities = held.join(asked, "entity").groupBy("key", "n").agg(F.collect_list(F.struct("entity", "scene")).alias("entities"))

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import jobs, personal_data
 
@@ -98,6 +99,23 @@ def test_short_names_and_names_with_digits_are_replaced(spark):
     assert texts[0].startswith("Monday: write to ") and texts[1].endswith(", at noon.")
 
 
+def test_surroundings_in_long_texts(spark):
+    # Made-up addresses in a long text, one twice, and characters of one to four bytes around them.
+    draw = random.Random(8)
+    text = "".join(f"{''.join(draw.choices('ab é🙂\n', k=draw.randint(1, 90)))} u{i % 450}@example.org " for i in range(500))
+    docs = spark.createDataFrame([(1, text)], "key long, text string").withColumn("n", F.lit(1))
+    found = docs.withColumn("spans", personal_data.base_spans(F.col("text")))
+    spans = found.select("spans").first()["spans"]
+    assert [(s["start"], s["end"]) for s in spans] == [(m.start(), m.end()) for m in re.finditer(PATTERNS["email"], text)]
+    first = {}
+    for s in spans:
+        first.setdefault(s["label"], (text[max(0, s["start"] - 80):s["start"]], text[s["end"]:s["end"] + 80]))
+    want = spark.createDataFrame([(k, *v) for k, v in first.items()], "entity string, before string, after string").select(
+        "entity", F.xxhash64("before", "after").alias("scene"))
+    got = personal_data._entities(found, 80).select("entity", "scene")
+    assert len(first) == 450 and sorted(got.collect()) == sorted(want.collect())
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(docs).count() == 0
