@@ -3,12 +3,12 @@
 One more coordinate gives all vectors the same length, so the largest inner
 product with a query is the smallest distance to it.  Nodes keep a covering
 radius and their distance from the parent; both bound distances by the
-triangle inequality, and nodes are opened best first until none can matter.
+triangle inequality.  Many queries go down a tree together, nearest nodes
+first, and a leaf is compared with all that still ask for it in one product.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,10 +16,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.vectors import into_pages, sample_rows, search_pages, squared_distances
+from ledgerlens.llm.vectors import add_best, into_pages, leave_out_own, sample_rows, search_pages, squared_distances
 
 #: Routing vectors of the whole index, sampled from the data; nodes below a node; and vectors in a leaf.
-PIVOTS, FAN, LEAF = 64, 16, 128
+PIVOTS, FAN, LEAF = 64, 16, 512
 
 #: Rounding allowed for in bounds, relative to the vectors' common length.
 SLACK = 1e-6
@@ -27,13 +27,13 @@ SLACK = 1e-6
 
 @dataclass
 class Node:
-    """A ball around a routing vector; ``rows`` are the numbers of a leaf's vectors, ``away`` what lies below from here."""
+    """A ball around a routing vector; ``rows`` are the numbers of a leaf's vectors, ``away`` how far they lie from here."""
 
     centre: np.ndarray
     radius: float
     rows: np.ndarray | None
     below: list[Node]
-    away: np.ndarray
+    away: np.ndarray | None
 
 
 def build(vectors: np.ndarray, rows: np.ndarray, centre: np.ndarray, away: np.ndarray) -> Node:
@@ -46,36 +46,45 @@ def build(vectors: np.ndarray, rows: np.ndarray, centre: np.ndarray, away: np.nd
         groups = [np.flatnonzero(own == i) for i in range(FAN)]
         if max(map(len, groups)) < len(rows):  # else all are alike
             below = [build(vectors, rows[g], routers[i], apart[g, i]) for i, g in enumerate(groups) if len(g)]
-            steps = np.sqrt(squared_distances(centre[None], np.array([n.centre for n in below]))[0])
-            return Node(centre, radius, None, below, steps)
+            return Node(centre, radius, None, below, None)
     return Node(centre, radius, rows, [], away)
 
 
-def nearest(tree: Node, vectors: np.ndarray, query: np.ndarray, k: int, limit: float, slack: float) -> np.ndarray:
-    """Rows that include the ``k`` nearest to ``query`` (with ties), given that these lie within ``limit``."""
-    distance = lambda v: float(np.sqrt(((v - query) ** 2).sum()))
-    at = distance(tree.centre)
-    waiting, found, apart = [(max(0.0, at - tree.radius), 0, at, tree)], [], np.empty(0)
-    n = 0
-    while waiting:
-        least, _, at, node = heapq.heappop(waiting)
-        if least > limit + slack:
-            break
+class Search:
+    """Queries that go down a tree together, each with its ``k`` largest inner products so far.
+
+    ``longest`` is the squared length that one more coordinate gives all
+    vectors, so that a product fixes a distance.  ``limits`` are distances
+    within which each query's ``k`` nearest lie; rows must ascend by ``ids``.
+    """
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, limits: np.ndarray,
+                 longest: float, slack: float, k: int):
+        self.vectors, self.ids, self.queries, self.own = vectors, ids, queries, own
+        self.lifted = np.column_stack([queries, np.zeros(len(queries))])
+        self.lengths, self.limits, self.slack = (queries * queries).sum(1) + longest, limits + slack, slack
+        self.best, self.best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+
+    def visit(self, node: Node, asking: np.ndarray, at: np.ndarray) -> None:
+        """Search ``node`` for the queries ``asking``, which lie ``at`` these distances from its centre."""
+        near = at - node.radius <= self.limits[asking]
+        asking = asking[near]
+        if not len(asking):
+            return
         if node.rows is None:
-            for child, step in zip(node.below, node.away, strict=True):
-                if abs(at - step) - child.radius <= limit + slack:  # else no distance need be computed
-                    there = distance(child.centre)
-                    n += 1
-                    heapq.heappush(waiting, (max(0.0, there - child.radius), n, there, child))
-        else:
-            rows = node.rows[np.abs(at - node.away) <= limit + slack]
-            if len(rows):
-                found.append(rows)
-                apart = np.append(apart, np.sqrt(((vectors[rows] - query) ** 2).sum(1)))
-                if len(apart) >= k:
-                    limit = min(limit, float(np.partition(apart, k - 1)[k - 1]))
-    rows = np.concatenate([*found, np.empty(0, np.int64)])
-    return rows[apart <= limit + slack]
+            apart = np.sqrt(squared_distances(self.lifted[asking], np.array([n.centre for n in node.below])))
+            for i in apart.mean(0).argsort():  # those nearest to most queries first
+                self.visit(node.below[i], asking, apart[:, i])
+            return
+        # The distance from the centre bounds that from the query: rows out of every query's reach are left out.
+        reach = at[near] + self.limits[asking], at[near] - self.limits[asking]
+        rows = node.rows[(node.away <= reach[0].max()) & (node.away >= reach[1].min())]
+        if len(rows):
+            scores = self.queries[asking] @ self.vectors[rows, :-1].T
+            leave_out_own(scores, self.own[asking], self.ids[rows])
+            add_best(self.best, self.best_ids, asking, scores, self.ids[rows])
+            last = np.sqrt(np.maximum(self.lengths[asking] - 2 * self.best[asking, -1], 0)) + self.slack
+            self.limits[asking] = np.minimum(self.limits[asking], last)
 
 
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -108,13 +117,15 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
         return away - reach <= limit[:, None] + slack, limit
 
     def search(rows: np.ndarray, ids: np.ndarray) -> Callable:
-        centre = rows.mean(0)
+        order = ids.argsort(kind="stable")
+        rows, ids, centre = rows[order], ids[order], rows.mean(0)
         tree = build(rows, np.arange(len(rows)), centre, np.sqrt(squared_distances(rows, centre[None])[:, 0]))
 
-        def ask(query: np.ndarray, query_id: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
-            at = nearest(tree, rows, np.append(query, 0.0), k + 1, limit, slack)
-            at = at[ids[at] != query_id]
-            return ids[at], rows[at, :-1] @ query
+        def ask(asked: np.ndarray, own: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+            run = Search(rows, ids, asked, own, limits, longest, slack, k)
+            run.visit(tree, np.arange(len(asked)), np.sqrt(squared_distances(run.lifted, centre[None])[:, 0]))
+            found = run.best > -np.inf
+            return np.repeat(own, found.sum(1)), run.best_ids[found], run.best[found]
 
         return ask
 

@@ -107,11 +107,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, probe
         turned = rows @ turn
         blocks = [np.ascontiguousarray(turned[:, i:i + BLOCK]) for i in range(0, turned.shape[1], BLOCK)]
 
-        def ask(query: np.ndarray, query_id: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
-            query = unit(query)
-            at = scan(blocks, query @ turn, k + 1, limit)
-            at = at[ids[at] != query_id]
-            return ids[at], (rows[at] * query).sum(1)  # row by row, so equal vectors score alike
+        def ask(queries: np.ndarray, own: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+            found = []
+            for query, query_id, limit in zip(unit(queries), own, limits, strict=True):
+                at = scan(blocks, query @ turn, k + 1, limit)
+                at = at[ids[at] != query_id]
+                scores = (rows[at] * query).sum(1)  # row by row, so equal vectors score alike
+                order = np.lexsort((ids[at], -scores))[:k]
+                found.append((np.full(len(order), query_id), ids[at[order]], scores[order]))
+            return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
         return ask
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.session import materialize
 
 #: Vectors of a page and queries of a batch, on average; a larger group is split by a hash of the ids.
-PAGE_ROWS, QUERY_ROWS = 4096, 512
+PAGE_ROWS, QUERY_ROWS = 16_384, 2048
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -27,9 +27,20 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def among_lowest(hashed: F.Column, n: int, total: int) -> F.Column:
+    """Whether a 64-bit hash may be among the ``n`` lowest of ``total`` different ones; true for about twice as many.
+
+    Each task sends its own ``n`` lowest rows to the driver; after this filter it has few of them.
+    """
+    share = min(1.0, (2 * n + 100) / max(total, 1))
+    return hashed <= F.lit(min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1))
+
+
 def sample_rows(vectors: DataFrame, n: int, seed: int = 7) -> np.ndarray:
     """Up to ``n`` distinct vectors by smallest seeded hash, the same on every run."""
-    found = (vectors.select("embedding").distinct().orderBy(F.xxhash64(F.lit(seed), "embedding")).limit(n).collect())
+    hashed = F.xxhash64(F.lit(seed), "embedding")
+    distinct = vectors.agg(F.approx_count_distinct(hashed)).first()[0]
+    found = (vectors.filter(among_lowest(hashed, n, distinct)).select("embedding").distinct().orderBy(hashed).limit(n).collect())
     return np.array([r["embedding"] for r in found])
 
 
@@ -38,6 +49,34 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
 
 
+def add_best(best: np.ndarray, best_ids: np.ndarray, at: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    """Let the vectors ``ids`` (ascending) compete for the best places of the queries ``at``, by their ``scores``.
+
+    ``best`` and ``best_ids`` hold each query's places, best first, and are
+    changed.  Equal scores go to the smaller id; minus infinity never counts.
+    """
+    live = scores.max(1) >= best[at, -1]
+    at, scores = at[live], scores[live]
+    if not len(at):
+        return
+    each, new, new_ids = np.arange(len(at)), [best[at]], [best_ids[at]]
+    for _ in range(min(best.shape[1], len(ids))):
+        top = scores.argmax(1)  # the first, so the smallest id, of equal ones
+        new.append(scores[each, top][:, None])
+        new_ids.append(ids[top][:, None])
+        scores[each, top] = -np.inf
+    values, found = np.concatenate(new, 1), np.concatenate(new_ids, 1)
+    order = np.lexsort((found, -values))[:, :best.shape[1]]
+    best[at], best_ids[at] = np.take_along_axis(values, order, 1), np.take_along_axis(found, order, 1)
+
+
+def leave_out_own(scores: np.ndarray, own: np.ndarray, ids: np.ndarray) -> None:
+    """Set the ``scores`` of each query with the vectors of its ``own`` id to minus infinity; ``ids`` ascend."""
+    first, last = ids.searchsorted(own), ids.searchsorted(own, "right")
+    for i in np.flatnonzero(first < last):
+        scores[i, first[i]:last[i]] = -np.inf
+
+
 def into_pages(vectors: DataFrame, prepare: Callable[[np.ndarray], np.ndarray], pivots: np.ndarray) -> DataFrame:
     """Store ``vectors``, as ``prepare`` changes a matrix of them, in pages around their nearest pivots.
 
@@ -72,8 +111,10 @@ def search_pages(queries: DataFrame, pages: DataFrame, choose: Callable, search:
 
     ``choose(queries)`` returns for a matrix of queries which pages each
     visits (a true/false matrix) and a score that its ``k``-th best reaches at
-    least.  ``search(rows, ids, query, query_id, least)`` returns (ids, scores)
-    of a page's best.  Best is the largest score, then the smallest ``vec_id``.
+    least.  ``search(rows, ids)`` prepares a page and returns a function of
+    (queries, their ids, these scores) that gives the best of the page for
+    all of them: (query ids, ``vec_id``s, scores).  Best is the largest
+    score, then the smallest ``vec_id``.
     """
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,15 +131,9 @@ def search_pages(queries: DataFrame, pages: DataFrame, choose: Callable, search:
         for batch in batches:
             for i in range(len(batch)):
                 page, asked = batch["rows"][i].values, batch["queries"][i].values
-                ids, found = page.field("vec_id").to_numpy(), []
-                prepared = search(matrix(page.field("embedding")), ids)
-                for query_id, query, least in zip(asked.field("query_id").to_pylist(), matrix(asked.field("embedding")),
-                                                  asked.field("least").to_pylist(), strict=True):
-                    best, scores = prepared(query, query_id, least)
-                    order = np.lexsort((best, -scores))[:k]
-                    found.append((np.full(len(order), query_id), best[order], scores[order]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
-                                                 ["query_id", "vec_id", "score"])
+                ask = search(matrix(page.field("embedding")), page.field("vec_id").to_numpy())
+                found = ask(matrix(asked.field("embedding")), asked.field("query_id").to_numpy(), asked.field("least").to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
     batches = max(1, -(-queries.count() // QUERY_ROWS))
     visits = (queries.select("vec_id", "embedding")

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -71,6 +73,22 @@ def test_unclustered_vectors_with_many_copies_get_five_near_ones_each(spark):
     assert hits >= 0.9 * 500
 
 
+def test_many_queries_search_a_page_together():
+    # Made-up vectors without clusters, so that most leaves are opened.  One query at a time takes about 20 s.
+    rows = np.floor(np.random.default_rng(10).normal(size=(16_384, 64)) * 30)
+    longest = float((rows * rows).sum(1).max())
+    lifted = np.column_stack([rows, np.sqrt(longest - (rows * rows).sum(1))])
+    ids, centre, began = np.arange(len(rows)), lifted.mean(0), time.process_time()
+    tree = metric_search.build(lifted, ids, centre, np.sqrt(((lifted - centre) ** 2).sum(1)))
+    asked = np.arange(0, len(rows), 8)
+    run = metric_search.Search(lifted, ids, rows[asked], asked, np.full(len(asked), np.inf), longest, 1e-3, 5)
+    run.visit(tree, np.arange(len(asked)), np.sqrt(((run.lifted - centre) ** 2).sum(1)))
+    assert time.process_time() - began < 10
+    for i in range(0, len(asked), 100):
+        scores = {j: s for j, s in enumerate((rows @ rows[asked[i]]).tolist()) if j != asked[i]}
+        assert list(zip(run.best_ids[i].tolist(), run.best[i].tolist(), strict=True)) == best(scores, 5)
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     rows = metric_search.largest_products(few, few.filter("vec_id = 0")).collect()
