@@ -2,27 +2,27 @@
 
 Vectors lie in pages packed by sort-tile-recursive order, each with an R-tree
 of bounding boxes.  A box bounds each coordinate of its vectors, so it bounds
-their inner products with an anchor; a best-first queue opens the boxes with
-the highest bound and leaves out those outside the wanted scores or strictly
-below the last place.
+their inner products with an anchor.  Many anchors go down a tree together;
+boxes with the highest bounds come first, and those outside the wanted scores
+or strictly below an anchor's last place are left out for it.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.vectors import matrix
+from ledgerlens.llm.vectors import add_best, among_lowest, leave_out_own, matrix
 from ledgerlens.session import materialize
 
 #: Vectors of a page and of a leaf, boxes below a box, and anchors that search a page together, on average.
-PAGE_ROWS, LEAF, FAN, ASKED = 4096, 256, 4, 512
+PAGE_ROWS, LEAF, FAN, ASKED = 16_384, 256, 4, 2048
 
 #: Rows by smallest hash from which the tiles are cut, and coordinates that cut them (the label first).
 SAMPLE, CUTS = 16_384, 3
@@ -94,46 +94,48 @@ class Tree:
         low, high = self.low[:, 1:].T, self.high[:, 1:].T
         return up @ low + down @ high, up @ high + down @ low
 
-    def search(self, query: np.ndarray, own: int, label: float, same: bool, windows: np.ndarray,
-               bounds: tuple[np.ndarray, np.ndarray], k: int) -> list[list[tuple[float, int]]]:
-        """For each of ``windows`` (lowest and highest score), the ``k`` best (-score, id) with (or without) ``label``.
+    def search(self, queries: np.ndarray, own: np.ndarray, labels: np.ndarray, same: bool, anchor: np.ndarray,
+               windows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the ``k`` best for each of ``windows`` (lowest and highest score), best first.
 
-        The query itself is left out.  One queue serves all windows.
+        Window i is one of the query ``anchor[i]``; windows ascend by query.
+        Only rows with (or without) the query's label count, never the query
+        itself.  Places that nothing fills have a score below the window.
         """
-        least, most = bounds
-        alike = (self.low[:, 0] <= label) & (label <= self.high[:, 0])
-        wanted = alike if same else ~(alike & (self.low[:, 0] == self.high[:, 0]))
-        fits = (wanted & (most >= windows[:, 0].min()) & (least <= windows[:, 1].max())).tolist()
-        lowest, root, most = windows[:, 0].tolist(), len(self.below) - 1, most.tolist()
-        best: list[list[tuple[float, int]]] = [[] for _ in windows]
-        last = list(lowest)  # what a score must reach to count
-        waiting = [(-most[root], root)] if fits[root] else []
-        while waiting:
-            bound, box = heapq.heappop(waiting)
-            if -bound < min(last):  # strictly below every last place, as is all that still waits
-                break
-            for child in self.below[box]:
-                if fits[child]:
-                    heapq.heappush(waiting, (-most[child], child))
-            if box < self.leaves:
-                rows = slice(box * LEAF, (box + 1) * LEAF)
-                good = np.flatnonzero(((self.labels[rows] == label) == same) & (self.ids[rows] != own))
-                falling = -(self.vectors[rows] @ query)[good]
-                order = falling.argsort(kind="stable")  # a leaf's ids ascend, so ties are in order
-                falling, ids = falling[order], self.ids[rows][good[order]]
-                for i, first in enumerate(falling.searchsorted(-windows[:, 1]).tolist()):
-                    if first < len(falling) and -falling[first] >= last[i]:
-                        new = zip(falling[first:first + k].tolist(), ids[first:first + k].tolist(), strict=True)
-                        best[i] = sorted(best[i] + [n for n in new if -n[0] >= last[i]])[:k]
-                        if len(best[i]) == k:
-                            last[i] = -best[i][-1][0]
-        return best
+        least, most = self.bounds(queries)
+        alike = (self.low[:, 0] <= labels[:, None]) & (labels[:, None] <= self.high[:, 0])
+        fits = alike if same else ~(alike & (self.low[:, 0] == self.high[:, 0]))
+        best = np.repeat(np.nextafter(windows[:, :1], -np.inf), k, 1)
+        best_ids = np.zeros(best.shape, np.int64)
+
+        def visit(box: int, asking: np.ndarray) -> None:
+            """Open ``box`` for the windows ``asking``."""
+            of = anchor[asking]
+            asking = asking[fits[of, box] & (most[of, box] >= best[asking, -1]) & (least[of, box] <= windows[asking, 1])]
+            if not len(asking):
+                return
+            if box >= self.leaves:
+                for child in sorted(self.below[box], key=lambda b: -most[anchor[asking], b].sum()):
+                    visit(child, asking)
+                return
+            rows = slice(box * LEAF, (box + 1) * LEAF)
+            of, place = np.unique(anchor[asking], return_inverse=True)
+            scores = queries[of] @ self.vectors[rows].T
+            scores[(self.labels[rows] == labels[of, None]) != same] = -np.inf
+            leave_out_own(scores, own[of], self.ids[rows])
+            scores = scores[place]
+            scores[scores > windows[asking, 1:]] = -np.inf
+            add_best(best, best_ids, asking, scores, self.ids[rows])
+
+        visit(len(self.below) - 1, np.arange(len(windows)))
+        return best, best_ids
 
 
 def into_pages(vectors: DataFrame) -> tuple[DataFrame, int]:
     """Pages of about ``PAGE_ROWS`` vectors of one tile (``page`` from 0, ``rows``), and their number."""
     total = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("label", "embedding").collect()
+    hashed = F.xxhash64("vec_id")
+    sample = vectors.filter(among_lowest(hashed, SAMPLE, total)).orderBy(hashed, "vec_id").limit(SAMPLE).select("label", "embedding").collect()
     points = np.array([[r["label"], *r["embedding"]] for r in sample], float)
     slabs = max(1, min(12, round((total / PAGE_ROWS) ** (1 / CUTS))))
     tiles = cut_tiles(points, slabs, widest(points)[:CUTS].tolist())
@@ -162,25 +164,26 @@ def _search(pages: DataFrame, n_pages: int, asked: DataFrame, same: bool, k: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, asked in zip(batch["rows"], batch["asked"], strict=True):
-                page, queries, found = rows.values, asked.values, []
+                page, queries = rows.values, asked.values
                 tree = Tree(page.field("vec_id").to_numpy(),
                             np.column_stack([page.field("label").to_numpy(), matrix(page.field("embedding"))]))
-                points = matrix(queries.field("embedding"))
-                least, most = tree.bounds(points)
-                for i, (anchor, label, windows) in enumerate(zip(
-                        *(queries.field(c).to_pylist() for c in ("vec_id", "label", "windows")), strict=True)):
-                    limits = np.array([(w["least"], w["most"]) for w in windows])
-                    for w, best in zip(windows, tree.search(points[i], anchor, label, same, limits, (least[i], most[i]), k),
-                                       strict=True):
-                        found += [(anchor, w["positive_id"], at, int(-score)) for score, at in best]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
-                                                 or [pa.array([], pa.int64())] * 4, schema=_FOUND)
+                own, windows = queries.field("vec_id").to_numpy(), queries.field("windows")
+                anchor = np.repeat(np.arange(len(own)), pc.list_value_length(windows))
+                windows = windows.flatten()
+                limits = np.column_stack([windows.field(c).to_numpy() for c in ("least", "most")])
+                scores, ids = tree.search(matrix(queries.field("embedding")), own, queries.field("label").to_numpy(), same,
+                                          anchor, limits, k)
+                window, place = np.nonzero((scores >= limits[:, :1]) & (scores > -np.inf))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own[anchor[window]]), windows.field("positive_id").take(pa.array(window)),
+                     pa.array(ids[window, place]), pa.array(scores[window, place].astype(np.int64))], schema=_FOUND)
 
     batches = max(1, -(-asked.count() // ASKED))
     groups = asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(batches)).alias("group")).agg(
         F.collect_set(F.struct("vec_id", "label", "embedding", "windows")).alias("asked"))
     meetings = groups.select("asked", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_pages - 1).cast("long"))).alias("page"))
-    hits = (pages.join(meetings, "page").select("rows", "asked")
+    # Each group of anchors is repeated for every page, which Spark's size estimate misses: never to be broadcast.
+    hits = (pages.join(meetings.hint("merge"), "page").select("rows", "asked")
             .mapInArrow(run, "anchor_id long, positive_id long, vec_id long, score long"))
     best = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)

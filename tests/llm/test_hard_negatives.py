@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from ledgerlens.llm.hard_negatives import LEAF, Tree, hard_negatives
+from ledgerlens.llm.hard_negatives import LEAF, Tree, _search, hard_negatives
+from ledgerlens.session import materialize
 
 SCHEMA = "vec_id long, label int, embedding array<double>, page int"
 
@@ -42,6 +43,16 @@ def test_empty_and_small_tables(spark):
     assert hard_negatives(few.limit(0), few).count() == 0 and hard_negatives(few, few.limit(0)).count() == 0
 
 
+def test_anchors_repeated_for_every_page_are_not_broadcast(spark):
+    pages = materialize(spark.sql("SELECT id AS page, array(struct(id AS vec_id, 1L AS label, array(1D) AS embedding)) AS rows"
+                                  " FROM range(3)"))
+    asked = materialize(spark.sql("SELECT 7L AS vec_id, 1L AS label, array(1D) AS embedding,"
+                                  " array(struct(-1L AS positive_id, 0D AS least, 9D AS most)) AS windows"))
+    found = _search(pages, 3, asked, True, 2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["vec_id"] for r in found.orderBy("rank").collect()] == [0, 1]
+
+
 def test_boxes_bound_all_scores_below():
     draw = np.random.default_rng(5)
     points = np.column_stack([draw.integers(0, 4, 900), np.floor(draw.normal(size=(900, 6)) * 50)])
