@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import random_rank
-from ledgerlens.session import materialize, release
+from ledgerlens.session import materialize, release, shuffled
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and cut its lineage."""
-    return materialize(df, "graph-round")
+    """Materialise ``df`` into the checkpoint folder and cut its lineage; joins with it never go through the driver."""
+    return shuffled(materialize(df, "graph-round"))
 
 
 # --- connected components --------------------------------------------------

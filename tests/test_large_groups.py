@@ -21,3 +21,9 @@ def test_pairs_of_one_component_are_found_by_many_tasks(spark):
     pairs = materialize(resolve.match_override(banks, banks).withColumn("task", F.spark_partition_id()))
     assert pairs.select("src", "dst").distinct().count() == pairs.count() == 300 * 299 // 2
     assert pairs.filter("src >= dst").isEmpty() and pairs.select("task").distinct().count() > 16
+
+
+def test_tables_of_graph_rounds_do_not_broadcast(spark):
+    arcs = materialize(spark.sql("SELECT id AS src, (id + 1) % 9 AS dst FROM range(9)"))
+    state = ga._cut(spark.range(9))
+    assert "Broadcast" not in plan(arcs.join(state.select(F.col("id").alias("src")), "src"))
