@@ -23,6 +23,17 @@ def test_pairs_of_one_component_are_found_by_many_tasks(spark):
     assert pairs.filter("src >= dst").isEmpty() and pairs.select("task").distinct().count() > 16
 
 
+def test_case_graph_joins_do_not_broadcast(spark):
+    vertices = materialize(spark.createDataFrame([(f"x{i}", "Person", *[None] * 10) for i in range(9)], CASE_VERTEX_SCHEMA))
+    edges = materialize(spark.createDataFrame([(f"e{i}", f"x{i}", f"x{i + 1}", "KNOWS_PHONE", None) for i in range(9)],
+                                              CASE_EDGE_SCHEMA))
+    v, kept, rejected = case_graph_load(vertices, edges)
+    assert kept.count() == 8 and [r["missing"] for r in rejected.collect()] == ["dst"]
+    tables = [kept, rejected, case_graph.graph_schema(v, kept), case_graph.offender_associates(v, kept),
+              case_graph.neighborhood_density(v, kept), case_graph.projection(v, kept)[1]]
+    assert not [t for t in tables if "Broadcast" in plan(t)]
+
+
 def test_tables_of_graph_rounds_do_not_broadcast(spark):
     arcs = materialize(spark.sql("SELECT id AS src, (id + 1) % 9 AS dst FROM range(9)"))
     state = ga._cut(spark.range(9))
