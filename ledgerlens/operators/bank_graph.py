@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import shuffled
+
 
 def edge_key(src, dst):
     """A stable edge id, unique per ordered pair: '<len(src)>:<src>><dst>'."""
@@ -59,9 +61,9 @@ def graph_upsert(vertices: DataFrame, edges: DataFrame, new_vertices: DataFrame,
     are dropped.  Applying the same batch twice gives the same tables.
     """
     keys = list(edge_keys)
-    merged_v = vertices.join(new_vertices.select("id"), "id", "left_anti").unionByName(new_vertices)
-    merged_e = edges.join(new_edges.select(*keys), keys, "left_anti").unionByName(new_edges)
-    ids = merged_v.select("id")
+    merged_v = vertices.join(shuffled(new_vertices.select("id")), "id", "left_anti").unionByName(new_vertices)
+    merged_e = edges.join(shuffled(new_edges.select(*keys)), keys, "left_anti").unionByName(new_edges)
+    ids = shuffled(merged_v.select("id"))
     merged_e = (merged_e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
                 .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
     return merged_v, merged_e
@@ -137,7 +139,7 @@ def graph_project(vertices: DataFrame, edges: DataFrame, labels=None, orientatio
     chosen edge ``properties``.  Returns (vertices, arcs ``src, dst, rel, ...``).
     """
     v = vertices if labels is None else vertices.filter(F.col("label").isin(*labels))
-    ids = v.select("id")
+    ids = shuffled(v.select("id"))
     e = edges
     if orientations is not None:
         e = e.filter(F.col("rel").isin(*orientations))

@@ -34,6 +34,12 @@ def test_case_graph_joins_do_not_broadcast(spark):
     assert not [t for t in tables if "Broadcast" in plan(t)]
 
 
+def test_graph_merges_do_not_broadcast(spark):
+    vertices = materialize(spark.sql("SELECT string(id) AS id FROM range(5)"))
+    edges = materialize(spark.sql("SELECT string(id) AS src, string(id + 1) AS dst FROM range(4)"))
+    assert not [t for t in bank_graph.graph_upsert(vertices, edges, vertices, edges) if "Broadcast" in plan(t)]
+
+
 def test_tables_of_graph_rounds_do_not_broadcast(spark):
     arcs = materialize(spark.sql("SELECT id AS src, (id + 1) % 9 AS dst FROM range(9)"))
     state = ga._cut(spark.range(9))
