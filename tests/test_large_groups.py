@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import bank_graph, case_graph, ranking, resolve
+from ledgerlens.operators import bank_graph, case_graph, model, ranking, resolve
 from ledgerlens.operators import graph_algorithms as ga
 from ledgerlens.session import materialize
 from ledgerlens.sources.cases import case_graph_load
@@ -44,3 +44,12 @@ def test_tables_of_graph_rounds_do_not_broadcast(spark):
     arcs = materialize(spark.sql("SELECT id AS src, (id + 1) % 9 AS dst FROM range(9)"))
     state = ga._cut(spark.range(9))
     assert "Broadcast" not in plan(arcs.join(state.select(F.col("id").alias("src")), "src"))
+
+
+def test_a_million_rows_are_ranked_in_several_parts(spark):
+    assert ranking.bucket_count(spark.range(1_000_000)) >= 4
+
+
+def test_training_rows_are_spread_over_parts(spark):
+    assert model.spread_rows(spark.range(0, 200_000, 1, 1)).rdd.getNumPartitions() == 4
+    assert model.spread_rows(spark.range(0, 1000, 1, 2)).rdd.getNumPartitions() == 2
