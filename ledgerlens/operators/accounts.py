@@ -120,16 +120,22 @@ def velocity_score_column(txns, total, recipients):
             + F.when(recipients >= 3, 20.0).otherwise(0.0))
 
 
-def velocity_score(pay: DataFrame, lookback: int = 24) -> DataFrame:
-    """Every sender's latest-window velocity: rows with step ≥ latest − lookback.
+def latest_steps(pay: DataFrame) -> DataFrame:
+    """Each sender's latest step."""
+    return pay.groupBy("nameorig").agg(F.max("step").alias("latest_step"))
+
 
-    The latest step per sender is a partial aggregate, stored before it is
-    joined back: so the join has shuffles of its own, and adaptive execution
-    splits a busy sender's rows.  The window aggregate is then partial again.
+def latest_windows(pay: DataFrame, latest: DataFrame, lookback: int = 24) -> DataFrame:
+    """The rows of each sender in ``latest`` with step ≥ latest − lookback.
+
+    ``latest`` is a stored table: so the join has shuffles of its own, and
+    adaptive execution splits a busy sender's rows.
     """
-    latest = materialize(pay.groupBy("nameorig").agg(F.max("step").alias("latest_step")), "latest-steps")
-    win = (pay.join(latest, "nameorig")
-           .filter(F.col("step") >= F.col("latest_step") - lookback))
+    return pay.join(latest, "nameorig").filter(F.col("step") >= F.col("latest_step") - lookback)
+
+
+def window_velocity(win: DataFrame) -> DataFrame:
+    """Velocity totals and score of each sender's window; a partial aggregate, as senders are skewed."""
     g = win.groupBy("nameorig", "latest_step").agg(
         F.count(F.lit(1)).cast("bigint").alias("txns"),
         F.sum("amount").cast("decimal(28,2)").alias("total"),
@@ -143,6 +149,11 @@ def velocity_score(pay: DataFrame, lookback: int = 24) -> DataFrame:
         velocity_score_column(F.col("txns"), F.col("total"), F.col("recipients")).alias("score"))
 
 
+def velocity_score(pay: DataFrame, lookback: int = 24) -> DataFrame:
+    """Every sender's latest-window velocity: rows with step ≥ latest − lookback."""
+    return window_velocity(latest_windows(pay, materialize(latest_steps(pay), "latest-steps"), lookback))
+
+
 def payment_rings(payments: DataFrame, members: DataFrame, least: int = 3) -> DataFrame:
     """Profile of the account groups that ``payments`` join, one row for each of ``least`` accounts or more.
 

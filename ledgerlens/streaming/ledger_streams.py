@@ -12,17 +12,13 @@ row of the latest batch (``latest_rows``).
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.functions.signals import count_if, mule_rule, norm_type
-from ledgerlens.operators.accounts import velocity_score_column
-from ledgerlens.session import fresh_dir, path_exists
+from ledgerlens.operators.accounts import latest_steps, latest_windows, window_velocity
+from ledgerlens.session import fresh_dir, materialize, path_exists, release, shuffled
 from ledgerlens.sources.tables import LEDGER_SCHEMA
 
 #: Ledger files read into one micro-batch.
@@ -64,6 +60,20 @@ def _append(changes: DataFrame, batch_id: int, path: str) -> None:
     changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
+#: Files that the rows of one day and batch are spread over.
+FILES_PER_DAY = 4
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.floor(F.coalesce("step", F.lit(-1)) / 24).cast("int"))
+
+
+def _append_by_day(rows: DataFrame, path: str) -> None:
+    """Add payments to a table stored by event day."""
+    (_by_day(rows).repartition("day", F.pmod("txn_id", F.lit(FILES_PER_DAY)))
+     .write.mode("append").partitionBy("day").parquet(path))
+
+
 # --- mule alerts ---------------------------------------------------------------
 
 def mule_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None, over=400000,
@@ -87,9 +97,6 @@ def mule_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = No
 
 HOURLY_VALUES = ["payments", "total_amount", "frauds"]
 
-#: Files that the rows of one day and batch are spread over.
-FILES_PER_DAY = 4
-
 
 def hourly_totals(rows: DataFrame) -> DataFrame:
     """Per (event hour, type): payments, value and frauds, each distinct row counted once."""
@@ -109,12 +116,10 @@ def hourly_payment_stream(spark: SparkSession, folder: str, out_dir: str | None
     """
     root = out_dir or fresh_dir(spark, "hourly-payments")
     rows = ledger_stream(spark, folder, pattern, files_per_batch).select("txn_id", "step", "type", "amount", "isfraud")
-    day = F.floor(F.coalesce("step", F.lit(-1)) / 24).cast("int")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("day", day).repartition("day", F.pmod("txn_id", F.lit(FILES_PER_DAY)))
-         .write.mode("append").partitionBy("day").parquet(f"{root}/rows"))
-        touched = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]  # days of the calendar
+        _append_by_day(batch, f"{root}/rows")
+        touched = [r["day"] for r in _by_day(batch).select("day").distinct().collect()]  # days of the calendar
         stored = batch.sparkSession.read.parquet(f"{root}/rows").filter(F.col("day").isin(touched))
         _append(hourly_totals(stored.drop("day")), batch_id, f"{root}/changes")
 
@@ -125,48 +130,35 @@ def hourly_payment_stream(spark: SparkSession, folder: str, out_dir: str | None
 
 # --- sender velocity ------------------------------------------------------------
 
-WINDOW_COLUMNS = ["txn_id", "step", "namedest", "cents"]
-WINDOW_STATE = "txn_id array<long>, step array<int>, namedest array<string>, cents array<long>"
-WINDOW_TOTALS = "nameorig string, latest_step int, txns long, total_cents decimal(38,0), largest_cents long, recipients long"
-
-
-def _update_window(lookback: int):
-    """Per-sender state update: keep only the payments of the sender's latest window."""
-
-    def update(key, batches, state):
-        seen = [pd.DataFrame(dict(zip(WINDOW_COLUMNS, state.get, strict=True)))] if state.exists else []
-        rows = pd.concat([*seen, *[b[WINDOW_COLUMNS] for b in batches]]).drop_duplicates("txn_id")
-        latest = int(rows["step"].max())
-        rows = rows[rows["step"] >= latest - lookback]
-        state.update(tuple(rows[c].tolist() for c in WINDOW_COLUMNS))
-        yield pd.DataFrame({
-            "nameorig": [key[0]], "latest_step": [latest], "txns": [len(rows)],
-            "total_cents": [Decimal(sum(rows["cents"].tolist()))], "largest_cents": [int(rows["cents"].max())],
-            "recipients": [rows["namedest"].nunique()]})
-
-    return update
+VELOCITY_VALUES = ["latest_step", "txns", "total", "mean_amount", "largest", "recipients", "high_velocity",
+                   "high_monetary", "score"]
 
 
 def sender_velocity_stream(spark: SparkSession, folder: str, out_dir: str | None = None, lookback: int = 24,
                            pattern: str = "ledger.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Each sender's latest-window velocity score, kept current while the ledger streams in.
 
-    The state of a sender is its rows with step ≥ latest − ``lookback``
-    (older rows can never re-enter the window), keyed by txn_id so a repeat
-    delivery changes nothing.  A late row older than the window is ignored.
+    The state of the senders is a table of their payments by event day, beside
+    the checkpoint.  Each micro-batch adds its rows and scores the senders
+    that paid at or after its first step again.  Their windows start at most
+    ``lookback`` steps before that, so older days are not read.  A repeated
+    delivery changes nothing, and a late row older than the window is ignored.
     """
     root = out_dir or fresh_dir(spark, "sender-velocity")
-    rows = ledger_stream(spark, folder, pattern, files_per_batch).select(
-        "nameorig", "txn_id", "step", "namedest", (F.col("amount") * 100).cast("long").alias("cents"))
-    windows = rows.groupBy("nameorig").applyInPandasWithState(
-        _update_window(lookback), WINDOW_TOTALS, WINDOW_STATE, "update", GroupStateTimeout.NoTimeout)
-    _run(windows.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: _append(batch, batch_id, f"{root}/changes")), f"{root}/checkpoint")
-    log = _stored(spark, f"{root}/changes", T.StructType([*windows.schema, T.StructField("batch_id", T.LongType())]))
-    current = latest_rows(log, ["nameorig"], ["latest_step", "txns", "total_cents", "largest_cents", "recipients"])
-    total = (F.col("total_cents") / 100).cast("decimal(28,2)")
-    return current.select(
-        "nameorig", "latest_step", "txns", total.alias("total"), (total / F.col("txns")).cast("double").alias("mean_amount"),
-        (F.col("largest_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("largest"), "recipients",
-        (F.col("txns") >= 5).alias("high_velocity"), (total >= 500000).alias("high_monetary"),
-        velocity_score_column(F.col("txns"), total, F.col("recipients")).alias("score"))
+    rows = ledger_stream(spark, folder, pattern, files_per_batch).select("txn_id", "nameorig", "step", "namedest", "amount")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        first = batch.agg(F.min("step")).first()[0]
+        if first is None:
+            return
+        _append_by_day(batch, f"{root}/rows")
+        stored = batch.sparkSession.read.schema(_by_day(batch).schema).parquet(f"{root}/rows").filter(
+            F.col("day") >= (first - lookback) // 24).drop("day")
+        latest = materialize(latest_steps(stored).filter(F.col("latest_step") >= first), "latest-steps")
+        _append(window_velocity(latest_windows(stored, shuffled(latest), lookback).distinct()), batch_id, f"{root}/changes")
+        release(latest)
+
+    _run(rows.writeStream.foreachBatch(update), f"{root}/checkpoint")
+    empty = spark.createDataFrame([], rows.schema).withColumn("latest_step", F.col("step"))
+    log = _stored(spark, f"{root}/changes", window_velocity(empty).schema.add("batch_id", "long"))
+    return latest_rows(log, ["nameorig"], VELOCITY_VALUES)

@@ -96,3 +96,25 @@ def test_nothing_has_arrived(spark):
     inbox = tempfile.mkdtemp(prefix="ledgerlens-inbox-")
     for job in (S.mule_alert_stream, S.hourly_payment_stream, S.sender_velocity_stream):
         assert job(spark, inbox, out_dir=tempfile.mkdtemp(prefix="ledgerlens-stream-"), pattern="ledger-*.parquet").count() == 0
+
+
+def test_velocity_scores_late_rows_without_state_in_memory(spark):
+    """Payments made up for the test: late rows inside and outside a window, a repeat, and a window that moves on."""
+    from ledgerlens.sources.tables import LEDGER_SCHEMA
+
+    inbox, out = (tempfile.mkdtemp(prefix="ledgerlens-late-") for _ in range(2))
+
+    def deliver(name, *rows):
+        spark.createDataFrame(rows, "txn_id long, nameorig string, step int, namedest string, amount int").selectExpr(
+            *[f"cast({f.name if f.name in ('txn_id', 'nameorig', 'step', 'namedest', 'amount') else 'null'} AS "
+              f"{f.dataType.simpleString()}) AS {f.name}" for f in LEDGER_SCHEMA]).write.parquet(f"{inbox}/ledger-{name}.parquet")
+        found = S.sender_velocity_stream(spark, inbox, out_dir=out, pattern="ledger-*.parquet")
+        return {r["nameorig"]: (r["latest_step"], r["txns"], int(r["total"]), r["recipients"]) for r in found.collect()}
+
+    first = deliver("0", (1, "a", 100, "x", 10), (2, "a", 80, "y", 20), (3, "b", 100, "x", 5), (4, "c", 30, "x", 7))
+    assert first == {"a": (100, 2, 30, 2), "b": (100, 1, 5, 1), "c": (30, 1, 7, 1)}
+    late = deliver("1", (5, "a", 76, "z", 40), (6, "a", 75, "z", 80), (1, "a", 100, "x", 10))
+    assert late == first | {"a": (100, 3, 70, 3)}
+    moved = deliver("2", (7, "a", 101, "x", 1), (8, "c", 54, "y", 1))
+    assert moved == first | {"a": (101, 3, 31, 2), "c": (54, 2, 8, 2)}
+    assert not os.path.exists(f"{out}/checkpoint/state")
