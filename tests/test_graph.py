@@ -351,3 +351,19 @@ def test_outsiders_named_for_a_drawing_are_included(spark):
     of = lambda **more: {(r.src, r.dst) for r in nr.community_subgraph(v, c, nr.label_communities(v, c), e, bg.degrees(v, e),
                                                                        **more).collect()}
     assert of() == {("a", "b")} and of(extra_targets=("o",)) == {("a", "b"), ("a", "o")}
+
+
+def test_betweenness_search_moves_rows_by_source_only(spark, monkeypatch):
+    """A small core is searched with one shuffle a round; a large one, joined by vertex, gets the same scores."""
+    ring = [(f"v{i}", f"v{j % 12}") for i in range(12) for j in (i + 1, i * 5 + 2)]
+    vertices = spark.createDataFrame([(f"v{i}",) for i in range(12)], "id string")
+    edges = spark.createDataFrame(ring, "src string, dst string")
+    scores = lambda: {r["id"]: round(r["betweenness"], 9) for r in ga.betweenness(vertices, edges).collect()}
+    small = scores()
+    monkeypatch.setattr(ga, "SMALL_CORE", 0)
+    assert scores() == small and max(small.values()) > 0
+    state = spark.createDataFrame([(1, 1, 1.0)], "s long, at long, sigma double")
+    arcs = spark.createDataFrame([(1, 2, 1.0)], "at long, w long, m double")
+    found = ga._follow(state, arcs, True).groupBy("s", "w").sum("sigma")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
