@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.signals import count_if
 from ledgerlens.operators.accounts import top_k
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, shuffled
 
 
 def _band(score) -> F.Column:
@@ -26,21 +26,22 @@ def propagate_risk(vertices: DataFrame, edges: DataFrame, seed_tier: int = 2, ho
     The two-hop paths are counted, never listed: the number of seed edges at
     m is k(m), so the paths into v are Σ over v's edges to m of k(m), minus
     those starting at seeds adjacent to v.  Self-loops never start such a
-    path, so they are dropped.  Returns (id, score, band, is_seed).
+    path, so they are dropped.  Every joined table can hold a row for each bank
+    or edge, so all are shuffled.  Returns (id, score, band, is_seed).
     """
-    seeds = vertices.filter(F.col("fatf_risk") == seed_tier).select(F.col("id").alias("other"))
+    seeds = shuffled(vertices.filter(F.col("fatf_risk") == seed_tier).select(F.col("id").alias("other")))
     e = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
     inc = e.select(F.col("src").alias("v"), F.col("dst").alias("other")).unionByName(
         e.select(F.col("dst").alias("v"), F.col("src").alias("other")))
     to_seed = inc.join(seeds, "other", "left_semi")                       # (v, seed) per edge
     # Edges from v to seeds; stored, so that joins with them can split a hub's edges.
-    k = materialize(to_seed.groupBy("v").agg(F.count(F.lit(1)).alias("k")), "seed-edges")
+    k = shuffled(materialize(to_seed.groupBy("v").agg(F.count(F.lit(1)).alias("k")), "seed-edges"))
     base = vertices.select(F.col("id").alias("v"), (F.col("fatf_risk") * 10).alias("base"),
                            (F.col("fatf_risk") == seed_tier).alias("is_seed"))
     s1 = (base.join(k, "v", "left")
           .select("v", "base", "is_seed",
                   F.least(F.lit(100), F.col("base") + F.lit(hop1) * F.coalesce(F.col("k"), F.lit(0))).alias("s1")))
-    eligible = s1.filter(~F.col("is_seed") & (F.col("s1") < eligible_below)).select("v")
+    eligible = shuffled(s1.filter(~F.col("is_seed") & (F.col("s1") < eligible_below)).select("v"))
     # All two-hop paths seed–m–v: Σ k(m) over v's edges to m.
     v_edges = inc.join(eligible, "v", "left_semi")
     km = k.select(F.col("v").alias("other"), F.col("k").alias("km"))
@@ -49,11 +50,11 @@ def propagate_risk(vertices: DataFrame, edges: DataFrame, seed_tier: int = 2, ho
     adj_seed = to_seed.join(eligible, "v", "left_semi").select("v", F.col("other").alias("s")).distinct()
     pair_count = to_seed.groupBy(F.col("v").alias("m"), F.col("other").alias("s")).agg(
         F.count(F.lit(1)).alias("c"))                                      # edges between m and seed s
-    own = (v_edges.select("v", F.col("other").alias("m")).join(adj_seed, "v")
-           .join(pair_count, ["m", "s"]).groupBy("v").agg(F.sum("c").alias("p_own")))
-    gain = (paths_all.join(own, "v", "left")
+    own = (v_edges.select("v", F.col("other").alias("m")).join(shuffled(adj_seed), "v")
+           .join(shuffled(pair_count), ["m", "s"]).groupBy("v").agg(F.sum("c").alias("p_own")))
+    gain = (paths_all.join(shuffled(own), "v", "left")
             .select("v", (F.col("p_all") - F.coalesce(F.col("p_own"), F.lit(0))).alias("paths")))
-    scored = s1.join(gain, "v", "left").select(
+    scored = s1.join(shuffled(gain), "v", "left").select(
         "v", "is_seed",
         F.when(F.col("is_seed"), F.lit(100))
         .when(F.col("s1") < eligible_below, F.col("s1") + F.lit(hop2) * F.coalesce(F.col("paths"), F.lit(0)))

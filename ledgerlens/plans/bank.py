@@ -19,7 +19,7 @@ from ledgerlens.operators import graph_algorithms as ga
 from ledgerlens.operators import network_risk as nr
 from ledgerlens.operators import resolve, wire_rules
 from ledgerlens.operators.accounts import top_k
-from ledgerlens.session import fresh_dir, list_folder, materialize
+from ledgerlens.session import fresh_dir, list_folder, materialize, shuffled
 from ledgerlens.sources.connections import connections_load
 from ledgerlens.sources.sinks import current_table, write_run_table
 from ledgerlens.sources.tables import read_table
@@ -28,7 +28,8 @@ from ledgerlens.sources.wires import wire_ingest as curate_wires
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    return materialize(df, "bank-graph")
+    """``df`` stored once for all that read it; joins with it shuffle, as a table of all banks is no small one."""
+    return shuffled(materialize(df, "bank-graph"))
 
 
 class BankGraph:
@@ -379,10 +380,10 @@ def investigation_case_file(spark: SparkSession, folder: str) -> DataFrame:
     """One row per HIGH-risk bank with rank, degrees, component and rule hits."""
     g = BankGraph(spark, folder)
     high = g.risk.filter(F.col("band") == "HIGH").select("id", "score")
-    struct_ids = wire_rules.structuring(g.wires).select(F.col("originator_bank_id").alias("id")).distinct() \
-        .withColumn("structuring", F.lit(True))
-    hop_ids = wire_rules.jurisdiction_hopping(g.wires).select(F.col("originator_bank_id").alias("id")).distinct() \
-        .withColumn("hopping", F.lit(True))
+    found = lambda lines, rule: shuffled(lines.select(F.col("originator_bank_id").alias("id")).distinct()
+                                         .withColumn(rule, F.lit(True)))
+    struct_ids = found(wire_rules.structuring(g.wires), "structuring")
+    hop_ids = found(wire_rules.jurisdiction_hopping(g.wires), "hopping")
     out = (high.join(g.vertices.select("id", "name", "country", "fatf_risk"), "id")
            .join(g.pagerank, "id", "left").join(g.degrees, "id", "left").join(g.components, "id", "left")
            .join(struct_ids, "id", "left").join(hop_ids, "id", "left"))

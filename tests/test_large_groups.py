@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import bank_graph, case_graph, model, ranking, resolve
+from ledgerlens.operators import bank_graph, case_graph, model, network_risk, ranking, resolve
 from ledgerlens.operators import graph_algorithms as ga
+from ledgerlens.plans import bank
 from ledgerlens.session import materialize
 from ledgerlens.sources.cases import case_graph_load
 from ledgerlens.sources.tables import CASE_EDGE_SCHEMA, CASE_VERTEX_SCHEMA
@@ -46,6 +47,15 @@ def test_tables_of_graph_rounds_do_not_broadcast(spark):
     assert "Broadcast" not in plan(arcs.join(state.select(F.col("id").alias("src")), "src"))
 
 
+def test_joins_with_stored_bank_tables_do_not_broadcast(spark):
+    banks = spark.sql("SELECT string(id) AS id, int(1 + id % 3) AS fatf_risk FROM range(9)")
+    edges = materialize(spark.sql("SELECT string(id) AS src, string(id + 1) AS dst FROM range(8)"))
+    kept = bank._keep(banks)
+    assert "Broadcast" not in plan(edges.join(kept.select(F.col("id").alias("src")), "src"))
+    risk = network_risk.propagate_risk(materialize(banks), edges)
+    assert "Broadcast" not in plan(risk) and risk.count() == 9
+
+
 def test_a_million_rows_are_ranked_in_several_parts(spark):
     assert ranking.bucket_count(spark.range(1_000_000)) >= 4
 
